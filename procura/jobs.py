@@ -7,12 +7,14 @@ needs with their declared schemas and runs one report over all of them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from procura.functions.filters import InvoiceFilter
+from procura.functions.filters import InvoiceFilter, ReceiptFilter
 from procura.operators import blocks
 from procura.operators.ledger import current_ledger
-from procura.plans import invoices, journals
+from procura.plans import invoices, journals, open_receipts
 from procura.sources.tables import load_table
 
 # The company used by single-company jobs when none is given: the largest one.
@@ -131,3 +133,49 @@ def latest_order_line(spark: SparkSession, base: str) -> DataFrame:
 def receipt_groups(spark: SparkSession, base: str) -> DataFrame:
     ol, oh, ar, si, vc = _t(spark, base, "order_lines", "order_headers", "articles", "supplier_items", "vat_codes")
     return blocks.receipt_groups(blocks.receipt_group_rows(_current(spark, base), ol, oh, ar, si, vc))
+
+
+# --- open receipts -------------------------------------------------------------
+
+MASTER_TABLES = ("order_lines", "order_headers", "supplier_items", "articles", "vat_codes", "payment_terms")
+
+# Filters of the narrowed open-receipts jobs: the receipts of 2023 to 2024
+# in EUR orders, and one creditor's order items.
+FILTERED_LINES = ReceiptFilter(
+    date_from=dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc),
+    date_to=dt.datetime(2024, 12, 31, tzinfo=dt.timezone.utc),
+    currency="EUR",
+)
+FILTERED_ITEMS = ReceiptFilter(
+    creditor="   50000",
+    date_from=dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc),
+    date_to=dt.datetime(2025, 12, 31, tzinfo=dt.timezone.utc),
+)
+
+
+def _masters(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    return {n: load_table(spark, base, n) for n in MASTER_TABLES}
+
+
+def open_receipt_lines(spark: SparkSession, base: str) -> DataFrame:
+    return open_receipts.open_receipt_lines(_current(spark, base), _masters(spark, base))
+
+
+def open_receipt_lines_filtered(spark: SparkSession, base: str, flt: ReceiptFilter = FILTERED_LINES) -> DataFrame:
+    return open_receipts.open_receipt_lines(_current(spark, base), _masters(spark, base), flt)
+
+
+def open_receipts_by_line(spark: SparkSession, base: str, flt: ReceiptFilter = ReceiptFilter()) -> DataFrame:
+    return open_receipts.open_receipts_by_line(_current(spark, base), _masters(spark, base), flt)
+
+
+def open_receipt_groups(spark: SparkSession, base: str) -> DataFrame:
+    return open_receipts.open_receipt_groups(_current(spark, base), _masters(spark, base))
+
+
+def open_receipts_by_item(spark: SparkSession, base: str, flt: ReceiptFilter = ReceiptFilter()) -> DataFrame:
+    return open_receipts.open_receipts_by_item(_current(spark, base), _masters(spark, base), flt)
+
+
+def open_receipts_by_item_filtered(spark: SparkSession, base: str) -> DataFrame:
+    return open_receipts_by_item(spark, base, FILTERED_ITEMS)

@@ -56,12 +56,14 @@ def approved_order_lines(
     vat_codes: DataFrame,
     supplier_items: DataFrame,
     account: str = GOODS_RECEIVED_ACCOUNT,
+    creditor: str | None = None,
 ) -> DataFrame:
     """Approved purchase-order rows with their order line, VAT code and supplier terms, in packs.
 
     One row per approved row and matching supplier-terms row.
     """
-    orders = current.where(is_approved_order(account)).select(
+    approved = filters.apply(current.where(is_approved_order(account)), filters.eq("creditor", creditor))
+    orders = approved.select(
         "id", CO, "order_no", "line_no", "item", "creditor", "subtype", "entry_guid",
         "units", "amount_cur", "vat_amount", "vat_code", "currency", "rate",
     )
