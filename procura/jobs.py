@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from procura.functions.filters import InvoiceFilter, ReceiptFilter
 from procura.operators import blocks
 from procura.operators.ledger import current_ledger
-from procura.plans import invoices, journals, open_receipts
+from procura.plans import analytics, approx, history, invoices, journals, open_receipts, quality, sequence
 from procura.sources.tables import load_table
 
 # The company used by single-company jobs when none is given: the largest one.
@@ -179,3 +179,153 @@ def open_receipts_by_item(spark: SparkSession, base: str, flt: ReceiptFilter = R
 
 def open_receipts_by_item_filtered(spark: SparkSession, base: str) -> DataFrame:
     return open_receipts_by_item(spark, base, FILTERED_ITEMS)
+
+
+# --- analytics over the current ledger -----------------------------------------
+
+def _balances(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.item_balances(_current(spark, base))
+
+
+def three_way_match_status(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.three_way_match_status(_balances(spark, base))
+
+
+def over_invoiced_items(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.over_invoiced_items(_balances(spark, base))
+
+
+def over_received_items(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.over_received_items(_balances(spark, base))
+
+
+def currency_exposure_open(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.currency_exposure_open(_balances(spark, base), load_table(spark, base, "order_headers"))
+
+
+def days_to_invoice(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.days_to_invoice(_balances(spark, base))
+
+
+def invoice_price_variance(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.invoice_price_variance(_balances(spark, base))
+
+
+def order_fill_rate(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.order_fill_rate(_current(spark, base))
+
+
+def unreceived_order_lines(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.unreceived_order_lines(_current(spark, base))
+
+
+def creditor_spend_by_year(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.creditor_spend_by_year(_current(spark, base))
+
+
+def spend_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.spend_rollup(_current(spark, base))
+
+
+def vat_purchase_summary(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.vat_purchase_summary(_current(spark, base))
+
+
+def item_price_history(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.item_price_history(_current(spark, base))
+
+
+def late_postings(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.late_postings(_current(spark, base))
+
+
+def payment_terms_due_calendar(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.payment_terms_due_calendar(load_table(spark, base, "payment_terms"))
+
+
+def supplier_on_time_rate(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.supplier_on_time_rate(_current(spark, base), load_table(spark, base, "order_lines"))
+
+
+def open_receipts_aging(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.open_receipts_aging(open_receipt_lines(spark, base))
+
+
+def top_creditors_open_units(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.top_creditors_open_units(open_receipt_lines(spark, base))
+
+
+def blocked_orders_open_receipts(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.blocked_orders_open_receipts(open_receipt_lines(spark, base), blocked_terms(spark, base))
+
+
+def audit_sample_open_receipts(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.audit_sample_open_receipts(open_receipt_lines(spark, base))
+
+
+def receipt_fifo_allocation(spark: SparkSession, base: str) -> DataFrame:
+    return sequence.receipt_fifo_allocation(_current(spark, base))
+
+
+def late_arrivals_watermark(spark: SparkSession, base: str) -> DataFrame:
+    return sequence.late_arrivals_by_day(sequence.watermark_arrivals(load_table(spark, base, "ledger")))
+
+
+# --- approximate statistics ----------------------------------------------------
+
+def lead_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx.lead_time_quantiles(_current(spark, base), load_table(spark, base, "order_headers"))
+
+
+def distinct_items_per_creditor(spark: SparkSession, base: str) -> DataFrame:
+    return approx.distinct_items_per_creditor(_current(spark, base))
+
+
+def heavy_items(spark: SparkSession, base: str) -> DataFrame:
+    return approx.heavy_items(_current(spark, base))
+
+
+# --- history ---------------------------------------------------------------------
+
+def open_items_as_of(spark: SparkSession, base: str) -> DataFrame:
+    return history.open_items_as_of(load_table(spark, base, "ledger"))
+
+
+def month_end_open_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    return history.month_end_open_snapshots(load_table(spark, base, "ledger"))
+
+
+def open_items_run_diff(spark: SparkSession, base: str) -> DataFrame:
+    return history.open_items_run_diff(load_table(spark, base, "ledger"))
+
+
+# --- data quality ------------------------------------------------------------------
+
+def orphan_receipt_links(spark: SparkSession, base: str) -> DataFrame:
+    return quality.orphan_receipt_links(_current(spark, base), load_table(spark, base, "order_lines"))
+
+
+def unknown_vat_codes(spark: SparkSession, base: str) -> DataFrame:
+    ol, si, vc = _t(spark, base, "order_lines", "supplier_items", "vat_codes")
+    return quality.unknown_vat_codes(_current(spark, base), ol, si, vc)
+
+
+def supplier_item_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return quality.supplier_item_conflicts(load_table(spark, base, "supplier_items"))
+
+
+def duplicate_order_numbers(spark: SparkSession, base: str) -> DataFrame:
+    return quality.duplicate_order_numbers(load_table(spark, base, "order_headers"))
+
+
+def order_header_line_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return quality.order_header_line_gaps(*_t(spark, base, "order_headers", "order_lines"))
+
+
+def ledger_version_report(spark: SparkSession, base: str) -> DataFrame:
+    return quality.ledger_version_report(load_table(spark, base, "ledger"))
+
+
+def receipt_drop_reasons(spark: SparkSession, base: str) -> DataFrame:
+    oh, ar, si, vc = _t(spark, base, "order_headers", "articles", "supplier_items", "vat_codes")
+    return quality.receipt_drop_reasons(_current(spark, base), oh, ar, si, vc)

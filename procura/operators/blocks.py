@@ -107,12 +107,15 @@ def order_totals(approved: DataFrame) -> DataFrame:
 
 
 def linked_line(order_lines: DataFrame, prefix: str = "ll_") -> DataFrame:
-    """Order lines keyed by (company, line guid) for the receipt -> order line link."""
+    """Order lines keyed by line GUID for the receipt -> order line link.
+
+    A line GUID is unique across all companies, so the link is by GUID alone
+    and never multiplies rows; whether the linked line belongs to the same
+    order is a data-quality question (see the orphan-link check).
+    """
     cols = ["unit_factor", "packs", "price", "net", "gross", "vat_code", "line_text", "delivery_date",
-            "order_no", "item", "id"]
-    return order_lines.select(
-        F.col(CO), F.col("line_guid").alias("linked_guid"), *[F.col(c).alias(prefix + c) for c in cols]
-    )
+            "order_no", "item", "id", CO]
+    return order_lines.select(F.col("line_guid").alias("linked_guid"), *[F.col(c).alias(prefix + c) for c in cols])
 
 
 def receipt_details(
@@ -132,7 +135,7 @@ def receipt_details(
     joined = (
         receipts.join(headers, [CO, "order_no"], "inner")
         .join(terms, [CO, "item", "creditor"], "inner")
-        .join(linked_line(order_lines), [CO, "linked_guid"], "left")
+        .join(linked_line(order_lines), ["linked_guid"], "left")
     )
     factor = unit_factor("ll_unit_factor", "pack_size")
     packs = -F.col("units") / factor
@@ -308,7 +311,7 @@ def receipt_group_rows(
         .join(vat, [CO, "vat_code"], "inner")
         .join(latest, [CO, "order_no", "item", "direction"], "inner")
         .join(terms, [CO, "item", "creditor"], "inner")
-        .join(linked_line(order_lines), [CO, "linked_guid"], "left")
+        .join(linked_line(order_lines), ["linked_guid"], "left")
         .withColumn("factor", unit_factor("ll_unit_factor", "pack_size"))
     )
 

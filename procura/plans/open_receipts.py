@@ -230,7 +230,7 @@ def open_receipts_by_line(
     terms_blocked = blocks.blocked_terms(masters["payment_terms"], creditor=flt.creditor)
 
     r = (
-        lines.join(ol, [CO, "linked_guid"], "left")
+        lines.join(ol, ["linked_guid"], "left")
         .join(per_line.select(*key, "linked_guid", *[F.col(c).alias("l_" + c) for c in po_cols]),
               key + ["linked_guid"], "left")
         .join(per_item.select(*key, *[F.col(c).alias("i_" + c) for c in po_cols]), key, "left")
