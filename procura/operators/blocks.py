@@ -208,7 +208,7 @@ def order_receipt_totals(
         filters.eq("creditor", creditor),
     ).select(CO, "order_no", "item", "creditor", "kind", "subtype", "units", "entry_guid", "linked_guid")
     by_entry = order_lines.select(CO, "order_no", F.col("line_guid").alias("entry_guid"),
-                                  F.col("unit_factor").alias("f_entry"))
+                                  F.col("unit_factor").alias("f_entry"), F.lit(True).alias("_by_entry"))
     by_link = order_lines.select(CO, "order_no", F.col("line_guid").alias("linked_guid"),
                                  F.col("unit_factor").alias("f_link"))
     terms = supplier_items.select(CO, "item", "creditor", "pack_size")
@@ -218,9 +218,7 @@ def order_receipt_totals(
         .join(by_link, [CO, "order_no", "linked_guid"], "left")
     )
     # The line matched by the row's own GUID wins over the linked one.
-    line_factor = F.when(F.col("f_entry").isNotNull() | F.col("f_link").isNull(), F.col("f_entry")).otherwise(
-        F.col("f_link")
-    )
+    line_factor = F.when(F.col("_by_entry").isNotNull(), F.col("f_entry")).otherwise(F.col("f_link"))
     factor = unit_factor(line_factor, "pack_size")
     units = -F.col("units")
     goods = F.col("kind").isin("N", "X")

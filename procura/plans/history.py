@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procura.functions.exprs import GOODS_RECEIVED_ACCOUNT, round3, ts_literal
+from procura.operators.joins import null_safe_join
 from procura.operators.ledger import is_invoice, is_receipt, latest_per_key
 
 CO = "company_code"
@@ -42,12 +43,20 @@ def _open_contribution(account: str) -> F.Column:
 def open_items(current: DataFrame, account: str = GOODS_RECEIVED_ACCOUNT) -> DataFrame:
     """Order items whose received units differ from their invoiced units (at 3 decimals)."""
     rows = current.where(F.col("order_no").isNotNull() & (is_receipt(account) | is_invoice(account)))
+    # Exact decimal sums: whether an item is open must not depend on the
+    # order in which Spark happens to add its lines.
+    dec = "decimal(38,10)"
     agg = rows.groupBy(*ITEM_KEY).agg(
-        F.coalesce(F.sum(F.when(is_receipt(account), -F.col("units"))), F.lit(0.0)).alias("received_units"),
-        F.coalesce(F.sum(F.when(is_invoice(account), F.col("units"))), F.lit(0.0)).alias("invoiced_units"),
+        F.sum(F.when(is_receipt(account), -F.col("units")).cast(dec)).alias("_r"),
+        F.sum(F.when(is_invoice(account), F.col("units")).cast(dec)).alias("_i"),
     )
-    return agg.withColumn("open_units", F.col("received_units") - F.col("invoiced_units")).where(
-        round3("open_units") != 0
+    zero = F.lit(0).cast(dec)
+    open_dec = F.coalesce(F.col("_r"), zero) - F.coalesce(F.col("_i"), zero)
+    return agg.where(F.round(open_dec, 3) != 0).select(
+        *ITEM_KEY,
+        F.coalesce(F.col("_r"), zero).cast("double").alias("received_units"),
+        F.coalesce(F.col("_i"), zero).cast("double").alias("invoiced_units"),
+        open_dec.cast("double").alias("open_units"),
     )
 
 
@@ -67,7 +76,7 @@ def open_items_run_diff(
     """New, closed and changed open order items between two reporting moments."""
     a = open_items_as_of(ledger, t1, account).select(*ITEM_KEY, F.col("open_units").alias("open_units_t1"))
     b = open_items_as_of(ledger, t2, account).select(*ITEM_KEY, F.col("open_units").alias("open_units_t2"))
-    j = a.join(b, ITEM_KEY, "full_outer")
+    j = null_safe_join(a, b, ITEM_KEY, "full_outer")
     change = (
         F.when(F.col("open_units_t1").isNull(), "new")
         .when(F.col("open_units_t2").isNull(), "closed")
@@ -127,7 +136,7 @@ def month_end_open_snapshots(
     w_item = Window.partitionBy(*ITEM_KEY).orderBy("k")
     balances = per_item_cut.withColumn("bal", F.sum("d").over(w_item.rowsBetween(Window.unboundedPreceding, 0)))
     balances = balances.withColumn("next_k", F.coalesce(F.lead("k").over(w_item), F.lit(n_cuts)))
-    is_open = F.round(F.col("bal").cast("double"), 3) != 0
+    is_open = F.round(F.col("bal"), 3) != 0
     spans = balances.where(is_open)
     company_deltas = spans.select(CO, "k", F.lit(1).alias("n"), F.col("bal").alias("u")).unionByName(
         spans.where(F.col("next_k") < n_cuts).select(

@@ -1,0 +1,25 @@
+"""Independent SQL statements of what several reports return.
+
+Each ``sql/NAME.sql`` states report NAME's result in plain SQL over the raw
+tables (registered as views under their table names), written without
+reference to the DataFrame code.  The test suite runs them on DuckDB and
+compares the rows with the Spark result.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def available() -> list[str]:
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+
+
+def statement(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def all_statements() -> dict[str, str]:
+    return {name: statement(name) for name in available()}
