@@ -14,13 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from procura.functions.filters import InvoiceFilter, ReceiptFilter
 from procura.operators import blocks
 from procura.operators.ledger import current_ledger
-from procura.plans import analytics, approx, history, invoices, journals, open_receipts, quality, sequence
+from procura.plans import (
+    analytics,
+    approx,
+    history,
+    invoices,
+    journals,
+    maintenance,
+    open_receipts,
+    quality,
+    sequence,
+)
+from procura.sources.schemas import LEDGER
+from procura.sources.storage import run_dir
 from procura.sources.tables import load_table
 
 # The company used by single-company jobs when none is given: the largest one.
 DEFAULT_COMPANY = "110"
 
 
+def schema_of(df: DataFrame):
+    return df.schema
+
+
 def _t(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
     return [load_table(spark, base, n) for n in names]
 
@@ -42,8 +58,12 @@ def invoice_list(spark: SparkSession, base: str, company: str = DEFAULT_COMPANY,
 
 
 def invoice_list_all_companies(spark: SparkSession, base: str) -> DataFrame:
+    """Every company's invoice list, written with one folder per company and read back."""
     ci, ec = _t(spark, base, "captured_invoices", "employee_companies")
-    return invoices.invoice_list_all_companies(ci, ec)
+    df = invoices.invoice_list_all_companies(ci, ec)
+    path = run_dir(spark, "invoice_list_all_companies")
+    maintenance.write_partitioned(df, path)
+    return maintenance.read_partitioned(spark, path, schema_of(df))
 
 
 def captured_invoice_orphans(spark: SparkSession, base: str) -> DataFrame:
@@ -329,3 +349,49 @@ def ledger_version_report(spark: SparkSession, base: str) -> DataFrame:
 def receipt_drop_reasons(spark: SparkSession, base: str) -> DataFrame:
     oh, ar, si, vc = _t(spark, base, "order_headers", "articles", "supplier_items", "vat_codes")
     return quality.receipt_drop_reasons(_current(spark, base), oh, ar, si, vc)
+
+
+# --- stored tables and exports ----------------------------------------------------
+
+def ledger_current(spark: SparkSession, base: str) -> DataFrame:
+    """Write the current ledger partitioned by company and read it back."""
+    path = run_dir(spark, "ledger_current")
+    maintenance.write_partitioned(_current(spark, base), path)
+    return maintenance.read_partitioned(spark, path, LEDGER)
+
+
+def ledger_classified(spark: SparkSession, base: str) -> DataFrame:
+    """Write the classified current ledger partitioned by company and read it back."""
+    df = maintenance.ledger_classified(_current(spark, base))
+    path = run_dir(spark, "ledger_classified")
+    maintenance.write_partitioned(df, path)
+    return maintenance.read_partitioned(spark, path, df.schema)
+
+
+def ledger_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantine unusable ledger lines with their reasons; store the rest unchanged.
+
+    Returns the quarantine table as written.
+    """
+    companies, vat = _t(spark, base, "companies", "vat_codes")
+    flagged, passed = quality.ledger_validation(_current(spark, base), companies, vat)
+    root = run_dir(spark, "ledger_validation")
+    maintenance.write_partitioned(flagged, root + "/quarantine")
+    maintenance.write_partitioned(passed, root + "/usable")
+    return maintenance.read_partitioned(spark, root + "/quarantine", flagged.schema)
+
+
+def open_receipts_json_export(spark: SparkSession, base: str) -> DataFrame:
+    """Export the open receipt lines as JSON, one folder per company, and parse them back."""
+    df = open_receipt_lines(spark, base)
+    path = run_dir(spark, "open_receipts_json_export")
+    maintenance.export_json(df, path)
+    return maintenance.read_json_export(spark, path, df.schema)
+
+
+def load_companies(spark: SparkSession, base: str, codes=None) -> DataFrame:
+    """The current ledger of the requested companies (all registered ones by default)."""
+    ledger, companies = _t(spark, base, "ledger", "companies")
+    return maintenance.load_company_ledger(ledger, companies, codes).select(
+        "id", "company_code", "kind", "subtype", "order_no", "item", "units"
+    )
