@@ -8,6 +8,7 @@ needs with their declared schemas and runs one report over all of them.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,8 +42,31 @@ def _t(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
     return [load_table(spark, base, n) for n in names]
 
 
+# Stored current ledgers of this process: (application id, table folder) -> path.
+_CURRENT_TABLES: dict[tuple[str, str], str] = {}
+
+
+def current_ledger_table(spark: SparkSession, base: str) -> DataFrame:
+    """The current ledger of ``base``, built once per Spark application.
+
+    The first call deduplicates the raw extract (one shuffle on id) and
+    writes the result, partitioned by company, to the shared checkpoint
+    folder; every later report in the same application reads that table, so
+    its filters and column selections reach the parquet scan and company
+    folders are pruned, instead of each report deduplicating the raw extract
+    again.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(base))
+    path = _CURRENT_TABLES.get(key)
+    if path is None:
+        path = run_dir(spark, "current_ledger")
+        current_ledger(load_table(spark, base, "ledger")).write.mode("overwrite").parquet(path)
+        _CURRENT_TABLES[key] = path
+    return spark.read.schema(LEDGER).parquet(path)
+
+
 def _current(spark: SparkSession, base: str) -> DataFrame:
-    return current_ledger(load_table(spark, base, "ledger"))
+    return current_ledger_table(spark, base)
 
 
 # --- captured invoices -------------------------------------------------------
@@ -356,7 +380,7 @@ def receipt_drop_reasons(spark: SparkSession, base: str) -> DataFrame:
 def ledger_current(spark: SparkSession, base: str) -> DataFrame:
     """Write the current ledger partitioned by company and read it back."""
     path = run_dir(spark, "ledger_current")
-    maintenance.write_partitioned(_current(spark, base), path)
+    maintenance.write_partitioned(current_ledger(load_table(spark, base, "ledger")), path)
     return maintenance.read_partitioned(spark, path, LEDGER)
 
 
