@@ -22,12 +22,14 @@ from procura.plans import (
     invoices,
     journals,
     maintenance,
+    models,
+    names,
     open_receipts,
     quality,
     sequence,
 )
 from procura.sources.schemas import LEDGER
-from procura.sources.storage import run_dir
+from procura.sources.storage import checkpoint_root, run_dir
 from procura.sources.tables import load_table
 
 # The company used by single-company jobs when none is given: the largest one.
@@ -419,3 +421,22 @@ def load_companies(spark: SparkSession, base: str, codes=None) -> DataFrame:
     return maintenance.load_company_ledger(ledger, companies, codes).select(
         "id", "company_code", "kind", "subtype", "order_no", "item", "units"
     )
+
+
+def creditor_name_clusters(spark: SparkSession, base: str) -> DataFrame:
+    checkpoint_root(spark)
+    return names.creditor_name_clusters(load_table(spark, base, "captured_invoices"))
+
+
+def invoice_delay_model(spark: SparkSession, base: str) -> DataFrame:
+    """Fit the delay model on all matched order items and predict it for every open receipt line."""
+    current = _current(spark, base)
+    model = models.fit_invoice_delay(models.invoice_delay_examples(current))
+    lines = open_receipt_lines(spark, base).select(
+        "company_code", "receipt_id", "order_no", "item", "creditor", "doc_date"
+    )
+    return models.predict_invoice_delay(lines, model)
+
+
+def receipt_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
+    return models.receipt_anomaly_scores(_current(spark, base))
