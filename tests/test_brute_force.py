@@ -7,7 +7,7 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from procura import jobs
 from procura.functions.text import normalise_name_value
 from procura.plans import models
