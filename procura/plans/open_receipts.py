@@ -153,12 +153,12 @@ def open_receipt_line_rows(
     rows = (
         rows.join(inv, [CO, "order_no", "creditor", "item"], "left")
         .join(totals, [*ITEM_KEY, "direction"], "inner")
-        .withColumn(
-            "invoiced_units",
-            F.coalesce(F.when(F.col("direction") == "A", F.col("_inv_a")).otherwise(F.col("_inv_j")), F.lit(0.0)),
-        )
-        .withColumn("received_units", -F.col("units"))
-        .withColumnRenamed("id", "receipt_id")
+        .withColumns({
+            "invoiced_units": F.coalesce(
+                F.when(F.col("direction") == "A", F.col("_inv_a")).otherwise(F.col("_inv_j")), F.lit(0.0)),
+            "received_units": -F.col("units"),
+            "receipt_id": F.col("id"),
+        })
     )
     is_open = F.when(
         F.col("direction") == "A", round3("invoiced_units") < round3("total_received_units")
@@ -238,14 +238,16 @@ def open_receipts_by_line(
         .join(terms_blocked, [CO, "order_no"], "left")
     )
     # The matching approved rows: the linked order line's, else the item's.
-    for c in po_cols:
-        r = r.withColumn(c, F.when(F.col("linked_guid").isNull(), F.col("i_" + c)).otherwise(F.col("l_" + c)))
+    # One projection for all derived columns keeps the (large) plan from
+    # being re-analysed once per column.
+    derived = {c: F.when(F.col("linked_guid").isNull(), F.col("i_" + c)).otherwise(F.col("l_" + c))
+               for c in po_cols}
+    derived["factor"] = unit_factor("ll_unit_factor", "pack_size")
+    r = r.withColumns(derived)
 
-    factor = unit_factor("ll_unit_factor", "pack_size")
     packs = -F.col("units") / F.col("factor")
     vat_pct = F.coalesce(F.col("po_vat_percent"), F.col("t_vat_percent"))
     rate = F.col("h_rate")
-    r = r.withColumn("factor", factor).withColumn("received_packs", packs)
     item_price = F.coalesce(
         F.col("ll_price"),
         F.col("po_price"),
@@ -281,7 +283,7 @@ def open_receipts_by_line(
         "ordered_packs",
         "ordered_units",
         "factor",
-        "received_packs",
+        packs.alias("received_packs"),
         invoiced_packs.alias("invoiced_packs"),
         "received_units",
         F.col("invoice_no").alias("invoice_ref"),
@@ -328,19 +330,23 @@ def _open_groups(groups: DataFrame, k: DataFrame, inv: DataFrame, rec_all: DataF
                          F.col("total_units").alias("_tot"), F.col("amount_cur").alias("_inv_amount"),
                          F.col("vat_home").alias("_inv_vat")), ITEM_KEY, "left")
         .join(rec_all, ITEM_KEY, "left")
-        .withColumn("k", F.coalesce(F.col("k"), F.lit(1)))
-        .withColumn("_inv", F.coalesce(F.col("_inv"), F.lit(0.0)))
-        .withColumn("_ret", F.coalesce(F.col("_ret"), F.lit(0.0)))
-        .withColumn("_tot", F.coalesce(F.col("_tot"), F.lit(0.0)))
+        .withColumns({
+            "k": F.coalesce(F.col("k"), F.lit(1)),
+            "_inv": F.coalesce(F.col("_inv"), F.lit(0.0)),
+            "_ret": F.coalesce(F.col("_ret"), F.lit(0.0)),
+            "_tot": F.coalesce(F.col("_tot"), F.lit(0.0)),
+        })
     )
     r = round3("received_units")
     is_open = (
         ((F.col("direction") == "A") & (round3("_inv") < F.col("k") * r))
         | ((F.col("direction") == "J") & (round3("_ret") > F.col("k") * r))
     ) & (round3("total_received_units") != round3("_tot"))
-    return g.where(is_open).withColumn(
-        "invoiced_units", F.when(F.col("direction") == "A", F.col("_inv")).otherwise(F.col("_ret"))
-    ).withColumn("open_units", F.col("received_units") - F.col("invoiced_units"))
+    inv_units = F.when(F.col("direction") == "A", F.col("_inv")).otherwise(F.col("_ret"))
+    return g.where(is_open).withColumns({
+        "invoiced_units": inv_units,
+        "open_units": F.col("received_units") - inv_units,
+    })
 
 
 def open_receipt_groups(
@@ -428,9 +434,11 @@ def open_receipts_by_item(
             F.sum("units").alias("_units"),
         )
         .where(F.col("_units") != 0)
-        .withColumn("g_price", safe_div("_pw", "received_units"))
-        .withColumn("g_net_pp", safe_div("_nw", "_p2"))
-        .withColumn("g_vat_pp", safe_div("_vw", "_p2"))
+        .withColumns({
+            "g_price": safe_div("_pw", "received_units"),
+            "g_net_pp": safe_div("_nw", "_p2"),
+            "g_vat_pp": safe_div("_vw", "_p2"),
+        })
     )
     otot, k, inv, rec_all = _item_unit_checks(current, masters, flt, account)
     open_g = _open_groups(groups, k, inv, rec_all)
