@@ -8,7 +8,7 @@ task to the shuffle, never its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procura.functions.exprs import GOODS_RECEIVED_ACCOUNT, days_between
@@ -59,9 +59,11 @@ def heavy_items(current: DataFrame, account: str = GOODS_RECEIVED_ACCOUNT, min_s
     """
     receipts = current.where(is_receipt(account) & (F.col("subtype") == "A") & (F.col("units") < 0))
     per_item = receipts.groupBy(CO, "item").agg((-F.sum("units")).alias("units"))
-    total = F.sum("units").over(Window.partitionBy(CO))
+    # Company totals as a one-row-per-company aggregate joined back, so no
+    # task has to hold all items of a large company.
+    totals = receipts.groupBy(CO).agg((-F.sum("units")).alias("_total"))
     return (
-        per_item.withColumn("_total", total)
+        per_item.join(totals, CO)
         .where(F.col("units") >= F.lit(min_share) * F.col("_total"))
         .select(CO, "item", "units")
     )

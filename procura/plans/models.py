@@ -74,8 +74,9 @@ def predict_invoice_delay(
         CO, "creditor", F.col("median_days").alias("_c"), F.col("n").alias("_cn"))
     comp = model.where(F.col("level") == "company").select(CO, F.col("median_days").alias("_k"),
                                                           F.col("n").alias("_kn"))
-    glob = model.where(F.col("level") == "global").select(F.col("median_days").alias("_g"))
-    j = lines.join(cred, [CO, "creditor"], "left").join(comp, CO, "left").crossJoin(F.broadcast(glob))
+    # The overall median is one value: an uncorrelated scalar subquery.
+    glob = model.where(F.col("level") == "global").select(F.max("median_days")).scalar()
+    j = lines.join(cred, [CO, "creditor"], "left").join(comp, CO, "left").withColumn("_g", glob)
     k = F.lit(shrink)
     company_est = F.coalesce((F.col("_kn") * F.col("_k") + k * F.col("_g")) / (F.col("_kn") + k), F.col("_g"))
     predicted = F.coalesce((F.col("_cn") * F.col("_c") + k * company_est) / (F.col("_cn") + k), company_est)
@@ -100,8 +101,8 @@ def held_out_error(examples: DataFrame, test_share: float = 0.2, seed: int = 7)
     test = tagged.where(F.col("_test")).select(*ITEM_KEY, "creditor", "days",
                                                F.col("first_receipt").alias("doc_date"))
     scored = predict_invoice_delay(test, model)
-    glob = model.where(F.col("level") == "global").select(F.col("median_days").alias("_g"))
-    return scored.crossJoin(F.broadcast(glob)).agg(
+    glob = model.where(F.col("level") == "global").select(F.max("median_days")).scalar()
+    return scored.withColumn("_g", glob).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.abs(F.col("predicted_days") - F.col("days"))).alias("model_mae"),
         F.avg(F.abs(F.col("_g") - F.col("days"))).alias("global_mae"),
