@@ -440,3 +440,52 @@ def invoice_delay_model(spark: SparkSession, base: str) -> DataFrame:
 
 def receipt_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
     return models.receipt_anomaly_scores(_current(spark, base))
+
+
+# --- captured-invoice lists under the optional filters -------------------------------
+
+INVOICE_LIST_FILTERS = {
+    "amount_range": InvoiceFilter(amount_from=1000, amount_to=5000),
+    "amount_single_bound": InvoiceFilter(amount_to=0),
+    "id_range": InvoiceFilter(invoice_id_from="2020/", invoice_id_to="2022/99999"),
+    "date_range": InvoiceFilter(date_from=dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc),
+                                date_to=dt.datetime(2022, 12, 31, tzinfo=dt.timezone.utc)),
+    "creditor_status": InvoiceFilter(creditor_name="Polgendor AG", register_status=1),
+}
+
+
+def invoice_list_amount_range(spark: SparkSession, base: str) -> DataFrame:
+    """Company 110's invoices of 1,000 to 5,000 (inclusive)."""
+    return invoice_list(spark, base, flt=INVOICE_LIST_FILTERS["amount_range"])
+
+
+def invoice_list_amount_single_bound(spark: SparkSession, base: str) -> DataFrame:
+    """Company 110's invoices of amount exactly 0 (one bound set means equality)."""
+    return invoice_list(spark, base, flt=INVOICE_LIST_FILTERS["amount_single_bound"])
+
+
+def invoice_list_id_range(spark: SparkSession, base: str) -> DataFrame:
+    """Company 110's invoices whose number sorts between '2020/' and '2022/99999'."""
+    return invoice_list(spark, base, flt=INVOICE_LIST_FILTERS["id_range"])
+
+
+def invoice_list_date_range(spark: SparkSession, base: str) -> DataFrame:
+    """Company 110's invoices dated in 2022 (the upper bound is midnight of 31 December)."""
+    return invoice_list(spark, base, flt=INVOICE_LIST_FILTERS["date_range"])
+
+
+def invoice_list_creditor_status(spark: SparkSession, base: str) -> DataFrame:
+    """Company 110's invoices of one supplier name (exact spelling) in register status 1."""
+    return invoice_list(spark, base, flt=INVOICE_LIST_FILTERS["creditor_status"])
+
+
+def open_receipts_by_line_filtered(spark: SparkSession, base: str) -> DataFrame:
+    """The line-level report for one creditor's receipts of 2021 to 2025 whose
+    delivery note starts with 'DN1'."""
+    flt = ReceiptFilter(
+        creditor="   50000",
+        date_from=dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc),
+        date_to=dt.datetime(2025, 12, 31, tzinfo=dt.timezone.utc),
+        doc_prefix="DN1",
+    )
+    return open_receipts_by_line(spark, base, flt)
