@@ -68,7 +68,7 @@ def terms_per_pair(supplier_items: DataFrame, vat_codes: DataFrame) -> DataFrame
 
 
 def _approved_currency_match(
-    current: DataFrame, receipts: DataFrame, headers: DataFrame, currency: str, account: str
+    current: DataFrame, receipts: DataFrame, order_headers: DataFrame, currency: str, account: str
 ) -> DataFrame:
     """Receipts whose order currency equals ``currency``.
 
@@ -78,10 +78,11 @@ def _approved_currency_match(
     the header currency alone.  Matches are found through two one-row-per-key
     aggregates, never through receipt x order-row pairs.
     """
+    # Approved rows whose own currency is missing fall back to the header's.
     approved = (
         current.where(is_approved_order(account))
         .select(CO, "order_no", "item", F.col("subtype").alias("direction"), "entry_guid", "currency")
-        .join(headers.select(CO, "order_no", F.col("h_currency").alias("_hc")), [CO, "order_no"], "left")
+        .join(order_headers.select(CO, "order_no", F.col("currency").alias("_hc")), [CO, "order_no"], "left")
         .withColumn("_m", F.coalesce(F.col("currency"), F.col("_hc")) == F.lit(currency))
     )
     group_key = [CO, "order_no", "item", "direction"]
@@ -99,18 +100,30 @@ def _approved_currency_match(
     return r.where(match).drop("_m_group", "_g", "_m_line", "_l")
 
 
-def open_receipt_line_rows(
+RECEIPT_KEY = [CO, "order_no", "creditor", "item", "direction"]
+
+
+def _receipts(current: DataFrame, flt: ReceiptFilter, account: str) -> DataFrame:
+    """Receipt and return rows with an order number, under the creditor and order filters."""
+    rows = current.where(is_receipt(account) & F.col("order_no").isNotNull())
+    rows = filters.apply(rows, filters.eq("creditor", flt.creditor), filters.eq("order_no", flt.order_no))
+    return rows.withColumnRenamed("subtype", "direction")
+
+
+def open_receipt_keys(
     current: DataFrame,
     masters: Mapping[str, DataFrame],
     flt: ReceiptFilter = ReceiptFilter(),
     account: str = GOODS_RECEIVED_ACCOUNT,
 ) -> DataFrame:
-    """Open receipt lines with every receipt attribute the reports need.
-
-    One row per receipt id.  ``received_units`` is the line's own (-units),
-    ``invoiced_units`` the creditor's invoiced units (A) or invoiced returns
-    (J) of the order item, ``total_received_units`` the units received (A) or
-    returned (J) on the order item by any creditor.
+    """One row per open (company, order, creditor, item, direction) of the receipts.
+
+    Openness depends only on this key: the creditor's invoiced units (A) or
+    invoiced returns (J) of the order item against the units received (A)
+    or returned (J) on the order item by any creditor over all time, each
+    receipt counted once per supplier-terms row.  So the receipts are first
+    reduced to their keys (a partial aggregation), every keyed table is
+    joined at key level, and the receipt lines meet the result in one join.
     """
     headers = masters["order_headers"].select(
         CO, "order_no", F.col("currency").alias("h_currency"), F.col("rate").alias("h_rate")
@@ -118,52 +131,59 @@ def open_receipt_line_rows(
     articles = masters["articles"].select(CO, "item", F.col("description").alias("item_description"))
     terms = terms_per_pair(masters["supplier_items"], masters["vat_codes"])
 
-    receipts_all = current.where(is_receipt(account) & F.col("order_no").isNotNull())
-    receipts_all = filters.apply(receipts_all, filters.eq("creditor", flt.creditor),
-                                 filters.eq("order_no", flt.order_no))
-
-    # Totals over all time (no date or reference filters): units per order
-    # item and direction, each receipt counted once per supplier-terms row.
-    totals = (
-        receipts_all.join(terms.select(CO, "item", "creditor", "n_terms"), [CO, "item", "creditor"], "inner")
-        .groupBy(*ITEM_KEY, F.col("subtype").alias("direction"))
-        .agg(F.sum(-F.col("units") * F.col("n_terms")).alias("total_received_units"))
-    )
-    invoiced = blocks.invoiced_by_creditor(current, account, creditor=flt.creditor, order_no=flt.order_no)
-
-    listed = filters.apply(
-        receipts_all,
-        filters.range_or_point("doc_date", flt.date_from, flt.date_to),
-        filters.prefix("doc_no", flt.doc_prefix),
-        filters.prefix("invoice_no", flt.invoice_prefix),
+    keys = _receipts(current, flt, account).groupBy(*RECEIPT_KEY).agg(F.sum(-F.col("units")).alias("_u"))
+    with_terms = keys.join(terms, [CO, "item", "creditor"], "inner")
+    totals = with_terms.groupBy(*ITEM_KEY, "direction").agg(
+        F.sum(F.col("_u") * F.col("n_terms")).alias("total_received_units")
     )
-    rows = (
-        listed.withColumnRenamed("subtype", "direction")
-        .join(headers, [CO, "order_no"], "inner")
-        .join(articles, [CO, "item"], "inner")
-        .join(terms.where(F.col("known_vat")), [CO, "item", "creditor"], "inner")
-    )
-    if flt.currency is not None:
-        rows = _approved_currency_match(current, rows, headers, flt.currency, account)
-
-    inv = invoiced.select(
+    inv = blocks.invoiced_by_creditor(current, account, creditor=flt.creditor, order_no=flt.order_no).select(
         CO, "order_no", "creditor", "item",
         F.col("invoiced_units").alias("_inv_a"), F.col("returns_units").alias("_inv_j"),
     )
-    rows = (
-        rows.join(inv, [CO, "order_no", "creditor", "item"], "left")
+    k = (
+        with_terms.where(F.col("known_vat"))
         .join(totals, [*ITEM_KEY, "direction"], "inner")
-        .withColumns({
-            "invoiced_units": F.coalesce(
-                F.when(F.col("direction") == "A", F.col("_inv_a")).otherwise(F.col("_inv_j")), F.lit(0.0)),
-            "received_units": -F.col("units"),
-            "receipt_id": F.col("id"),
-        })
+        .join(headers, [CO, "order_no"], "inner")
+        .join(articles, [CO, "item"], "inner")
+        .join(inv, [CO, "order_no", "creditor", "item"], "left")
+        .withColumn(
+            "invoiced_units",
+            F.coalesce(F.when(F.col("direction") == "A", F.col("_inv_a")).otherwise(F.col("_inv_j")), F.lit(0.0)),
+        )
     )
     is_open = F.when(
         F.col("direction") == "A", round3("invoiced_units") < round3("total_received_units")
     ).otherwise(F.abs(round3("invoiced_units")) < F.abs(round3("total_received_units")))
-    return rows.where(is_open).drop("_inv_a", "_inv_j")
+    return k.where(is_open).drop("_inv_a", "_inv_j", "_u", "known_vat")
+
+
+def open_receipt_line_rows(
+    current: DataFrame,
+    masters: Mapping[str, DataFrame],
+    flt: ReceiptFilter = ReceiptFilter(),
+    account: str = GOODS_RECEIVED_ACCOUNT,
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """Open receipt lines with every receipt attribute the reports need.
+
+    One row per receipt id.  ``received_units`` is the line's own (-units),
+    ``invoiced_units`` and ``total_received_units`` those of its key (see
+    :func:`open_receipt_keys`; pass ``keys`` to reuse an extended key table).
+    Date and reference filters restrict the listed lines only, never the
+    totals.
+    """
+    if keys is None:
+        keys = open_receipt_keys(current, masters, flt, account)
+    listed = filters.apply(
+        _receipts(current, flt, account),
+        filters.range_or_point("doc_date", flt.date_from, flt.date_to),
+        filters.prefix("doc_no", flt.doc_prefix),
+        filters.prefix("invoice_no", flt.invoice_prefix),
+    )
+    rows = listed.join(keys, RECEIPT_KEY, "inner")
+    if flt.currency is not None:
+        rows = _approved_currency_match(current, rows, masters["order_headers"], flt.currency, account)
+    return rows.withColumns({"received_units": -F.col("units"), "receipt_id": F.col("id")})
 
 
 def open_receipt_lines(
@@ -214,8 +234,6 @@ def open_receipts_by_line(
     order rows.  Divisions by zero yield null and fall through to the next
     source.  Sorted by item.
     """
-    lines = open_receipt_line_rows(current, masters, flt, account)
-    ol = blocks.linked_line(masters["order_lines"])
     approved = blocks.approved_order_lines(
         current, masters["order_lines"], masters["vat_codes"], masters["supplier_items"], account,
         creditor=flt.creditor,
@@ -229,14 +247,20 @@ def open_receipts_by_line(
     ).select(*ITEM_KEY, "ordered_packs", "ordered_units")
     terms_blocked = blocks.blocked_terms(masters["payment_terms"], creditor=flt.creditor)
 
-    r = (
-        lines.join(ol, ["linked_guid"], "left")
-        .join(per_line.select(*key, "linked_guid", *[F.col(c).alias("l_" + c) for c in po_cols]),
-              key + ["linked_guid"], "left")
+    # Everything that depends only on the receipt key is attached to the
+    # (small) key table, so the receipt lines are joined to it once.
+    keys = (
+        open_receipt_keys(current, masters, flt, account)
         .join(per_item.select(*key, *[F.col(c).alias("i_" + c) for c in po_cols]), key, "left")
         .join(totals, ITEM_KEY, "left")
         .join(terms_blocked, [CO, "order_no"], "left")
     )
+    lines = open_receipt_line_rows(current, masters, flt, account, keys=keys)
+    r = (
+        lines.join(blocks.linked_line(masters["order_lines"]), ["linked_guid"], "left")
+        .join(per_line.select(*key, "linked_guid", *[F.col(c).alias("l_" + c) for c in po_cols]),
+              key + ["linked_guid"], "left")
+    )
     # The matching approved rows: the linked order line's, else the item's.
     # One projection for all derived columns keeps the (large) plan from
     # being re-analysed once per column.
