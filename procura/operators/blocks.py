@@ -284,13 +284,35 @@ def receipt_group_rows(
     date_from=None,
     date_to=None,
 ) -> DataFrame:
-    """Receipt rows of the item-level report, one per receipt and supplier-terms row,
-    with header, article, VAT code, latest and linked order line attached."""
+    """Receipts of the item-level report with header, article, VAT code,
+    latest and linked order line attached, one row per receipt key and
+    supplier-terms row.
+
+    Every measure of the item-level report is a sum, or a maximum, over the
+    receipts of a (company, order, direction, item) group of values that are
+    constant for a given (creditor, VAT code, linked order line).  So the
+    receipts are first reduced to those keys with a partial aggregation;
+    the joins then run over one row per key instead of one per receipt.
+    ``units``, ``amount`` and ``vat_amount`` are the key's sums; dates,
+    references and texts its maxima; ``lines`` counts its receipts.
+    """
     receipts = filters.apply(
         current.where(is_receipt(account) & (F.col("units") != 0)),
         filters.eq("creditor", creditor),
         filters.range_or_point("doc_date", date_from, date_to),
     ).withColumnRenamed("subtype", "direction")
+    keyed = receipts.groupBy(CO, "order_no", "direction", "item", "creditor", "vat_code", "linked_guid").agg(
+        F.sum("units").alias("units"),
+        F.sum("amount").alias("amount"),
+        F.sum("vat_amount").alias("vat_amount"),
+        F.count(F.lit(1)).alias("lines"),
+        F.max("doc_date").alias("doc_date"),
+        F.max("due_date").alias("due_date"),
+        F.max("doc_no").alias("doc_no"),
+        F.max(F.coalesce(F.col("text"), F.lit(""))).alias("text"),
+        F.max("account").alias("account"),
+        F.max("project").alias("project"),
+    )
     headers = order_headers.select(CO, "order_no", F.col("currency").alias("h_currency"),
                                    F.col("rate").alias("h_rate"), F.col("creditor").alias("h_creditor"))
     # articles and vat_codes hold one row per key (repeats are exact copies,
@@ -304,7 +326,7 @@ def receipt_group_rows(
     terms = supplier_items.select(CO, "item", "creditor", "supplier_item", "pack_size",
                                   "purchase_vat_code")
     return (
-        receipts.join(headers, [CO, "order_no"], "inner")
+        keyed.join(headers, [CO, "order_no"], "inner")
         .join(arts, [CO, "item"], "inner")
         .join(vat, [CO, "vat_code"], "inner")
         .join(latest, [CO, "order_no", "item", "direction"], "inner")

@@ -26,8 +26,13 @@ CLASSIFIED_COLUMNS = ["id", CO, "row_class", "direction", "order_no", "item", "c
 
 
 def write_partitioned(df: DataFrame, path: str, by: str = CO) -> None:
-    """Overwrite ``path`` with ``df`` as parquet, one folder per value of ``by``."""
-    df.write.mode("overwrite").partitionBy(by).parquet(path)
+    """Overwrite ``path`` with ``df`` as parquet, one folder per value of ``by``.
+
+    Rows are only sorted within their task by ``by`` (no extra shuffle, so a
+    large company is still spread over all tasks); each task then writes
+    its companies one after the other with a single open file at a time.
+    """
+    df.sortWithinPartitions(by).write.mode("overwrite").partitionBy(by).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
