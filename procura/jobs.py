@@ -62,7 +62,7 @@ def current_ledger_table(spark: SparkSession, base: str) -> DataFrame:
     path = _CURRENT_TABLES.get(key)
     if path is None:
         path = run_dir(spark, "current_ledger")
-        current_ledger(load_table(spark, base, "ledger")).write.mode("overwrite").parquet(path)
+        current_ledger(load_table(spark, base, "ledger")).write.mode("errorifexists").parquet(path)
         _CURRENT_TABLES[key] = path
     return spark.read.schema(LEDGER).parquet(path)
 

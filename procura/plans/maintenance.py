@@ -32,7 +32,7 @@ def write_partitioned(df: DataFrame, path: str, by: str = CO) -> None:
     large company is still spread over all tasks); each task then writes
     its companies one after the other with a single open file at a time.
     """
-    df.sortWithinPartitions(by).write.mode("overwrite").partitionBy(by).parquet(path)
+    df.sortWithinPartitions(by).write.mode("errorifexists").partitionBy(by).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -101,7 +101,7 @@ def export_json(df: DataFrame, path: str, by: str = CO) -> None:
     """
     (
         df.withColumn("company", F.col(by))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("company")
         .option("ignoreNullFields", "false")
         .option("timeZone", "UTC")

@@ -1,13 +1,14 @@
 """A stored table that is replaced version by version.
 
-Each version is a complete parquet dataset in ``root/v=<n>``; a version
-counts only after it is recorded in the commit log ``root/_commits`` (a tiny
-JSON dataset appended to after the data is written).  Readers always take
-the highest committed version, so a job that dies half way leaves the
-previous version in place, and re-running a step that writes version n
-simply overwrites the uncommitted or identical folder.  Only Spark reads and
-writes are used, so the same code runs on local disks, HDFS or object
-stores.
+Each version is a complete parquet dataset in its own new folder
+``root/v=<n>-<attempt>``; a version counts only after it is recorded in the
+commit log ``root/_commits`` (a tiny JSON dataset appended to after the
+data is written).  Readers always take the highest committed version, so a
+job that dies half way leaves the previous version in place.  Nothing is
+ever overwritten or deleted: re-running a step writes a fresh attempt
+folder and commits it again, and readers take the latest commit of a
+version.  Only Spark reads and writes are used, so the same code runs on
+local disks, HDFS or object stores.
 
 With a table format that supports MERGE (Delta Lake, Iceberg) the merge
 steps built on this would be a single MERGE INTO statement.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 COMMIT_SCHEMA = StructType([
     StructField("version", LongType(), False),
+    StructField("folder", StringType(), False),
     StructField("note", StringType(), True),
     StructField("committed_at", TimestampType(), True),
 ])
@@ -34,8 +37,25 @@ def _commits_path(root: str) -> str:
     return os.path.join(root, "_commits")
 
 
-def version_path(root: str, version: int) -> str:
-    return os.path.join(root, f"v={version}")
+def _new_attempt_path(root: str, version: int) -> str:
+    return os.path.join(root, f"v={version}-{uuid.uuid4().hex}")
+
+
+def _latest_commit(spark: SparkSession, root: str, version: int | None = None):
+    log = commits(spark, root)
+    if log is None:
+        return None
+    if version is not None:
+        log = log.where(F.col("version") == version)
+    return log.orderBy(F.col("version").desc(), F.col("committed_at").desc()).first()
+
+
+def version_path(spark: SparkSession, root: str, version: int) -> str:
+    """Folder of the latest committed attempt of ``version``."""
+    row = _latest_commit(spark, root, version)
+    if row is None:
+        raise FileNotFoundError(f"version {version} of {root} is not committed")
+    return row.folder
 
 
 def commits(spark: SparkSession, root: str) -> DataFrame | None:
@@ -58,16 +78,13 @@ def latest_version(spark: SparkSession, root: str, before: int | None = None) ->
 
 def last_note(spark: SparkSession, root: str) -> str | None:
     """The note of the highest committed version (e.g. a processed watermark)."""
-    log = commits(spark, root)
-    if log is None:
-        return None
-    row = log.orderBy(F.col("version").desc()).select("note").first()
+    row = _latest_commit(spark, root)
     return None if row is None else row.note
 
 
 def read_version(spark: SparkSession, root: str, version: int, schema: StructType | None = None) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(version_path(root, version))
+    return reader.parquet(version_path(spark, root, version))
 
 
 def read_latest(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
@@ -80,13 +97,15 @@ def read_latest(spark: SparkSession, root: str, schema: StructType, before: int
 
 def write_version(df: DataFrame, root: str, version: int, note: str | None = None,
                   partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as version ``version`` and commit it."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a new attempt of version ``version`` and commit it."""
+    folder = _new_attempt_path(root, version)
+    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(version_path(root, version))
+        df = df.sortWithinPartitions(*partition_by)
+        writer = df.write.mode("errorifexists").partitionBy(*partition_by)
+    writer.parquet(folder)
     spark = df.sparkSession
     entry = spark.createDataFrame(
-        [(int(version), note, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
+        [(int(version), folder, note, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
     )
     entry.coalesce(1).write.mode("append").json(_commits_path(root))
