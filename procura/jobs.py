@@ -37,6 +37,7 @@ DEFAULT_COMPANY = "110"
 
 
 def schema_of(df: DataFrame):
+    """The schema of ``df`` (to read a written table back with the same columns)."""
     return df.schema
 
 
@@ -74,11 +75,13 @@ def _current(spark: SparkSession, base: str) -> DataFrame:
 # --- captured invoices -------------------------------------------------------
 
 def employee_company(spark: SparkSession, base: str) -> DataFrame:
+    """Each employee's company for the invoice lists: the greatest of its company codes."""
     return invoices.employee_company(load_table(spark, base, "employee_companies"))
 
 
 def invoice_list(spark: SparkSession, base: str, company: str = DEFAULT_COMPANY,
                  flt: InvoiceFilter = InvoiceFilter()) -> DataFrame:
+    """One company's captured invoices (company 110 unless given), under optional filters."""
     ci, ec = _t(spark, base, "captured_invoices", "employee_companies")
     return invoices.invoice_list(ci, ec, company, flt)
 
@@ -93,32 +96,39 @@ def invoice_list_all_companies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def captured_invoice_orphans(spark: SparkSession, base: str) -> DataFrame:
+    """Captured invoices no company list shows: no employee, or an employee without company."""
     return invoices.captured_invoice_orphans(*_t(spark, base, "captured_invoices", "employee_companies"))
 
 
 def captured_invoices_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Captured invoices per company, month and register status, with credit notes."""
     return invoices.captured_invoices_monthly(*_t(spark, base, "captured_invoices", "employee_companies"))
 
 
 def employee_invoice_workload(spark: SparkSession, base: str) -> DataFrame:
+    """Per employee: invoices captured, their amount, unregistered ones and the period."""
     return invoices.employee_invoice_workload(load_table(spark, base, "captured_invoices"))
 
 
 def captured_invoice_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Invoices captured twice: same normalised supplier name, date and amount."""
     return invoices.captured_invoice_duplicates(load_table(spark, base, "captured_invoices"))
 
 
 def creditor_name_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Supplier names written in several raw spellings."""
     return invoices.creditor_name_variants(load_table(spark, base, "captured_invoices"))
 
 
 # --- journals ----------------------------------------------------------------
 
 def journal_list(spark: SparkSession, base: str) -> DataFrame:
+    """Per company and purchase journal: qualifying entries, last entry date and total."""
     return journals.journal_list(*_t(spark, base, "journals", "journal_entries"))
 
 
 def journal_list_custom_types(spark: SparkSession, base: str) -> DataFrame:
+    """The journal summary with balance-type journals included (closing minus opening)."""
     jr, je = _t(spark, base, "journals", "journal_entries")
     return journals.journal_list(
         jr, je,
@@ -128,55 +138,67 @@ def journal_list_custom_types(spark: SparkSession, base: str) -> DataFrame:
 
 
 def journal_monthly_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Posted journal entries and amount per company, journal and month."""
     return journals.journal_monthly_totals(load_table(spark, base, "journal_entries"))
 
 
 def journal_entries_unknown_journal(spark: SparkSession, base: str) -> DataFrame:
+    """Journal entries booked in journals the company does not define."""
     return journals.journal_entries_unknown_journal(*_t(spark, base, "journal_entries", "journals"))
 
 
 # --- three-way-match blocks --------------------------------------------------
 
 def blocked_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Per company and order, the highest blocked flag of its unsettled payment terms."""
     return blocks.blocked_terms(load_table(spark, base, "payment_terms"))
 
 
 def approved_order_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Approved purchase-order lines with order line, VAT code and supplier terms, in packs."""
     ol, vc, si = _t(spark, base, "order_lines", "vat_codes", "supplier_items")
     return blocks.approved_order_lines(_current(spark, base), ol, vc, si)
 
 
 def order_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Approved ordered quantities, amounts and VAT per order item and supplier item code."""
     return blocks.order_totals(approved_order_lines(spark, base))
 
 
 def receipt_details(spark: SparkSession, base: str) -> DataFrame:
+    """Each goods-receipt line with header, supplier terms and linked order line, in packs."""
     oh, si, ol = _t(spark, base, "order_headers", "supplier_items", "order_lines")
     return blocks.receipt_details(_current(spark, base), oh, si, ol)
 
 
 def invoiced_by_creditor(spark: SparkSession, base: str) -> DataFrame:
+    """Invoiced and returned units, amount and VAT per order, creditor and item."""
     return blocks.invoiced_by_creditor(_current(spark, base))
 
 
 def invoiced_by_item(spark: SparkSession, base: str) -> DataFrame:
+    """Invoiced, returned and all units, amount and VAT per order item, any creditor."""
     return blocks.invoiced_by_item(_current(spark, base))
 
 
 def order_receipt_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Ordered, received and returned packs and units per order item."""
     si, ol = _t(spark, base, "supplier_items", "order_lines")
     return blocks.order_receipt_totals(_current(spark, base), si, ol)
 
 
 def received_units(spark: SparkSession, base: str) -> DataFrame:
+    """Received units (receipts and returns alike) per order item."""
     return blocks.received_units(_current(spark, base))
 
 
 def latest_order_line(spark: SparkSession, base: str) -> DataFrame:
+    """Per order, item and direction the order line with the highest id."""
     return blocks.latest_order_line(*_t(spark, base, "order_lines", "order_headers"))
 
 
 def receipt_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Received packs, units and unit-weighted order price per order, direction and item."""
     ol, oh, ar, si, vc = _t(spark, base, "order_lines", "order_headers", "articles", "supplier_items", "vat_codes")
     return blocks.receipt_groups(blocks.receipt_group_rows(_current(spark, base), ol, oh, ar, si, vc))
 
@@ -204,26 +226,32 @@ def _masters(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def open_receipt_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Receipt and return lines of order items not yet fully invoiced, with the deciding totals."""
     return open_receipts.open_receipt_lines(_current(spark, base), _masters(spark, base))
 
 
 def open_receipt_lines_filtered(spark: SparkSession, base: str, flt: ReceiptFilter = FILTERED_LINES) -> DataFrame:
+    """The open receipt lines of 2023-2024 receipts in EUR orders."""
     return open_receipts.open_receipt_lines(_current(spark, base), _masters(spark, base), flt)
 
 
 def open_receipts_by_line(spark: SparkSession, base: str, flt: ReceiptFilter = ReceiptFilter()) -> DataFrame:
+    """The line-level open-receipts report: packs, price, VAT and amounts outstanding."""
     return open_receipts.open_receipts_by_line(_current(spark, base), _masters(spark, base), flt)
 
 
 def open_receipt_groups(spark: SparkSession, base: str) -> DataFrame:
+    """The (order, direction, item) groups the item-level report lists as open."""
     return open_receipts.open_receipt_groups(_current(spark, base), _masters(spark, base))
 
 
 def open_receipts_by_item(spark: SparkSession, base: str, flt: ReceiptFilter = ReceiptFilter()) -> DataFrame:
+    """The item-level open-receipts report: ordered, received, invoiced and open packs with amounts."""
     return open_receipts.open_receipts_by_item(_current(spark, base), _masters(spark, base), flt)
 
 
 def open_receipts_by_item_filtered(spark: SparkSession, base: str) -> DataFrame:
+    """The item-level report for one creditor's receipts of 2021 to 2025."""
     return open_receipts_by_item(spark, base, FILTERED_ITEMS)
 
 
@@ -234,145 +262,179 @@ def _balances(spark: SparkSession, base: str) -> DataFrame:
 
 
 def three_way_match_status(spark: SparkSession, base: str) -> DataFrame:
+    """Receipt and invoice status of the three-way match per order item."""
     return analytics.three_way_match_status(_balances(spark, base))
 
 
 def over_invoiced_items(spark: SparkSession, base: str) -> DataFrame:
+    """Order items invoiced for more units than were received."""
     return analytics.over_invoiced_items(_balances(spark, base))
 
 
 def over_received_items(spark: SparkSession, base: str) -> DataFrame:
+    """Order items with more units received than ordered."""
     return analytics.over_received_items(_balances(spark, base))
 
 
 def currency_exposure_open(spark: SparkSession, base: str) -> DataFrame:
+    """Value of received-not-invoiced goods per company and order currency."""
     return analytics.currency_exposure_open(_balances(spark, base), load_table(spark, base, "order_headers"))
 
 
 def days_to_invoice(spark: SparkSession, base: str) -> DataFrame:
+    """Days from the first goods receipt to the first invoice per order item."""
     return analytics.days_to_invoice(_balances(spark, base))
 
 
 def invoice_price_variance(spark: SparkSession, base: str) -> DataFrame:
+    """Invoiced against ordered price per unit, per order item."""
     return analytics.invoice_price_variance(_balances(spark, base))
 
 
 def order_fill_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Share of ordered units received, per company and creditor."""
     return analytics.order_fill_rate(_current(spark, base))
 
 
 def unreceived_order_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Approved order lines with no goods received yet, with their age."""
     return analytics.unreceived_order_lines(_current(spark, base))
 
 
 def creditor_spend_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Invoiced spend per company, creditor and year."""
     return analytics.creditor_spend_by_year(_current(spark, base))
 
 
 def spend_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Invoiced spend at company-creditor-year, company-creditor, company and overall level."""
     return analytics.spend_rollup(_current(spark, base))
 
 
 def vat_purchase_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Purchase VAT per company, month and VAT code for the VAT return."""
     return analytics.vat_purchase_summary(_current(spark, base))
 
 
 def item_price_history(spark: SparkSession, base: str) -> DataFrame:
+    """Lowest, highest and unit-weighted invoiced price per company, item and year."""
     return analytics.item_price_history(_current(spark, base))
 
 
 def late_postings(spark: SparkSession, base: str) -> DataFrame:
+    """Ledger lines booked more than 30 days after their document date, per company and month."""
     return analytics.late_postings(_current(spark, base))
 
 
 def payment_terms_due_calendar(spark: SparkSession, base: str) -> DataFrame:
+    """Unsettled payment terms due per company and week, with the blocked count."""
     return analytics.payment_terms_due_calendar(load_table(spark, base, "payment_terms"))
 
 
 def supplier_on_time_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Share of receipts delivered by the order line's delivery date per creditor and quarter."""
     return analytics.supplier_on_time_rate(_current(spark, base), load_table(spark, base, "order_lines"))
 
 
 def open_receipts_aging(spark: SparkSession, base: str) -> DataFrame:
+    """Age buckets of the open receipt lines per company and direction."""
     return analytics.open_receipts_aging(open_receipt_lines(spark, base))
 
 
 def top_creditors_open_units(spark: SparkSession, base: str) -> DataFrame:
+    """The ten creditors per company with most units on open receipt lines."""
     return analytics.top_creditors_open_units(open_receipt_lines(spark, base))
 
 
 def blocked_orders_open_receipts(spark: SparkSession, base: str) -> DataFrame:
+    """Orders with blocked payment terms that still have open receipt lines."""
     return analytics.blocked_orders_open_receipts(open_receipt_lines(spark, base), blocked_terms(spark, base))
 
 
 def audit_sample_open_receipts(spark: SparkSession, base: str) -> DataFrame:
+    """A reproducible sample of 25 open receipt lines per company."""
     return analytics.audit_sample_open_receipts(open_receipt_lines(spark, base))
 
 
 def receipt_fifo_allocation(spark: SparkSession, base: str) -> DataFrame:
+    """Invoiced units allocated to receipts oldest first, per order item."""
     return sequence.receipt_fifo_allocation(_current(spark, base))
 
 
 def late_arrivals_watermark(spark: SparkSession, base: str) -> DataFrame:
+    """Lines accepted and dropped behind a seven-day arrival watermark, per company and day."""
     return sequence.late_arrivals_by_day(sequence.watermark_arrivals(load_table(spark, base, "ledger")))
 
 
 # --- approximate statistics ----------------------------------------------------
 
 def lead_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 90th percentile of order-to-receipt days per creditor."""
     return approx.lead_time_quantiles(_current(spark, base), load_table(spark, base, "order_headers"))
 
 
 def distinct_items_per_creditor(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate number of distinct items each creditor delivered."""
     return approx.distinct_items_per_creditor(_current(spark, base))
 
 
 def heavy_items(spark: SparkSession, base: str) -> DataFrame:
+    """Items with at least 1% of their company's received units."""
     return approx.heavy_items(_current(spark, base))
 
 
 # --- history ---------------------------------------------------------------------
 
 def open_items_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Open order items as the ledger stood on 2025-01-01."""
     return history.open_items_as_of(load_table(spark, base, "ledger"))
 
 
 def month_end_open_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Count and units of open order items at every month end, per company."""
     return history.month_end_open_snapshots(load_table(spark, base, "ledger"))
 
 
 def open_items_run_diff(spark: SparkSession, base: str) -> DataFrame:
+    """New, closed and changed open order items between 2024-01-01 and 2025-01-01."""
     return history.open_items_run_diff(load_table(spark, base, "ledger"))
 
 
 # --- data quality ------------------------------------------------------------------
 
 def orphan_receipt_links(spark: SparkSession, base: str) -> DataFrame:
+    """Receipt lines whose order-line link is missing or points elsewhere."""
     return quality.orphan_receipt_links(_current(spark, base), load_table(spark, base, "order_lines"))
 
 
 def unknown_vat_codes(spark: SparkSession, base: str) -> DataFrame:
+    """VAT codes in use that the company's VAT table does not define."""
     ol, si, vc = _t(spark, base, "order_lines", "supplier_items", "vat_codes")
     return quality.unknown_vat_codes(_current(spark, base), ol, si, vc)
 
 
 def supplier_item_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Item and creditor pairs with several supplier-terms rows."""
     return quality.supplier_item_conflicts(load_table(spark, base, "supplier_items"))
 
 
 def duplicate_order_numbers(spark: SparkSession, base: str) -> DataFrame:
+    """Order numbers used by more than one company."""
     return quality.duplicate_order_numbers(load_table(spark, base, "order_headers"))
 
 
 def order_header_line_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Orders with lines but no header, and headers without lines."""
     return quality.order_header_line_gaps(*_t(spark, base, "order_headers", "order_lines"))
 
 
 def ledger_version_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per company: ledger rows delivered, repeated, superseded and current."""
     return quality.ledger_version_report(load_table(spark, base, "ledger"))
 
 
 def receipt_drop_reasons(spark: SparkSession, base: str) -> DataFrame:
+    """Why receipt lines never reach the open-receipts reports."""
     oh, ar, si, vc = _t(spark, base, "order_headers", "articles", "supplier_items", "vat_codes")
     return quality.receipt_drop_reasons(_current(spark, base), oh, ar, si, vc)
 
@@ -424,6 +486,7 @@ def load_companies(spark: SparkSession, base: str, codes=None) -> DataFrame:
 
 
 def creditor_name_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Clusters of supplier names one edit apart, labelled by their smallest name."""
     checkpoint_root(spark)
     return names.creditor_name_clusters(load_table(spark, base, "captured_invoices"))
 
@@ -439,6 +502,7 @@ def invoice_delay_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def receipt_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Robust z-scores of quantity, unit price and booking delay of receipt and invoice lines."""
     return models.receipt_anomaly_scores(_current(spark, base))
 
 
