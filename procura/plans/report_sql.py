@@ -2,7 +2,7 @@
 
 Each ``sql/NAME.sql`` states report NAME's result in plain SQL over the raw
 tables (registered as views under their table names), written without
-reference to the DataFrame code.  The test suite runs them on DuckDB and
+regard to the DataFrame code.  The test suite runs them on DuckDB and
 compares the rows with the Spark result.
 """
 

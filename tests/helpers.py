@@ -67,7 +67,7 @@ def rows_equal(actual, expected):
         return False, f"row counts differ: {len(a)} vs {len(e)}"
     for ra, re_ in zip(a, e):
         if len(ra) != len(re_) or not all(_close(x, y) for x, y in zip(ra, re_)):
-            return False, f"first difference:\n  spark:  {ra}\n  oracle: {re_}"
+            return False, f"first difference:\n  spark:  {ra}\n  sql:    {re_}"
     return True, ""
 
 
