@@ -52,7 +52,9 @@ def terms_per_pair(supplier_items: DataFrame, vat_codes: DataFrame) -> DataFrame
 
     ``n_terms`` counts all terms rows of the pair (receipt totals count once
     per row); ``known_vat`` tells whether any row has a purchase VAT code the
-    company's VAT table defines, which a listed receipt needs.
+    company's VAT table defines, which a listed receipt needs.  The supplier
+    item code and VAT of a pair come from such rows; the pack size (for
+    units per pack) from any row.
     """
     vat = vat_codes.select(CO, F.col("code").alias("purchase_vat_code"),
                            F.col("percent").alias("t_vat_percent"), F.lit(True).alias("_known"))
@@ -60,7 +62,7 @@ def terms_per_pair(supplier_items: DataFrame, vat_codes: DataFrame) -> DataFrame
     return terms.groupBy(CO, "item", "creditor").agg(
         F.count(F.lit(1)).alias("n_terms"),
         F.coalesce(F.max("_known"), F.lit(False)).alias("known_vat"),
-        F.max("supplier_item").alias("supplier_item"),
+        F.max(F.when(F.col("_known"), F.col("supplier_item"))).alias("supplier_item"),
         F.max("pack_size").alias("pack_size"),
         F.max(F.when(F.col("_known"), F.col("t_vat_percent"))).alias("t_vat_percent"),
         F.max(F.when(F.col("_known"), F.col("purchase_vat_code"))).alias("purchase_vat_code"),
@@ -414,7 +416,9 @@ def open_receipts_by_item(
         masters["supplier_items"], masters["vat_codes"], account,
         creditor=flt.creditor, date_from=flt.date_from, date_to=flt.date_to,
     )
-    vat2 = masters["vat_codes"].select(CO, F.col("code").alias("_g_vat_code"), F.col("percent").alias("g_vat_percent"))
+    # VAT of the order line the prices come from (linked line, else latest line).
+    vat2 = masters["vat_codes"].select(CO, F.col("code").alias("_g_vat_code"), F.col("percent").alias("g_vat_percent"),
+                                       F.col("kind").alias("g_vat_kind"))
     rows = (
         rows.withColumn("_g_vat_code", F.coalesce(F.col("ll_vat_code"), F.col("lt_vat_code")))
         .join(vat2, [CO, "_g_vat_code"], "left")
@@ -442,9 +446,9 @@ def open_receipts_by_item(
             F.max("project").alias("project"),
             F.max("vat_code").alias("r_vat_code"),
             F.max("r_vat_percent").alias("r_vat_percent"),
-            F.max("r_vat_kind").alias("r_vat_kind"),
             F.max("_g_vat_code").alias("g_vat_code"),
             F.max("g_vat_percent").alias("g_vat_percent"),
+            F.max("g_vat_kind").alias("g_vat_kind"),
             F.max("h_currency").alias("h_currency"),
             F.max("h_rate").alias("h_rate"),
             F.sum(packs).alias("received_packs"),
@@ -493,6 +497,7 @@ def open_receipts_by_item(
     vat_pct = F.coalesce(F.col("g_vat_percent"), F.col("r_vat_percent"))
     inv_amount = F.coalesce(F.col("_inv_amount"), F.lit(0.0))
     inv_vat = F.coalesce(F.col("_inv_vat"), F.lit(0.0))
+    inv_gross = F.coalesce(F.col("_inv_amount") + F.col("_inv_vat"), F.lit(0.0))
     closed = open_packs == 0
     amount = F.when(
         closed, F.coalesce(F.col("o_amount"), F.col("r_amount") * F.col("h_rate")) - inv_amount
@@ -505,7 +510,7 @@ def open_receipts_by_item(
         F.col("g_vat_pp"), F.try_divide(F.col("o_vat"), o_packs1),
         F.try_divide(F.try_divide(F.col("r_amount"), rate1) * (vat_pct / 100), rpacks1)))
     gross = F.when(
-        closed, F.coalesce(F.col("o_gross"), F.try_divide(F.col("r_amount"), rate1)) - (inv_amount + inv_vat)
+        closed, F.coalesce(F.col("o_gross"), F.try_divide(F.col("r_amount"), rate1)) - inv_gross
     ).otherwise(open_packs * F.coalesce(
         F.col("g_net_pp") + F.col("g_vat_pp"), F.try_divide(F.col("o_gross"), o_packs1),
         F.try_divide(F.try_divide(F.col("r_amount"), rate1) * (1 + vat_pct / 100), rpacks1)))
@@ -513,7 +518,7 @@ def open_receipts_by_item(
         F.col("g_price"), F.col("o_price"),
         F.try_divide(
             F.try_divide(
-                F.when(F.col("r_vat_kind") == "I", F.col("r_amount") * (1 + F.col("r_vat_percent") / 100))
+                F.when(F.col("g_vat_kind") == "I", F.col("r_amount") * (1 + F.col("g_vat_percent") / 100))
                 .otherwise(F.col("r_amount")),
                 rate1,
             ),
