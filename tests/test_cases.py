@@ -298,3 +298,50 @@ def test_unknown_company_fails(spark):
     with pytest.raises(UnknownCompanyError):
         maintenance.load_company_ledger(ledger, companies, ["100", "999"])
     assert maintenance.load_company_ledger(ledger, companies, ["100"]).count() == 1
+
+
+# --- fallbacks of the full line-level report -------------------------------------------------
+
+def test_line_report_price_and_amount_fallbacks(spark):
+    lines = frame(spark, schemas.ORDER_LINES, [
+        dict(id=1, company_code="100", order_no="PO1", line_no=1, line_guid="G1", item="P1", unit_factor=1.0,
+             packs=10.0, price=5.0, gross=60.5, net=50.0, vat_code="1"),
+        dict(id=2, company_code="100", order_no="PO1", line_no=2, line_guid="G2", item="P2", unit_factor=1.0,
+             packs=10.0, price=7.0, gross=84.7, net=70.0, vat_code="1"),
+    ])
+    headers = frame(spark, schemas.ORDER_HEADERS, [
+        dict(order_no="PO1", company_code="100", creditor="  740001", currency="EUR", rate=1.0, order_date=T0,
+             status="O"),
+        dict(order_no="PO2", company_code="100", creditor="  740001", currency="EUR", rate=0.0, order_date=T0,
+             status="O"),
+    ])
+    items = ["P1", "P2", "P3"]
+    masters = {
+        "order_lines": lines,
+        "order_headers": headers,
+        "articles": frame(spark, schemas.ARTICLES, [dict(item=i, company_code="100", description=i, unit="pc",
+                                                          created_at=T0) for i in items]),
+        "supplier_items": frame(spark, schemas.SUPPLIER_ITEMS, [
+            dict(item=i, company_code="100", creditor="  740001", supplier_item="S" + i, pack_size=1.0,
+                 purchase_vat_code="1") for i in items]),
+        "vat_codes": frame(spark, schemas.VAT_CODES, [dict(company_code="100", code="1", percent=21.0, kind="E")]),
+        "payment_terms": frame(spark, schemas.PAYMENT_TERMS, []),
+    }
+    ledger = frame(spark, schemas.LEDGER, [
+        # approved order row of P2 (line 2): 10 units for 70.00
+        ledger_row(id=10, kind="B", subtype="A", item="P2", line_no=2, units=-10.0, amount_cur=-70.0,
+                   vat_amount=14.7, free_field="B", version="MRP", checked=1, reviewed=1, entry_guid="G2"),
+        ledger_row(id=1, kind="N", subtype="A", item="P1", units=-4.0, amount=-20.0, linked_guid="G1"),
+        ledger_row(id=2, kind="N", subtype="A", item="P2", units=-4.0, amount=-28.0),
+        ledger_row(id=3, kind="N", subtype="A", item="P3", units=-4.0, amount=-36.0),
+        # header rate 0: the amount-based fallbacks give null instead of failing
+        ledger_row(id=4, kind="N", subtype="A", item="P3", order_no="PO2", units=-4.0, amount=-36.0),
+    ])
+    got = {r.receipt_id: r for r in open_receipts.open_receipts_by_line(ledger, masters).collect()}
+    assert set(got) == {1, 2, 3, 4}
+    assert (got[1].item_price, got[1].outstanding) == (5.0, 20.0)      # linked order line
+    assert (got[2].item_price, got[2].outstanding) == (7.0, 28.0)      # approved order
+    assert (got[3].item_price, got[3].outstanding) == (9.0, 36.0)      # the receipt's own amount
+    assert got[4].item_price is None and got[4].outstanding is None
+    assert got[1].vat == pytest.approx(4 * 1.05)                       # (gross - net) / packs of the line
+    assert got[3].vat == pytest.approx(36.0 * 0.21)                    # supplier terms' VAT percent
