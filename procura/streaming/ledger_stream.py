@@ -4,9 +4,10 @@ date micro-batch by micro-batch.
 Each micro-batch is merged into stored state with ``foreachBatch``:
 
 * the current ledger: per id the row with the greatest modified_at;
-* running totals: for every line whose current version changes, its old
-  contribution is subtracted and its new one added, so a later version
-  replaces the earlier one and a repeated delivery counts once.
+* running totals (see :mod:`procura.streaming.contributions`): for every
+  line whose current version changes, its old contribution is subtracted
+  and its new one added, so a later version replaces the earlier one and a
+  repeated delivery counts once.
 
 State versions are numbered by the micro-batch id and a batch always reads
 the state committed before it.  When Spark re-runs a batch after a failure
@@ -18,14 +19,14 @@ leaves no rounding residue.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from procura.functions.exprs import GOODS_RECEIVED_ACCOUNT, utc_day
-from procura.operators.ledger import is_invoice, is_order, is_receipt, latest_per_key, row_class_any_account
+from procura.operators.ledger import is_invoice, is_order, is_receipt, row_class_any_account
 from procura.plans.maintenance import merge_latest
 from procura.sources import versioned
 from procura.sources.schemas import LEDGER
@@ -58,15 +59,6 @@ def run_until_caught_up(stream: DataFrame, on_batch: Callable[[DataFrame, int],
     query.awaitTermination()
 
 
-def _changed_rows(batch: DataFrame, previous: DataFrame) -> DataFrame:
-    """Batch rows that replace the stored version of their id (or are new),
-    with the stored version's columns prefixed ``old_``."""
-    latest = latest_per_key(batch, ["id"])
-    old = previous.select(*[F.col(c).alias("old_" + c) for c in previous.columns])
-    j = latest.join(old, latest["id"] == old["old_id"], "left")
-    return j.where(F.col("old_id").isNull() | (F.col("modified_at") > F.col("old_modified_at")))
-
-
 def current_table_step(current_root: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that merges each batch into the stored current ledger."""
 
@@ -80,47 +72,6 @@ def current_table_step(current_root: str) -> Callable[[DataFrame, int], None]:
     return step
 
 
-def totals_step(
-    current_root: str,
-    totals_root: str,
-    keys: Sequence[str],
-    contribution: Callable[[DataFrame], DataFrame],
-    totals_schema: StructType,
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function maintaining running totals per ``keys``.
-
-    ``contribution(rows)`` maps ledger rows to ``keys`` + decimal measures +
-    ``n`` (how many rows count); rows that do not count are filtered out by
-    it.  Groups whose count drops to zero disappear.
-    """
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = batch_id + 1
-        previous = versioned.read_latest(spark, current_root, LEDGER, before=version)
-        changed = _changed_rows(batch.select(*LEDGER.fieldNames()), previous).persist()
-        new_rows = changed.select(*LEDGER.fieldNames())
-        old_rows = changed.where(F.col("old_id").isNotNull()).select(
-            *[F.col("old_" + c).alias(c) for c in LEDGER.fieldNames()]
-        )
-        plus = contribution(new_rows)
-        measures = [c for c in plus.columns if c not in keys]
-        minus = contribution(old_rows).select(*keys, *[(-F.col(m)).alias(m) for m in measures])
-        prev_totals = versioned.read_latest(spark, totals_root, totals_schema, before=version)
-        totals = (
-            prev_totals.unionByName(plus).unionByName(minus)
-            .groupBy(*keys)
-            .agg(*[F.sum(m).alias(m) for m in measures])
-            .where(F.col("n") != 0)
-        )
-        versioned.write_version(totals, totals_root, version, note=f"batch {batch_id}")
-        versioned.write_version(merge_latest(previous, new_rows), current_root, version,
-                                note=f"batch {batch_id}", partition_by=[CO])
-        changed.unpersist()
-
-    return step
-
-
 # --- the two running-total views -------------------------------------------------
 
 ACTIVITY_KEYS = [CO, "day", "row_class"]
@@ -129,6 +80,7 @@ ACTIVITY_KEYS = [CO, "day", "row_class"]
 def daily_activity_contribution(rows: DataFrame) -> DataFrame:
     """Per line: its (company, UTC day, row class), one line and its units."""
     return rows.select(
+        "id", "modified_at",
         CO, utc_day("doc_date").alias("day"), row_class_any_account().alias("row_class"),
         F.col("units").cast(DEC).alias("units"), F.lit(1).cast("bigint").alias("n"),
     )
@@ -138,23 +90,20 @@ ORDER_ITEM_KEYS = [CO, "order_no", "item"]
 
 
 def order_item_contribution(rows: DataFrame, account: str = GOODS_RECEIVED_ACCOUNT) -> DataFrame:
-    """Per counting line: its order item and ordered / received / invoiced units."""
+    """Per line: its order item and ordered / received / invoiced units; lines
+    without an order number or outside these classes count zero."""
     o, r, i = is_order(account), is_receipt(account), is_invoice(account)
+    counts = F.col("order_no").isNotNull() & (o | r | i)
     zero = F.lit(0).cast(DEC)
-    return rows.where(F.col("order_no").isNotNull() & (o | r | i)).select(
-        *ORDER_ITEM_KEYS,
-        F.when(o, -F.col("units")).otherwise(zero).cast(DEC).alias("ordered_units"),
-        F.when(r, -F.col("units")).otherwise(zero).cast(DEC).alias("received_units"),
-        F.when(i, F.col("units")).otherwise(zero).cast(DEC).alias("invoiced_units"),
-        F.lit(1).cast("bigint").alias("n"),
+    return rows.select(
+        "id", "modified_at", *ORDER_ITEM_KEYS,
+        F.when(counts & o, -F.col("units")).otherwise(zero).cast(DEC).alias("ordered_units"),
+        F.when(counts & r, -F.col("units")).otherwise(zero).cast(DEC).alias("received_units"),
+        F.when(counts & i, F.col("units")).otherwise(zero).cast(DEC).alias("invoiced_units"),
+        F.when(counts, 1).otherwise(0).cast("bigint").alias("n"),
     )
 
 
-def totals_schema(contribution: Callable[[DataFrame], DataFrame], spark: SparkSession) -> StructType:
-    """Schema of the stored totals of a contribution function."""
-    return contribution(spark.createDataFrame([], LEDGER)).schema
-
-
 def read_totals(spark: SparkSession, totals_root: str, schema: StructType) -> DataFrame:
     """The latest committed totals with decimal measures as doubles; ``n`` is
     the number of current lines in the group."""
