@@ -553,3 +553,11 @@ def open_receipts_by_line_filtered(spark: SparkSession, base: str) -> DataFrame:
         doc_prefix="DN1",
     )
     return open_receipts_by_line(spark, base, flt)
+
+
+def open_receipts_by_line_export(spark: SparkSession, base: str) -> DataFrame:
+    """The full line-level report exported as JSON objects, one folder per company, parsed back."""
+    df = open_receipts_by_line(spark, base)
+    path = run_dir(spark, "open_receipts_by_line_export")
+    maintenance.export_json(df, path)
+    return maintenance.read_json_export(spark, path, df.schema)

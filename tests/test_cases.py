@@ -345,3 +345,32 @@ def test_line_report_price_and_amount_fallbacks(spark):
     assert got[4].item_price is None and got[4].outstanding is None
     assert got[1].vat == pytest.approx(4 * 1.05)                       # (gross - net) / packs of the line
     assert got[3].vat == pytest.approx(36.0 * 0.21)                    # supplier terms' VAT percent
+
+
+def test_json_export_writes_nulls_and_round_trips(spark, tmp_path):
+    import glob
+    import json
+
+    df = spark.createDataFrame(
+        [("100", 1, None, T0), ("200", 2, "x", None)],
+        "company_code string, id long, text string, doc_date timestamp",
+    )
+    path = str(tmp_path / "export")
+    maintenance.export_json(df, path)
+    folders = sorted(p.rsplit("/", 1)[-1] for p in glob.glob(path + "/company=*"))
+    assert folders == ["company=100", "company=200"]
+    objects = [json.loads(line) for f in glob.glob(path + "/company=*/*.json") for line in open(f)]
+    assert all(set(o) == {"company_code", "id", "text", "doc_date"} for o in objects)
+    by_id = {o["id"]: o for o in objects}
+    assert by_id[1]["text"] is None and by_id[2]["doc_date"] is None
+    assert by_id[1]["doc_date"].startswith("2024-03-01T12:00:00") and by_id[1]["doc_date"].endswith("Z")
+    back = maintenance.read_json_export(spark, path, df.schema).collect()
+    assert sorted(back) == sorted(df.collect())
+
+
+def test_partitioned_writes_refuse_existing_paths(spark, tmp_path):
+    df = spark.createDataFrame([("100", 1)], "company_code string, id long")
+    path = str(tmp_path / "t")
+    maintenance.write_partitioned(df, path)
+    with pytest.raises(Exception):
+        maintenance.write_partitioned(df, path)
