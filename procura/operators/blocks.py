@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from procura.functions import filters
 from procura.functions.exprs import (
     GOODS_RECEIVED_ACCOUNT,
-    nonzero,
     safe_div,
     signed_units_by_origin,
     unit_factor,

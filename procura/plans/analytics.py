@@ -20,7 +20,6 @@ from procura.functions.exprs import (
     month_text,
     round3,
     safe_div,
-    signed_units_by_origin,
     ts_literal,
     utc_day,
     utc_year,

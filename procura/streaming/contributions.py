@@ -24,7 +24,6 @@ from pyspark.sql.types import StructField, StructType
 
 from procura.sources import versioned
 
-DEC = "decimal(38,10)"
 
 
 def _change_rows(value_columns: Sequence[str], measures: Sequence[str]):
