@@ -59,7 +59,7 @@ def current_ledger_table(spark: SparkSession, base: str) -> DataFrame:
     folders are pruned, instead of each report deduplicating the raw extract
     again.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(base))
+    key = (spark.conf.get("spark.app.id", ""), os.path.abspath(base))
     path = _CURRENT_TABLES.get(key)
     if path is None:
         path = run_dir(spark, "current_ledger")

@@ -16,17 +16,19 @@ from pyspark.sql import SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; set one only for local sessions."""
-    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a remote (Spark Connect) session: only the setting is visible
+    if not root and sc is not None and sc.getCheckpointDir():
+        root = os.path.dirname(sc.getCheckpointDir().rstrip("/"))
     if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            root = os.path.dirname(current.rstrip("/"))
-    if not root:
-        if not sc.master.startswith("local"):
+        master = spark.conf.get("spark.master", "") or ""
+        if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
         root = tempfile.mkdtemp(prefix="procura-")
-    if not sc.getCheckpointDir():
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
 
