@@ -561,3 +561,13 @@ def open_receipts_by_line_export(spark: SparkSession, base: str) -> DataFrame:
     path = run_dir(spark, "open_receipts_by_line_export")
     maintenance.export_json(df, path)
     return maintenance.read_json_export(spark, path, df.schema)
+
+
+def open_receipt_lines_creditor(spark: SparkSession, base: str) -> DataFrame:
+    """Open receipt lines of one creditor; its receipts alone decide the totals."""
+    return open_receipt_lines_filtered(spark, base, ReceiptFilter(creditor="   50000"))
+
+
+def open_receipt_lines_prefixes(spark: SparkSession, base: str) -> DataFrame:
+    """Open receipt lines whose delivery note starts with 'DN1' and reference with 'IN1'."""
+    return open_receipt_lines_filtered(spark, base, ReceiptFilter(doc_prefix="DN1", invoice_prefix="IN1"))
