@@ -45,6 +45,8 @@ def _t(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
     return [load_table(spark, base, n) for n in names]
 
 
+CO = "company_code"
+
 # Stored current ledgers of this process: (application id, table folder) -> path.
 _CURRENT_TABLES: dict[tuple[str, str], str] = {}
 
@@ -53,17 +55,24 @@ def current_ledger_table(spark: SparkSession, base: str) -> DataFrame:
     """The current ledger of ``base``, built once per Spark application.
 
     The first call deduplicates the raw extract (one shuffle on id) and
-    writes the result, partitioned by company, to the shared checkpoint
-    folder; every later report in the same application reads that table, so
-    its filters and column selections reach the parquet scan and company
-    folders are pruned, instead of each report deduplicating the raw extract
-    again.
+    writes the result to the shared checkpoint folder; every later report in
+    the same application reads that table, so its filters and column
+    selections reach the parquet scan, instead of each report deduplicating
+    the raw extract again.  (It is not partitioned by company: for reports
+    over all companies that only adds dynamic-pruning subqueries to the plans.)
     """
     key = (spark.conf.get("spark.app.id", ""), os.path.abspath(base))
     path = _CURRENT_TABLES.get(key)
     if path is None:
         path = run_dir(spark, "current_ledger")
-        current_ledger(load_table(spark, base, "ledger")).write.mode("errorifexists").parquet(path)
+        # Sorted within each task by company and order, so parquet row-group
+        # statistics let company and order filters skip most of the file.
+        (
+            current_ledger(load_table(spark, base, "ledger"))
+            .sortWithinPartitions(CO, "order_no")
+            .write.mode("errorifexists")
+            .parquet(path)
+        )
         _CURRENT_TABLES[key] = path
     return spark.read.schema(LEDGER).parquet(path)
 
