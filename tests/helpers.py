@@ -6,8 +6,17 @@ import os
 
 
 def data_dir(name: str) -> str:
-    """Folder of one data set (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+    """Folder of one data set (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR.
+
+    The odd tables (nulls, repeated rows and keys) may sit beside the scale
+    folders; tests on them are skipped where a data directory lacks them.
+    """
+    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if name == "odd" and not os.path.isdir(path):
+        import pytest
+
+        pytest.skip("no odd tables next to the scale folders")
+    return path
 
 
 def make_spark(checkpoint_dir: str):
