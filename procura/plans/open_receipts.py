@@ -214,7 +214,10 @@ def _order_side_per_line(approved: DataFrame) -> tuple[DataFrame, DataFrame]:
     aggs.append(F.lit(True).alias("po_found"))
     key = [CO, "order_no", "item", "direction"]
     per_line = vals.groupBy(*key, F.col("entry_guid").alias("linked_guid")).agg(*aggs)
-    per_item = vals.groupBy(*key).agg(*aggs)
+    # The item level is the maximum over its lines: aggregate the (small)
+    # per-line table again instead of the approved rows.
+    po_cols = [c for c in per_line.columns if c.startswith("po_")]
+    per_item = per_line.groupBy(*key).agg(*[F.max(c).alias(c) for c in po_cols])
     return per_line, per_item
 
 
