@@ -6,9 +6,14 @@ batch only the order items it touches are recomputed: the items of the
 batch's lines and the items their previous versions belonged to.  Every
 other stored line is kept as it is.
 
-State lives in two versioned tables under one root: the current ledger
-and the result.  The result's commit note is the processed watermark (the
-greatest modified_at covered), so a restarted job continues after it.
+The ledger extract itself (every delivered row, with its modified_at) is the
+source of truth: the current rows of the touched items are rebuilt from the
+extract rows modified up to the new watermark, reading only the versions of
+the lines involved.  No copy of the current ledger is stored; the only state
+is the versioned result table, whose commit note is the processed watermark
+(the greatest modified_at covered), so a restarted job continues after it.
+Per batch the work grows with the batch and the items it touches (plus
+column-pruned scans of the extract), not with the ledger.
 """
 
 from __future__ import annotations
@@ -21,12 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from procura.functions.exprs import GOODS_RECEIVED_ACCOUNT
+from procura.functions.exprs import GOODS_RECEIVED_ACCOUNT, ts_literal
 from procura.operators.ledger import latest_per_key
-from procura.plans.maintenance import merge_latest
 from procura.plans.open_receipts import open_receipt_line_rows
 from procura.sources import versioned
-from procura.sources.schemas import LEDGER
 
 CO = "company_code"
 ITEM_KEY = [CO, "order_no", "item"]
@@ -34,13 +37,13 @@ RESULT_COLUMNS = [CO, "receipt_id", "order_no", "item", "direction", "received_u
                   "total_received_units"]
 
 
-def _paths(root: str) -> tuple[str, str]:
-    return os.path.join(root, "current"), os.path.join(root, "result")
+def _result_root(root: str) -> str:
+    return os.path.join(root, "result")
 
 
 def progress(spark: SparkSession, root: str) -> tuple[int | None, dt.datetime | None]:
     """(last committed version, processed watermark), or (None, None) before the first batch."""
-    res_root = _paths(root)[1]
+    res_root = _result_root(root)
     v = versioned.latest_version(spark, res_root)
     if v is None:
         return None, None
@@ -51,40 +54,48 @@ def progress(spark: SparkSession, root: str) -> tuple[int | None, dt.datetime |
 def refresh_open_receipts(
     spark: SparkSession,
     root: str,
-    batch: DataFrame,
+    extract: DataFrame,
     masters: Mapping[str, DataFrame],
-    watermark: dt.datetime,
+    watermark: dt.datetime | None,
+    new_watermark: dt.datetime,
     result_schema: StructType,
     previous_version: int | None,
     account: str = GOODS_RECEIVED_ACCOUNT,
 ) -> int:
-    """Merge one ledger batch and recompute the open lines of the order items it touches.
+    """Apply the extract rows modified in (``watermark``, ``new_watermark``] and
+    recompute the open lines of the order items they touch.
 
-    ``previous_version`` is the state the batch applies to (from
-    :func:`progress`); the new state is committed as the next version.
+    ``previous_version`` and ``watermark`` are the state the batch applies to
+    (from :func:`progress`); the new state is committed as the next version
+    with ``new_watermark`` as its note.
     """
-    cur_root, res_root = _paths(root)
+    res_root = _result_root(root)
     version = 0 if previous_version is None else previous_version + 1
     if previous_version is None:
-        previous = spark.createDataFrame([], LEDGER)
         kept = spark.createDataFrame([], result_schema)
     else:
-        previous = versioned.read_version(spark, cur_root, previous_version, LEDGER)
         kept = versioned.read_version(spark, res_root, previous_version, result_schema)
-    batch = latest_per_key(batch.select(*LEDGER.fieldNames()), ["id"])
-    old_keys = previous.join(batch.select("id"), "id", "left_semi").select(*ITEM_KEY)
-    touched = batch.select(*ITEM_KEY).unionByName(old_keys).where(F.col("order_no").isNotNull()).distinct()
-
-    current = merge_latest(previous, batch)
-    versioned.write_version(current, cur_root, version, note=watermark.isoformat(), partition_by=[CO])
-    current = versioned.read_version(spark, cur_root, version, LEDGER)
-
+    upto = F.col("modified_at") <= ts_literal(new_watermark)
+    known = extract.where(upto)
+    batch = known if watermark is None else known.where(F.col("modified_at") > ts_literal(watermark))
+    batch_ids = batch.select("id").distinct()
+
+    # Items touched: those of the batch's rows and of every earlier version of their lines.
+    touched = (
+        known.join(batch_ids, "id", "left_semi").select(*ITEM_KEY)
+        .where(F.col("order_no").isNotNull()).distinct()
+    )
+    # Current rows of the touched items: the latest version (up to the new
+    # watermark) of every line that has any version in a touched item.
+    lines = known.join(touched, ITEM_KEY, "left_semi").select("id").distinct()
+    current = latest_per_key(known.join(lines, "id", "left_semi"), ["id"])
     affected = current.join(touched, ITEM_KEY, "left_semi")
+
     recomputed = open_receipt_line_rows(affected, masters, account=account).select(*RESULT_COLUMNS)
     result = kept.select(*RESULT_COLUMNS).join(touched, ITEM_KEY, "left_anti").unionByName(recomputed)
-    versioned.write_version(result, res_root, version, note=watermark.isoformat())
+    versioned.write_version(result, res_root, version, note=new_watermark.isoformat())
     return version
 
 
 def read_result(spark: SparkSession, root: str, result_schema: StructType) -> DataFrame:
-    return versioned.read_latest(spark, _paths(root)[1], result_schema).select(*RESULT_COLUMNS)
+    return versioned.read_latest(spark, _result_root(root), result_schema).select(*RESULT_COLUMNS)
