@@ -11,6 +11,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from procura.functions.filters import InvoiceFilter, ReceiptFilter
 from procura.operators import blocks
@@ -30,7 +31,7 @@ from procura.plans import (
 )
 from procura.sources.schemas import LEDGER
 from procura.sources.storage import checkpoint_root, run_dir
-from procura.sources.tables import load_table
+from procura.sources.tables import check_company_codes, load_table
 
 # The company used by single-company jobs when none is given: the largest one.
 DEFAULT_COMPANY = "110"
@@ -234,6 +235,20 @@ def _masters(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return {n: load_table(spark, base, n) for n in MASTER_TABLES}
 
 
+def _for_companies(spark: SparkSession, base: str, companies) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Current ledger and master tables, restricted to ``companies`` when given.
+
+    The restriction is applied to every input (an ``IN`` filter that reaches
+    each scan), after checking the codes against the company registry.
+    """
+    current, masters = _current(spark, base), _masters(spark, base)
+    if companies is None:
+        return current, masters
+    wanted = check_company_codes(load_table(spark, base, "companies"), companies)
+    keep = F.col(CO).isin(wanted)
+    return current.where(keep), {n: df.where(keep) for n, df in masters.items()}
+
+
 def open_receipt_lines(spark: SparkSession, base: str) -> DataFrame:
     """Receipt and return lines of order items not yet fully invoiced, with the deciding totals."""
     return open_receipts.open_receipt_lines(_current(spark, base), _masters(spark, base))
@@ -244,9 +259,11 @@ def open_receipt_lines_filtered(spark: SparkSession, base: str, flt: ReceiptFilt
     return open_receipts.open_receipt_lines(_current(spark, base), _masters(spark, base), flt)
 
 
-def open_receipts_by_line(spark: SparkSession, base: str, flt: ReceiptFilter = ReceiptFilter()) -> DataFrame:
-    """The line-level open-receipts report: packs, price, VAT and amounts outstanding."""
-    return open_receipts.open_receipts_by_line(_current(spark, base), _masters(spark, base), flt)
+def open_receipts_by_line(spark: SparkSession, base: str, flt: ReceiptFilter = ReceiptFilter(),
+                          companies=None) -> DataFrame:
+    """The line-level open-receipts report: packs, price, VAT and amounts outstanding
+    (for the given company codes only, when given)."""
+    return open_receipts.open_receipts_by_line(*_for_companies(spark, base, companies), flt)
 
 
 def open_receipt_groups(spark: SparkSession, base: str) -> DataFrame:
@@ -254,9 +271,11 @@ def open_receipt_groups(spark: SparkSession, base: str) -> DataFrame:
     return open_receipts.open_receipt_groups(_current(spark, base), _masters(spark, base))
 
 
-def open_receipts_by_item(spark: SparkSession, base: str, flt: ReceiptFilter = ReceiptFilter()) -> DataFrame:
-    """The item-level open-receipts report: ordered, received, invoiced and open packs with amounts."""
-    return open_receipts.open_receipts_by_item(_current(spark, base), _masters(spark, base), flt)
+def open_receipts_by_item(spark: SparkSession, base: str, flt: ReceiptFilter = ReceiptFilter(),
+                          companies=None) -> DataFrame:
+    """The item-level open-receipts report: ordered, received, invoiced and open packs with amounts
+    (for the given company codes only, when given)."""
+    return open_receipts.open_receipts_by_item(*_for_companies(spark, base, companies), flt)
 
 
 def open_receipts_by_item_filtered(spark: SparkSession, base: str) -> DataFrame:

@@ -44,3 +44,19 @@ def test_per_company_runs_add_up_to_one_run(spark):
         m = {n: t[n] for n in jobs.MASTER_TABLES}
         parts.extend(open_receipts.open_receipt_lines(current_ledger(t["ledger"]), m).collect())
     assert sorted(r.receipt_id for r in parts) == sorted(r.receipt_id for r in whole.collect())
+
+
+def test_company_restricted_report_equals_its_share_of_the_full_one(spark):
+    from pyspark.sql import functions as F
+
+    from procura.sources.tables import UnknownCompanyError
+
+    folder = data_dir("sf0.001")
+    full = jobs.open_receipts_by_line(spark, folder).where(F.col("company_code") == "110")
+    one = jobs.open_receipts_by_line(spark, folder, companies=["110"])
+    assert sorted(r.receipt_id for r in one.select("receipt_id").collect()) == sorted(
+        r.receipt_id for r in full.select("receipt_id").collect())
+    plan = one._sc._jvm.PythonSQLUtils.explainString(one._jdf.queryExecution(), "formatted")
+    assert plan.count("EqualTo(company_code,110)") >= 10
+    with pytest.raises(UnknownCompanyError):
+        jobs.open_receipts_by_item(spark, folder, companies=["999"])
