@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procura.llm import decontamination, mixture, repetition, sharding
+from procura.llm import decontamination, mixture, repetition, sharding, simhash
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,6 +28,12 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
+    found = simhash.near_duplicates(table(spark, folder, "documents"), shingle_words=3, radius=2)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain benchmark items, with the share of each item they contain."""
     return decontamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
