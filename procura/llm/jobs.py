@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procura.llm import decontamination, mixture, repetition, sharding, simhash
+from procura.llm import decontamination, mixture, repeats, repetition, sharding, simhash
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,6 +21,12 @@ def repetition_quality(spark: SparkSession, folder: str) -> DataFrame:
     return repetition.repetition_quality(table(spark, folder, "documents"))
 
 
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier document holds."""
+    return repeats.remove_repeats(table(spark, folder, "documents"), window=50).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Eight contiguous shards of near-equal bytes over all documents."""
     return sharding.shard_documents(table(spark, folder, "documents"), n_shards=8).select(

@@ -25,7 +25,8 @@ SLICE_BYTES = 1 << 20
 # Odd multiplier of the rolling hashes, and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_CODES = np.random.default_rng(20_240_607).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Two independent tables of byte codes, for hashes that check each other.
+_BYTE_CODES = np.random.default_rng(20_240_607).integers(0, 1 << 63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -109,13 +110,14 @@ def find_words(texts: Texts, spaces: np.ndarray | None = None) -> Words:
     return Words(start, end, texts.text_of(start), np.searchsorted(start, texts.offsets))
 
 
-def word_codes(texts: Texts, words: Words) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    return RangeHash(_BYTE_CODES[texts.data])(words.start, words.end)
+def byte_hash(texts: Texts, table: int = 0) -> RangeHash:
+    """Hashes of ranges of bytes."""
+    return RangeHash(_BYTE_CODES[table][texts.data])
 
 
-def byte_hash(texts: Texts) -> RangeHash:
-    return RangeHash(_BYTE_CODES[texts.data])
+def word_codes(texts: Texts, words: Words, table: int = 0) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return byte_hash(texts, table)(words.start, words.end)
 
 
 def text_slices(column: pa.Array | pa.ChunkedArray, target: int = SLICE_BYTES) -> Iterator[Texts]:
@@ -141,11 +143,6 @@ def text_slices(column: pa.Array | pa.ChunkedArray, target: int = SLICE_BYTES) -
         first += n
 
 
-def as_bytes(name: str = "text"):
-    """The UTF-8 bytes of a text column, so that Arrow hands them over undecoded."""
-    return F.col(name).cast("string").cast("binary").alias(name)
-
-
 def scan_texts(docs: DataFrame, keep: list[str], text: str, columns: dict[str, str],
                scan: Callable[[Texts], dict[str, np.ndarray]]) -> DataFrame:
     """``keep`` columns of each row with new columns that ``scan`` finds in its text.
