@@ -131,6 +131,11 @@ def piece_starts(texts: Texts) -> np.ndarray:
     return at[run_chunks(splitter(), symbol)]
 
 
+def packed(node: int, before: int, fewer: int) -> int:
+    """One entry of a state: a node of the token tree, the token before it (-1: none), a small count."""
+    return (node << 40) + (before + 1 << 16) + fewer + 0x8000
+
+
 class MergeCounter:
     """Transducer over the bytes of one piece that counts its BPE tokens.
 
@@ -141,7 +146,8 @@ class MergeCounter:
     how many fewer tokens it has than the whole.
     """
 
-    MAX_STATES = 100_000  # then states are dropped and built again as needed
+    MAX_STATES = 300_000  # then states are dropped and built again as needed
+    MAX_PIECES = 600_000  # the same for remembered counts of whole pieces
 
     def __init__(self, merges: list[tuple[bytes, bytes]]):
         ids = {bytes([b]): b for b in range(256)}
@@ -163,12 +169,13 @@ class MergeCounter:
                 node = self.children[node][b]
             self.token[node] = token
         self.adjacent: dict[tuple[int, int], bool] = {}
+        self.pieces: dict[int, int] = {}
         self.forget()
 
     def forget(self) -> None:
-        start = ((0, -1, 0),)
+        start = (packed(0, -1, 0),)
         self.states, self.number = [start], {start: 0}
-        self.moves: dict[int, tuple[int, int]] = {}
+        self.moves: dict[int, int] = {}  # (state, byte) -> next state and change of the count
 
     def stays(self, left: int, right: int) -> bool:
         """Whether two tokens side by side stay two tokens.
@@ -195,26 +202,26 @@ class MergeCounter:
             self.adjacent[left, right] = known
         return known
 
-    def build(self, state: int, byte: int) -> tuple[int, int]:
-        """The next state, and by how much the count changes."""
+    def build(self, state: int, byte: int) -> int:
+        """The next state, and by how much the count changes, plus 128."""
         chosen = behind = None
         kept = []
-        for node, before, fewer in self.states[state]:
-            node = self.children[node].get(byte)
+        for entry in self.states[state]:
+            node = self.children[entry >> 40].get(byte)
             if node is None:
                 continue
-            token = self.token[node]
+            before, fewer, token = (entry >> 16 & 0xFFFFFF) - 1, (entry & 0xFFFF) - 0x8000, self.token[node]
             if chosen is None and token >= 0 and (before < 0 or self.stays(before, token)):
                 chosen, behind = token, fewer
             if self.children[node]:
-                kept.append((node, before, fewer))
+                kept.append(packed(node, before, fewer))
         change = 1 - behind
-        key = tuple((node, before, fewer + change) for node, before, fewer in kept) + ((0, chosen, 0),)
+        key = (*(entry + change for entry in kept), packed(0, chosen, 0))
         to = self.number.get(key)
         if to is None:
             to = self.number[key] = len(self.states)
             self.states.append(key)
-        move = self.moves[state << 8 | byte] = (to, change)
+        move = self.moves[state << 8 | byte] = to << 8 | change + 128
         return move
 
     def count(self, piece: bytes) -> int:
@@ -222,13 +229,23 @@ class MergeCounter:
             self.forget()
         if len(self.adjacent) > 8 * self.MAX_STATES:
             self.adjacent.clear()
-        state = total = 0
-        moves = self.moves
+        state, total, moves = 0, -128 * len(piece), self.moves
         for byte in piece:
-            state, change = moves.get(state << 8 | byte) or self.build(state, byte)
-            total += change
+            move = moves.get(state << 8 | byte) or self.build(state, byte)
+            state = move >> 8
+            total += move & 0xFF
         return total
 
+    def count_all(self, text: bytes, start: np.ndarray, end: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Counts of distinct pieces of ``text``, known by their hashes."""
+        if len(self.pieces) > self.MAX_PIECES:
+            self.pieces.clear()
+        pieces = self.pieces
+        out = [pieces.get(key, -1) for key in keys.tolist()]
+        for i in np.flatnonzero(np.array(out, np.int64) < 0).tolist():
+            out[i] = pieces[int(keys[i])] = self.count(text[start[i] : end[i]])
+        return np.array(out, np.int64)
+
 
 def byte_alphabet() -> dict[str, int]:
     """The printable character that stands for each byte in byte-level vocabulary files.
@@ -273,8 +290,8 @@ def count_tokens(texts: Texts, spec: str) -> np.ndarray:
         before = np.searchsorted(spans[:, 0], start, side="right") - 1
         outside = (before < 0) | (start >= spans[np.maximum(before, 0), 1])
         start, end = start[outside], end[outside]
-    _, first, same = np.unique(byte_hash(texts)(start, end), return_index=True, return_inverse=True)
-    counts = np.array([counter.count(raw[a:b]) for a, b in zip(start[first].tolist(), end[first].tolist())], np.int64)
+    keys, first, same = np.unique(byte_hash(texts)(start, end), return_index=True, return_inverse=True)
+    counts = counter.count_all(raw, start[first], end[first], keys)
     sums = np.bincount(texts.text_of(start), weights=counts[same], minlength=len(texts)) if len(start) else np.zeros(len(texts))
     return sums.astype(np.int64) + np.bincount(texts.text_of(spans[:, 0]), minlength=len(texts))
 
