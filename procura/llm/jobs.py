@@ -6,10 +6,12 @@ Each function takes a Spark session and the folder that holds ``documents``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procura.llm import decontamination, mixture, repeats, repetition, sharding, simhash
+from procura.llm import decontamination, main_text, mixture, repeats, repetition, sharding, simhash, token_counts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +50,19 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def curriculum_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a weighted mix of all sources takes from every document, in training order."""
     return mixture.mix_sources(table(spark, folder, "documents")).drop("row")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return main_text.extract_main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None, limit: int = 512) -> DataFrame:
+    """Tokens of every document, and which documents exceed ``limit``.
+
+    ``vocabulary`` defaults to byte_bpe_50k.json in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = token_counts.token_counts(table(spark, folder, "documents"), vocabulary)
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
