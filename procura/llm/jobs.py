@@ -8,10 +8,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procura.llm import decontamination, main_text, mixture, repeats, repetition, sharding, simhash, token_counts
+from procura.llm import (
+    decontamination,
+    line_quality,
+    main_text,
+    mixture,
+    repeats,
+    repetition,
+    sharding,
+    simhash,
+    token_counts,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +77,27 @@ def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = N
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     counts = token_counts.token_counts(table(spark, folder, "documents"), vocabulary)
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def held_out() -> Column:
+    """Whether a document's label is kept for testing: one in five, by the CRC of its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels that are not held out."""
+    docs = table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(docs, table(spark, folder, "labels").where(~held_out()))
+    return judged(toxicity.toxicity_scores(docs, model), 0.5)
+
+
+def line_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality, learned from the labels that are not held out."""
+    docs = table(spark, folder, "documents")
+    chain = line_quality.fit_line_quality(docs, table(spark, folder, "labels").where(~held_out()))
+    return judged(line_quality.line_quality(docs, chain), 0.3)
+
+
+def judged(scores: DataFrame, limit: float) -> DataFrame:
+    return scores.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= limit).cast("int").alias("predicted"))

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 # Texts are scanned in slices of about this many bytes, which bounds a task's
 # memory; one longer text is one slice.
@@ -150,8 +151,9 @@ def scan_texts(docs: DataFrame, keep: list[str], text: str, columns: dict[str, s
     ``columns`` maps each new column to its Spark type; ``scan`` returns one
     value per text for each.  Other columns of ``docs`` are not read.
     """
-    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep),
-                        *(f"`{c}` {t}" for c, t in columns.items())])
+    schema = StructType([docs.schema[c] for c in keep])
+    for name, kind in columns.items():
+        schema.add(name, DataType.fromDDL(kind))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
