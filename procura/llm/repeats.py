@@ -122,8 +122,10 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     wanted = (known.where("id = source.id").groupBy("id")
               .agg(F.collect_list(F.struct("start", "n", "anchor")).alias("paths")))
     windows = store(find_windows(docs.join(wanted, "id").select("id", "text", "paths"), window), "branching_windows")
-    firsts = (windows.groupBy("anchor", "path").agg(F.min(F.struct("id", "words")).alias("source"), F.max("id").alias("high"))
-              .where("source.id < high").drop("high"))
+    # Stored, so that the join below is one that Spark can split where one window is very common.
+    firsts = store(windows.groupBy("anchor", "path")
+                   .agg(F.min(F.struct("id", "words")).alias("source"), F.max("id").alias("high"))
+                   .where("source.id < high").drop("high"), "first_windows")
     single = windows.drop("words").join(firsts, ["anchor", "path"]).where("id > source.id").select(
         "id", "start", F.lit(window).alias("length"), F.col("source.words").alias("words"))
     return whole.unionByName(single)
