@@ -60,7 +60,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def curriculum_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a weighted mix of all sources takes from every document, in training order."""
-    return mixture.mix_sources(table(spark, folder, "documents")).drop("row")
+    return mixture.mix_sources(table(spark, folder, "documents"))
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:

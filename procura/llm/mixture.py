@@ -56,11 +56,11 @@ def position(words: Column, target: Column, start: Column, end: Column) -> Colum
     return F.when(part <= 0, F.lit(0.0)).otherwise((start + end) * part / (start + root))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, passes: int = 2,
+def assigned(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, passes: int = 2,
                 schedule: Sequence[tuple[float, float]] = ((1.0, 1.0), (0.5, 1.5), (1.5, 0.5)),
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 carry: Sequence[str] = ()) -> DataFrame:
-    """What the mix takes of every document, one row per input row, sorted by position.
+    """What the mix takes of every document, one row per input row.
 
     Returns ``carry`` columns in the struct ``row``, the id, ``size`` (words),
     ``source_size``, ``target``, ``taken`` (words, repeats counted) and
@@ -100,12 +100,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
             .withColumn("positions", F.transform("used", lambda w: position(
                 w, F.col("target"), F.element_at("pace", 1), F.element_at("pace", 2))))
             .select("row", id_col, "size", "source_size", "target",
-                    (F.col("size") * F.size("used")).cast("long").alias("taken"), "positions")
-            .orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), id_col))
+                    (F.col("size") * F.size("used")).cast("long").alias("taken"), "positions"))
+
+
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """What the mix takes of every document, as ``assigned``, sorted by its first position."""
+    return assigned(docs, id_col=id_col, **options).drop("row").orderBy(
+        F.try_element_at("positions", F.lit(1)).asc_nulls_last(), id_col)
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The documents in training order, each as often as the mix takes it, with their own columns."""
-    mixed = mix_sources(docs, id_col=id_col, carry=docs.columns, **options)
+    mixed = assigned(docs, id_col=id_col, carry=docs.columns, **options)
     return (mixed.select("row", F.explode("positions").alias("position"))
             .orderBy("position").select("row.*"))

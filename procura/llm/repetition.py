@@ -82,7 +82,7 @@ def measure(texts: Texts, rules: RepetitionRules) -> dict[str, np.ndarray]:
     cut = np.flatnonzero(texts.data == 10)
     start = np.unique(np.concatenate((texts.offsets[:-1], cut + 1)))
     start = start[start < len(texts.data)]
-    end = np.minimum(np.append(start[1:], len(texts.data)), len(texts.data))
+    end = np.append(start[1:], len(texts.data))[: len(start)]
     end = np.where(texts.data[end - 1] == 10, end - 1, end)
     chars = before[end] - before[start]
     start, end, chars = start[chars > 0], end[chars > 0], chars[chars > 0]
