@@ -8,11 +8,11 @@ needs with their declared schemas and runs one report over all of them.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from procura.functions.exprs import GOODS_RECEIVED_ACCOUNT
 from procura.functions.filters import InvoiceFilter, ReceiptFilter
 from procura.operators import blocks
 from procura.operators.ledger import current_ledger
@@ -48,40 +48,27 @@ def _t(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
 
 CO = "company_code"
 
-# Stored current ledgers of this process: (application id, table folder) -> path.
-_CURRENT_TABLES: dict[tuple[str, str], str] = {}
+def _current(spark: SparkSession, base: str, companies=None) -> DataFrame:
+    """The current ledger as it stands now: one shuffle on id of the columns that a job uses.
+
+    A line belongs to one company for good, so a company restriction applies
+    to the extract itself and reaches its scan.
+    """
+    ledger = load_table(spark, base, "ledger")
+    return current_ledger(ledger if companies is None else ledger.where(F.col(CO).isin(companies)))
 
 
-def current_ledger_table(spark: SparkSession, base: str) -> DataFrame:
-    """The current ledger of ``base``, built once per Spark application.
+def _goods_ledger(spark: SparkSession, base: str, companies=None) -> DataFrame:
+    """The current lines of the goods-received account, written once for one run of a report.
 
-    The first call deduplicates the raw extract (one shuffle on id) and
-    writes the result to the shared checkpoint folder; every later report in
-    the same application reads that table, so its filters and column
-    selections reach the parquet scan, instead of each report deduplicating
-    the raw extract again.  (It is not partitioned by company: for reports
-    over all companies that only adds dynamic-pruning subqueries to the plans.)
+    The open-receipts reports read these lines up to six times; each run
+    takes them from the extract afresh.
     """
-    key = (spark.conf.get("spark.app.id", ""), os.path.abspath(base))
-    path = _CURRENT_TABLES.get(key)
-    if path is None:
-        path = run_dir(spark, "current_ledger")
-        # Sorted within each task by company and order, so parquet row-group
-        # statistics let company and order filters skip most of the file.
-        (
-            current_ledger(load_table(spark, base, "ledger"))
-            .sortWithinPartitions(CO, "order_no")
-            .write.mode("errorifexists")
-            .parquet(path)
-        )
-        _CURRENT_TABLES[key] = path
+    path = run_dir(spark, "goods_ledger")
+    _current(spark, base, companies).where(F.col("account") == GOODS_RECEIVED_ACCOUNT).write.parquet(path)
     return spark.read.schema(LEDGER).parquet(path)
 
 
-def _current(spark: SparkSession, base: str) -> DataFrame:
-    return current_ledger_table(spark, base)
-
-
 # --- captured invoices -------------------------------------------------------
 
 def employee_company(spark: SparkSession, base: str) -> DataFrame:
@@ -241,22 +228,33 @@ def _for_companies(spark: SparkSession, base: str, companies) -> tuple[DataFrame
     The restriction is applied to every input (an ``IN`` filter that reaches
     each scan), after checking the codes against the company registry.
     """
-    current, masters = _current(spark, base), _masters(spark, base)
+    masters = _masters(spark, base)
     if companies is None:
-        return current, masters
+        return _goods_ledger(spark, base), masters
     wanted = check_company_codes(load_table(spark, base, "companies"), companies)
-    keep = F.col(CO).isin(wanted)
-    return current.where(keep), {n: df.where(keep) for n, df in masters.items()}
+    return _goods_ledger(spark, base, wanted), {n: df.where(F.col(CO).isin(wanted)) for n, df in masters.items()}
 
 
 def open_receipt_lines(spark: SparkSession, base: str) -> DataFrame:
     """Receipt and return lines of order items not yet fully invoiced, with the deciding totals."""
-    return open_receipts.open_receipt_lines(_current(spark, base), _masters(spark, base))
+    return open_receipts.open_receipt_lines(_goods_ledger(spark, base), _masters(spark, base))
 
 
 def open_receipt_lines_filtered(spark: SparkSession, base: str, flt: ReceiptFilter = FILTERED_LINES) -> DataFrame:
     """The open receipt lines of 2023-2024 receipts in EUR orders."""
-    return open_receipts.open_receipt_lines(_current(spark, base), _masters(spark, base), flt)
+    return open_receipts.open_receipt_lines(_goods_ledger(spark, base), _masters(spark, base), flt)
+
+
+FILTERED_GROUPS = ReceiptFilter(
+    creditor="   50000",
+    date_from=dt.datetime(2000, 12, 24, tzinfo=dt.timezone.utc),
+    date_to=dt.datetime(2023, 6, 24, tzinfo=dt.timezone.utc),
+)
+
+
+def open_receipt_groups_filtered(spark: SparkSession, base: str, flt: ReceiptFilter = FILTERED_GROUPS) -> DataFrame:
+    """The open item-level groups of one creditor's receipts up to mid-2023."""
+    return open_receipts.open_receipt_groups(_goods_ledger(spark, base), _masters(spark, base), flt)
 
 
 def open_receipts_by_line(spark: SparkSession, base: str, flt: ReceiptFilter = ReceiptFilter(),
@@ -268,7 +266,7 @@ def open_receipts_by_line(spark: SparkSession, base: str, flt: ReceiptFilter = R
 
 def open_receipt_groups(spark: SparkSession, base: str) -> DataFrame:
     """The (order, direction, item) groups the item-level report lists as open."""
-    return open_receipts.open_receipt_groups(_current(spark, base), _masters(spark, base))
+    return open_receipts.open_receipt_groups(_goods_ledger(spark, base), _masters(spark, base))
 
 
 def open_receipts_by_item(spark: SparkSession, base: str, flt: ReceiptFilter = ReceiptFilter(),

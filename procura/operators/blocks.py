@@ -256,13 +256,14 @@ def received_units(
 LATEST_LINE_FIELDS = ["id", "unit_factor", "packs", "price", "net", "gross", "vat_code", "line_text"]
 
 
-def latest_order_line(order_lines: DataFrame, order_headers: DataFrame) -> DataFrame:
+def latest_order_line(order_lines: DataFrame, order_headers: DataFrame, creditor: str | None = None) -> DataFrame:
     """Per company, order, item and direction the order line with the highest id.
 
     ``max_by`` picks the row inside the aggregate, so no second join back to
-    the order lines is needed.
+    the order lines is needed.  ``creditor`` keeps the orders of that
+    creditor's headers.
     """
-    headers = order_headers.select(CO, "order_no").distinct()
+    headers = filters.apply(order_headers, filters.eq("creditor", creditor)).select(CO, "order_no").distinct()
     lines = order_lines.where(F.col("packs") != 0).join(headers, [CO, "order_no"], "left_semi")
     lines = lines.withColumn("direction", F.when(F.col("packs") < 0, "J").otherwise("A"))
     picked = lines.groupBy(CO, "order_no", "item", "direction").agg(
@@ -319,7 +320,7 @@ def receipt_group_rows(
     arts = articles.select(CO, "item", F.col("description").alias("item_description"))
     vat = vat_codes.select(CO, F.col("code").alias("vat_code"), F.col("percent").alias("r_vat_percent"),
                            F.col("kind").alias("r_vat_kind"))
-    latest = latest_order_line(order_lines, order_headers)
+    latest = latest_order_line(order_lines, order_headers, creditor)
     latest = latest.select(CO, "order_no", "item", "direction",
                            *[F.col(c).alias("lt_" + c) for c in LATEST_LINE_FIELDS])
     terms = supplier_items.select(CO, "item", "creditor", "supplier_item", "pack_size",

@@ -39,56 +39,66 @@ def invoice_delay_examples(current: DataFrame, account: str = GOODS_RECEIVED_ACC
     ).withColumn("days", days_between("first_receipt", "first_invoice"))
 
 
-def fit_invoice_delay(examples: DataFrame, min_examples: int = 5, accuracy: int = 1000) -> DataFrame:
-    """Median delay per (company, creditor), per company and overall.
+QUANTILES = [i / 100 for i in range(101)]
 
-    Returns one row per level key: ``level`` ('creditor', 'company',
-    'global'), ``company_code``, ``creditor``, ``n`` and ``median_days``.
-    A creditor level is only used where it has ``min_examples`` examples.
+
+def fit_invoice_delay(examples: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Quantiles of the delay per (company, creditor), per company and overall.
+
+    One row per level key: ``level`` ('creditor', 'company', 'global'),
+    ``company_code``, ``creditor``, ``n`` and ``days`` (the 0th to 100th
+    percentile).  The number of examples decides how much a level counts.
     """
-    med = F.percentile_approx("days", 0.5, accuracy)
-    by_creditor = examples.groupBy(CO, "creditor").agg(F.count(F.lit(1)).alias("n"), med.alias("median_days"))
-    by_company = examples.groupBy(CO).agg(F.count(F.lit(1)).alias("n"), med.alias("median_days"))
-    overall = examples.agg(F.count(F.lit(1)).alias("n"), med.alias("median_days"))
+    days = F.percentile_approx("days", QUANTILES, accuracy).cast("array<double>").alias("days")
+    n = F.count(F.lit(1)).alias("n")
+    none = F.lit(None).cast("string")
     return (
-        by_creditor.where(F.col("n") >= min_examples).select(F.lit("creditor").alias("level"), CO, "creditor", "n",
-                                                            "median_days")
-        .unionByName(by_company.select(F.lit("company").alias("level"), CO, F.lit(None).cast("string").alias(
-            "creditor"), "n", "median_days"))
-        .unionByName(overall.select(F.lit("global").alias("level"), F.lit(None).cast("string").alias(CO),
-                                    F.lit(None).cast("string").alias("creditor"), "n", "median_days"))
+        examples.groupBy(CO, "creditor").agg(n, days).select(F.lit("creditor").alias("level"), CO, "creditor", "n", "days")
+        .unionByName(examples.groupBy(CO).agg(n, days).select(
+            F.lit("company").alias("level"), CO, none.alias("creditor"), "n", "days"))
+        .unionByName(examples.agg(n, days).select(
+            F.lit("global").alias("level"), none.alias(CO), none.alias("creditor"), "n", "days"))
     )
 
 
+def _blend(own: Column, n: Column, wider: Column, support: float) -> Column:
+    """Quantiles of a group leaning on the wider group's where it has few examples."""
+    mixed = F.zip_with(own, wider, lambda a, b: (n * a + support * b) / (n + support))
+    return F.coalesce(mixed, wider)
+
+
 def predict_invoice_delay(
-    lines: DataFrame, model: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, shrink: float = 20.0
+    lines: DataFrame, model: DataFrame, as_of: dt.datetime | None = DEFAULT_AS_OF, support: float = 20.0
 ) -> DataFrame:
-    """Predicted days from receipt to invoice for each line.
+    """Predicted days from receipt to invoice for each line still waiting at ``as_of``.
 
-    Levels are blended by their support: the company estimate is
-    (n_company * company median + shrink * global median) / (n_company + shrink),
-    and the creditor estimate blends the creditor median with that company
-    estimate the same way, so thinly supported groups lean on the broader one.
+    The prediction is the median of those delays that are longer than the
+    line has waited; a line that has waited longer than any is due now.
+    Without ``as_of`` lines are judged at their receipt.
     """
     cred = model.where(F.col("level") == "creditor").select(
-        CO, "creditor", F.col("median_days").alias("_c"), F.col("n").alias("_cn"))
-    comp = model.where(F.col("level") == "company").select(CO, F.col("median_days").alias("_k"),
-                                                          F.col("n").alias("_kn"))
-    # The overall median is one value: an uncorrelated scalar subquery.
-    glob = model.where(F.col("level") == "global").select(F.max("median_days")).scalar()
-    j = lines.join(cred, [CO, "creditor"], "left").join(comp, CO, "left").withColumn("_g", glob)
-    k = F.lit(shrink)
-    company_est = F.coalesce((F.col("_kn") * F.col("_k") + k * F.col("_g")) / (F.col("_kn") + k), F.col("_g"))
-    predicted = F.coalesce((F.col("_cn") * F.col("_c") + k * company_est) / (F.col("_cn") + k), company_est)
+        CO, "creditor", F.col("days").alias("_c"), F.col("n").alias("_cn"))
+    comp = model.where(F.col("level") == "company").select(CO, F.col("days").alias("_k"), F.col("n").alias("_kn"))
+    # The overall quantiles are one row: an uncorrelated scalar subquery.
+    glob = model.where(F.col("level") == "global").select(F.max("days")).scalar()
+    waited = F.greatest(days_between("doc_date", ts_literal(as_of)), F.lit(0)) if as_of else F.lit(0)
     level = F.when(F.col("_c").isNotNull(), "creditor").when(F.col("_k").isNotNull(), "company").otherwise("global")
-    waited = days_between("doc_date", ts_literal(as_of))
+    j = (
+        lines.withColumn("_global", glob).join(cred, [CO, "creditor"], "left").join(comp, CO, "left")
+        .withColumn("_company", _blend(F.col("_k"), F.col("_kn"), F.col("_global"), support))
+        .withColumn("_days", _blend(F.col("_c"), F.col("_cn"), F.col("_company"), support))
+        .withColumn("_waited", waited.cast("double"))
+        .withColumn("_longer", F.filter("_days", lambda d: d > F.col("_waited")) if as_of else F.col("_days"))
+        .withColumn("_middle", F.try_element_at("_longer", F.greatest(F.lit(1), F.ceil(F.size("_longer") / 2)).cast("int")))
+        .withColumn("predicted_days", F.when(F.col("_days").isNotNull(), F.coalesce("_middle", "_waited")))
+    )
     return j.select(
-        *[c for c in lines.columns],
-        predicted.alias("predicted_days"),
+        *lines.columns,
+        "predicted_days",
         level.alias("model_level"),
-        F.timestamp_micros(F.unix_micros("doc_date") + (predicted * 86_400_000_000).cast("long")).alias(
+        F.timestamp_micros(F.unix_micros("doc_date") + (F.col("predicted_days") * 86_400_000_000).cast("long")).alias(
             "expected_invoice_date"),
-        F.greatest(predicted - waited, F.lit(0.0)).alias("remaining_days"),
+        (F.col("predicted_days") - F.col("_waited")).alias("remaining_days"),
     )
 
 
@@ -100,8 +110,8 @@ def held_out_error(examples: DataFrame, test_share: float = 0.2, seed: int = 7)
     model = fit_invoice_delay(tagged.where(~F.col("_test")))
     test = tagged.where(F.col("_test")).select(*ITEM_KEY, "creditor", "days",
                                                F.col("first_receipt").alias("doc_date"))
-    scored = predict_invoice_delay(test, model)
-    glob = model.where(F.col("level") == "global").select(F.max("median_days")).scalar()
+    scored = predict_invoice_delay(test, model, as_of=None)
+    glob = F.element_at(model.where(F.col("level") == "global").select(F.max("days")).scalar(), 51)
     return scored.withColumn("_g", glob).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.abs(F.col("predicted_days") - F.col("days"))).alias("model_mae"),
@@ -125,51 +135,49 @@ def _features(current: DataFrame, account: str) -> DataFrame:
     )
 
 
-def _robust_z(value: Column, median: Column, mad: Column) -> Column:
-    """|value - median| / (1.4826 * MAD); 0 when the spread is 0 and the value is typical."""
-    spread = F.when(mad > 0, mad * 1.4826)
-    return F.coalesce(F.abs(value - median) / spread, F.when(value == median, F.lit(0.0)), F.lit(None))
+# Spreads below these say nothing: 5% of units or price, and one day.
+LEAST_SPREAD = {"quantity": 0.05, "price": 0.05, "timing": 1.0}
 
 
 def receipt_anomaly_scores(
-    current: DataFrame, account: str = GOODS_RECEIVED_ACCOUNT, min_lines: int = 8, accuracy: int = 1000
+    current: DataFrame, account: str = GOODS_RECEIVED_ACCOUNT, support: float = 2.0, accuracy: int = 1000
 ) -> DataFrame:
     """Robust z-scores of quantity, unit price and booking delay per line.
 
-    Each line is compared with its (company, row class, creditor, item)
-    group, or with its (company, row class, item) group when the first has
-    fewer than ``min_lines`` lines, or with the company and row class.
-    Medians and median absolute deviations come from quantile sketches
-    (two passes: medians, then deviations).  ``score`` is the largest of the
-    three z-scores; null where a feature cannot be judged.
+    Each line is compared with the lines of its (company, row class,
+    creditor, item).  The median and spread of such a group lean on those of
+    the (company, row class, item) group, and these on the company's, as if
+    ``support`` of the wider group's lines belonged to the narrower one.
+    Medians and median absolute deviations come from quantile sketches (two
+    passes: medians, then deviations).  ``score`` is the largest of the three
+    z-scores; ``group_lines`` is the size of the line's own group.
     """
     f = _features(current, account)
     levels = [
-        ("creditor_item", [CO, "row_class", "creditor", "item"]),
-        ("item", [CO, "row_class", "item"]),
         ("company", [CO, "row_class"]),
+        ("item", [CO, "row_class", "item"]),
+        ("pair", [CO, "row_class", "creditor", "item"]),
     ]
     scored = f
     for name, keys in levels:
         med = f.groupBy(*keys).agg(
             F.count(F.lit(1)).alias(f"_{name}_n"),
             *[F.percentile_approx(x, 0.5, accuracy).alias(f"_{name}_med_{x}") for x in FEATURES],
-        ).where(F.col(f"_{name}_n") >= min_lines)
+        )
         dev = f.join(med, keys, "inner").groupBy(*keys).agg(
             *[F.percentile_approx(F.abs(F.col(x) - F.col(f"_{name}_med_{x}")), 0.5, accuracy).alias(
                 f"_{name}_mad_{x}") for x in FEATURES]
         )
         scored = scored.join(med, keys, "left").join(dev, keys, "left")
-    out_cols = []
-    level = F.lit(None).cast("string")
-    for name, _ in reversed(levels):
-        level = F.when(F.col(f"_{name}_n").isNotNull(), F.lit(name)).otherwise(level)
     for x in FEATURES:
-        z = F.lit(None).cast("double")
-        for name, _ in reversed(levels):
-            z = F.when(F.col(f"_{name}_n").isNotNull(),
-                       _robust_z(F.col(x), F.col(f"_{name}_med_{x}"), F.col(f"_{name}_mad_{x}"))).otherwise(z)
-        out_cols.append(z.alias(f"z_{x}"))
-    result = scored.select("id", CO, "row_class", "creditor", "item", "doc_date", level.alias("baseline"),
-                           *out_cols)
+        for what in ("med", "mad"):
+            value = F.col(f"_company_{what}_{x}")
+            for name in ("item", "pair"):
+                n = F.col(f"_{name}_n")
+                value = F.coalesce((n * F.col(f"_{name}_{what}_{x}") + support * value) / (n + support), value)
+            scored = scored.withColumn(f"_{what}_{x}", value)
+    z = [(F.abs(F.col(x) - F.col(f"_med_{x}")) / F.greatest(1.4826 * F.col(f"_mad_{x}"), F.lit(LEAST_SPREAD[x]))).alias(
+        f"z_{x}") for x in FEATURES]
+    result = scored.select("id", CO, "row_class", "creditor", "item", "doc_date",
+                           F.coalesce("_pair_n", F.lit(1)).alias("group_lines"), *z)
     return result.withColumn("score", F.greatest(*[F.col(f"z_{x}") for x in FEATURES]))

@@ -36,7 +36,7 @@ from procura.functions.exprs import (
 )
 from procura.functions.filters import ReceiptFilter
 from procura.operators import blocks
-from procura.operators.ledger import is_approved_order, is_receipt
+from procura.operators.ledger import is_receipt
 
 CO = "company_code"
 ITEM_KEY = [CO, "order_no", "item"]
@@ -70,36 +70,26 @@ def terms_per_pair(supplier_items: DataFrame, vat_codes: DataFrame) -> DataFrame
 
 
 def _approved_currency_match(
-    current: DataFrame, receipts: DataFrame, order_headers: DataFrame, currency: str, account: str
+    current: DataFrame, receipts: DataFrame, masters: Mapping[str, DataFrame], currency: str, account: str
 ) -> DataFrame:
     """Receipts whose order currency equals ``currency``.
 
-    A receipt's candidate currencies come from its matching approved order
-    rows (same order, item and direction; the linked one when the receipt is
-    linked), each falling back to the header currency; with no matching row
-    the header currency alone.  Matches are found through two one-row-per-key
-    aggregates, never through receipt x order-row pairs.
+    A receipt's currencies are those of its matching approved order lines
+    (same order, item and direction; the linked one when the receipt is
+    linked); only where none of them has a currency does the header's count.
+    Matches are found through two one-row-per-key aggregates, never through
+    receipt x order-row pairs.
     """
-    # Approved rows whose own currency is missing fall back to the header's.
-    approved = (
-        current.where(is_approved_order(account))
-        .select(CO, "order_no", "item", F.col("subtype").alias("direction"), "entry_guid", "currency")
-        .join(order_headers.select(CO, "order_no", F.col("currency").alias("_hc")), [CO, "order_no"], "left")
-        .withColumn("_m", F.coalesce(F.col("currency"), F.col("_hc")) == F.lit(currency))
-    )
+    approved = blocks.approved_order_lines(
+        current, masters["order_lines"], masters["vat_codes"], masters["supplier_items"], account
+    ).where(F.col("currency").isNotNull())
     group_key = [CO, "order_no", "item", "direction"]
-    by_group = approved.groupBy(*group_key).agg(F.max("_m").alias("_m_group"), F.lit(True).alias("_g"))
-    by_line = approved.groupBy(*group_key, F.col("entry_guid").alias("linked_guid")).agg(
-        F.max("_m").alias("_m_line"), F.lit(True).alias("_l")
-    )
+    match = F.max(F.col("currency") == F.lit(currency))
+    by_group = approved.groupBy(*group_key).agg(match.alias("_m_group"))
+    by_line = approved.groupBy(*group_key, F.col("entry_guid").alias("linked_guid")).agg(match.alias("_m_line"))
     r = receipts.join(by_group, group_key, "left").join(by_line, group_key + ["linked_guid"], "left")
-    header_match = F.coalesce(F.col("h_currency") == F.lit(currency), F.lit(False))
-    match = (
-        F.when(F.col("linked_guid").isNull() & F.col("_g").isNotNull(), F.coalesce(F.col("_m_group"), F.lit(False)))
-        .when(F.col("linked_guid").isNotNull() & F.col("_l").isNotNull(), F.coalesce(F.col("_m_line"), F.lit(False)))
-        .otherwise(header_match)
-    )
-    return r.where(match).drop("_m_group", "_g", "_m_line", "_l")
+    own = F.when(F.col("linked_guid").isNull(), F.col("_m_group")).otherwise(F.col("_m_line"))
+    return r.where(F.coalesce(own, F.col("h_currency") == F.lit(currency), F.lit(False))).drop("_m_group", "_m_line")
 
 
 RECEIPT_KEY = [CO, "order_no", "creditor", "item", "direction"]
@@ -184,7 +174,7 @@ def open_receipt_line_rows(
     )
     rows = listed.join(keys, RECEIPT_KEY, "inner")
     if flt.currency is not None:
-        rows = _approved_currency_match(current, rows, masters["order_headers"], flt.currency, account)
+        rows = _approved_currency_match(current, rows, masters, flt.currency, account)
     return rows.withColumns({"received_units": -F.col("units"), "receipt_id": F.col("id")})
 
 
@@ -347,7 +337,7 @@ def _item_unit_checks(current: DataFrame, masters: Mapping[str, DataFrame], flt:
     otot = blocks.order_totals(approved)
     k = otot.groupBy(*ITEM_KEY).agg(F.count(F.lit(1)).alias("k"))
     inv = blocks.invoiced_by_item(current, account, creditor=flt.creditor)
-    rec_all = blocks.received_units(current, account, creditor=flt.creditor)
+    rec_all = blocks.received_units(current, account, flt.date_from, flt.date_to, flt.creditor)
     return otot, k, inv, rec_all
 
 

@@ -6,11 +6,14 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import data_dir
 from procura import jobs
 from procura.functions.text import normalise_name_value
+from procura.operators.ledger import current_ledger
 from procura.plans import models
+from procura.sources.tables import load_table
 
 
 def _within_one_edit(a: str, b: str) -> bool:
@@ -153,13 +156,49 @@ def test_audit_sample_is_reproducible_and_sized(spark):
 
 
 def test_invoice_delay_model_held_out(spark):
-    current = jobs.current_ledger_table(spark, data_dir("sf0.1"))
+    current = current_ledger(load_table(spark, data_dir("sf0.1"), "ledger"))
     err = models.held_out_error(models.invoice_delay_examples(current)).first()
     assert err.n > 100
-    # The grouped model must not be worse than one global median by more than 5%.
+    # These tables carry no creditor signal: the grouped model must not lose to one global median.
     assert err.model_mae <= 1.05 * err.global_mae
 
 
+def test_invoice_delay_follows_creditors_and_the_wait_so_far(spark):
+    import datetime as dt
+
+    # Made-up order items: creditor C1 invoices after about 5 days, C2 after about 60.
+    rows = [("900", f"P{i}", "I", "C1" if i % 2 else "C2", (5 if i % 2 else 60) + i % 3) for i in range(200)]
+    first = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    examples = spark.createDataFrame([(*r, first) for r in rows],
+                                     "company_code string, order_no string, item string, creditor string, days int, first_receipt timestamp")
+    err = models.held_out_error(examples).first()
+    assert err.model_mae < 0.5 * err.global_mae
+    lines = examples.select("company_code", "creditor", F.col("first_receipt").alias("doc_date")).distinct()
+    model = models.fit_invoice_delay(examples)
+    for waited in (0, 30, 61, 500):
+        got = {r.creditor: r for r in models.predict_invoice_delay(lines, model, first + dt.timedelta(days=waited)).collect()}
+        assert all(r.predicted_days >= waited and r.remaining_days >= 0 for r in got.values())
+    assert got["C2"].predicted_days == 500
+
+
+def test_price_outlier_among_equal_prices_ranks_first(spark):
+    import datetime as dt
+
+    from procura.sources.schemas import LEDGER
+
+    # Made-up ledger: 20 receipts of one price, one at 100 times it, and a pair of another item.
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    base = dict(company_code="900", kind="N", subtype="A", account="   300002", creditor="C1", order_no="P1", units=-1.0,
+                doc_date=t, created_at=t, modified_at=t)
+    rows = [{**base, "id": i, "item": "I1", "amount": -10.0} for i in range(20)]
+    rows += [{**base, "id": 50, "item": "I1", "amount": -1000.0}]
+    rows += [{**base, "id": 60 + i, "item": "I2", "amount": -5000.0} for i in range(2)]
+    df = spark.createDataFrame([tuple(r.get(f.name) for f in LEDGER.fields) for r in rows], LEDGER)
+    scores = {r.id: r for r in models.receipt_anomaly_scores(df).collect()}
+    assert max(scores.values(), key=lambda r: r.score).id == 50
+    assert scores[60].group_lines == 2 and scores[60].z_price < scores[50].z_price
+
+
 def test_anomaly_scores_find_planted_outliers(spark):
     from procura.sources.schemas import LEDGER
 

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from procura import jobs
 from procura.functions import exprs, filters
 from procura.functions.filters import InvoiceFilter, ReceiptFilter, from_request
 from procura.operators import blocks
@@ -166,6 +167,9 @@ def _masters(spark, companies=("100",)):
         return [f(c) for c in companies]
 
     return {
+        "order_lines": frame(spark, schemas.ORDER_LINES, rows(lambda c: dict(
+            id=1, company_code=c, order_no="PO1", line_no=1, line_guid="G1", item="P1", packs=4.0, price=1.0,
+            gross=1.0, net=1.0, vat_code="1"))),
         "order_headers": frame(spark, schemas.ORDER_HEADERS, rows(lambda c: dict(
             order_no="PO1", company_code=c, creditor="  740001", currency="EUR", rate=1.0, order_date=T0,
             status="O"))),
@@ -222,6 +226,35 @@ def test_filters_only_remove_rows(spark):
     assert [r.receipt_id for r in open_receipts.open_receipt_lines(ledger, masters, one_day).collect()] == [3]
 
 
+def test_header_currency_counts_only_where_no_order_line_has_one(spark):
+    approved = dict(kind="B", subtype="A", units=-8.0, free_field="B", version="MRP", checked=1, reviewed=1)
+    receipt = ledger_row(id=1, kind="N", subtype="A", units=-8.0)
+
+    def listed(currency, *order_currencies):
+        orders = [ledger_row(id=10 + i, entry_guid=f"E{i}", **approved) | {"currency": c} for i, c in enumerate(order_currencies)]
+        ledger = frame(spark, schemas.LEDGER, [receipt, *orders])
+        return open_receipts.open_receipt_lines(ledger, _masters(spark), ReceiptFilter(currency=currency)).count()
+
+    # The header's currency is EUR.
+    assert listed("EUR", "USD", None) == 0
+    assert listed("USD", "USD", None) == 1
+    assert listed("EUR", None) == 1
+    assert listed("EUR") == 1
+
+
+def test_creditor_reaches_the_latest_order_line(spark):
+    lines, headers = (_masters(spark)[t] for t in ("order_lines", "order_headers"))
+    assert blocks.latest_order_line(lines, headers, "  740001").count() == 1
+    assert blocks.latest_order_line(lines, headers, "  999999").count() == 0
+
+
+def test_new_delivery_shows_in_the_next_report(spark, tmp_path):
+    rows = [ledger_row(id=i, kind="N", subtype="T", units=1.0, amount=10.0) for i in range(3)]
+    for n in (2, 3):
+        frame(spark, schemas.LEDGER, rows[:n]).write.mode("overwrite").parquet(str(tmp_path / "ledger.parquet"))
+        assert max(r.lines for r in jobs.spend_rollup(spark, str(tmp_path)).collect()) == n
+
+
 # --- latest order line ------------------------------------------------------------------------
 
 def test_latest_order_line_per_direction(spark):
