@@ -19,6 +19,7 @@ from procura.operators.ledger import current_ledger
 from procura.plans import (
     analytics,
     approx,
+    controls,
     history,
     invoices,
     journals,
@@ -392,6 +393,34 @@ def late_arrivals_watermark(spark: SparkSession, base: str) -> DataFrame:
     return sequence.late_arrivals_by_day(sequence.watermark_arrivals(load_table(spark, base, "ledger")))
 
 
+# --- accounting controls -------------------------------------------------------
+
+def goods_received_clearing(spark: SparkSession, base: str) -> DataFrame:
+    """Received against invoiced value per order item, the balance left and why it is left."""
+    return controls.goods_received_clearing(_current(spark, base))
+
+
+def payment_release_check(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each unsettled payment term may be paid, from its block and the order's match."""
+    return controls.payment_release_check(load_table(spark, base, "payment_terms"), _current(spark, base))
+
+
+def order_process_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Sequences of ordering, receiving, returning and invoicing, how often and how long."""
+    return controls.order_process_variants(_current(spark, base))
+
+
+def ledger_change_log(spark: SparkSession, base: str) -> DataFrame:
+    """Audit trail of booked lines changed after their first delivery."""
+    return controls.ledger_change_log(load_table(spark, base, "ledger"))
+
+
+def ledger_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Archive the lines of orders finished before 2024; lines archived and kept per company and year."""
+    return controls.archive_finished_orders(
+        _current(spark, base), load_table(spark, base, "payment_terms"), run_dir(spark, "ledger_archive"))
+
+
 # --- approximate statistics ----------------------------------------------------
 
 def lead_time_quantiles(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,7 @@ from procura.functions import exprs, filters
 from procura.functions.filters import InvoiceFilter, ReceiptFilter, from_request
 from procura.operators import blocks
 from procura.operators.ledger import current_ledger
-from procura.plans import analytics, history, invoices, journals, maintenance, open_receipts
+from procura.plans import analytics, controls, history, invoices, journals, maintenance, open_receipts
 from procura.sources import schemas
 
 UTC = dt.timezone.utc
@@ -407,3 +407,39 @@ def test_partitioned_writes_refuse_existing_paths(spark, tmp_path):
     maintenance.write_partitioned(df, path)
     with pytest.raises(Exception):
         maintenance.write_partitioned(df, path)
+
+
+# --- accounting controls -----------------------------------------------------------
+
+def test_change_log_compares_each_version_with_the_one_before(spark):
+    later, last = T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=2)
+    first = ledger_row(id=1, kind="B", subtype="A", units=-5.0, text=None)
+    changed = dict(first, units=-6.0, text="", checked=1, reviewed=1, modified_at=later)
+    ledger = frame(spark, schemas.LEDGER, [
+        changed, first, first, changed, dict(changed, modified_at=last), ledger_row(id=2, units=1.0)])
+    rows = controls.ledger_change_log(ledger).collect()
+    assert [(r.id, r.changed, r.units_before, r.units_after, r.approved_before, r.approved_after) for r in rows] == [
+        (1, ["checked", "reviewed", "text", "units"], -5.0, -6.0, False, True)]
+
+
+def test_order_variant_merges_repeated_steps(spark):
+    def line(i, kind, subtype, day):
+        return ledger_row(id=i, kind=kind, subtype=subtype, units=1.0, doc_date=T0 + dt.timedelta(days=day))
+
+    ledger = frame(spark, schemas.LEDGER, [
+        line(1, "N", "T", 0), line(2, "B", "A", 0), line(3, "N", "A", 1), line(4, "X", "A", 3), line(5, "N", "J", 3),
+        line(6, "N", "A", 4)])
+    assert [tuple(r) for r in controls.order_process_variants(ledger).collect()] == [
+        ("100", "order > invoice > receipt > return > receipt", 1, 4.0)]
+
+
+def test_archive_keeps_orders_with_recent_lines_whole(spark, tmp_path):
+    new = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    old = dt.datetime(2020, 1, 1, tzinfo=UTC)
+    rows = [ledger_row(id=3 * i + k, order_no=order, kind="N", subtype=s, units=u, doc_date=day)
+            for i, (order, day) in enumerate([("PO1", old), ("PO2", old), (None, old)])
+            for k, (s, u) in enumerate([("A", -2.0), ("T", 2.0)])]
+    rows.append(ledger_row(id=99, order_no="PO2", account="other", kind="Z", subtype="Z", units=0.0, doc_date=new))
+    got = controls.archive_finished_orders(
+        frame(spark, schemas.LEDGER, rows), frame(spark, schemas.PAYMENT_TERMS, []), str(tmp_path / "ledger"))
+    assert sorted(map(tuple, got.collect())) == [("100", 2020, 2, 4), ("100", 2025, 0, 1)]
