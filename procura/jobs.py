@@ -282,6 +282,21 @@ def open_receipts_by_item_filtered(spark: SparkSession, base: str) -> DataFrame:
     return open_receipts_by_item(spark, base, FILTERED_ITEMS)
 
 
+def open_receipts_by_line_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The line-level report for accounting, with the greatest values that a receipt's matches allow."""
+    return open_receipts.open_receipts_by_line_rows(_goods_ledger(spark, base), _masters(spark, base))
+
+
+def receipt_group_values(spark: SparkSession, base: str) -> DataFrame:
+    """Received goods per order, direction and item, valued at order-line prices."""
+    return open_receipts.receipt_group_values(_current(spark, base), _masters(spark, base))
+
+
+def open_receipts_by_item_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The item-level report for accounting: open packs at order-line prices."""
+    return open_receipts.open_receipts_by_item_rows(_goods_ledger(spark, base), _masters(spark, base))
+
+
 # --- analytics over the current ledger -----------------------------------------
 
 def _balances(spark: SparkSession, base: str) -> DataFrame:

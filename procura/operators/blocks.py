@@ -283,6 +283,7 @@ def receipt_group_rows(
     creditor: str | None = None,
     date_from=None,
     date_to=None,
+    own_company_links: bool = False,
 ) -> DataFrame:
     """Receipts of the item-level report with header, article, VAT code,
     latest and linked order line attached, one row per receipt key and
@@ -295,6 +296,7 @@ def receipt_group_rows(
     the joins then run over one row per key instead of one per receipt.
     ``units``, ``amount`` and ``vat_amount`` are the key's sums; dates,
     references and texts its maxima; ``lines`` counts its receipts.
+    ``own_company_links`` ignores links to another company's order line.
     """
     receipts = filters.apply(
         current.where(is_receipt(account) & (F.col("units") != 0)),
@@ -325,13 +327,16 @@ def receipt_group_rows(
                            *[F.col(c).alias("lt_" + c) for c in LATEST_LINE_FIELDS])
     terms = supplier_items.select(CO, "item", "creditor", "supplier_item", "pack_size",
                                   "purchase_vat_code")
+    linked, link = linked_line(order_lines), ["linked_guid"]
+    if own_company_links:
+        linked, link = linked.withColumnRenamed("ll_" + CO, CO), [CO, "linked_guid"]
     return (
         keyed.join(headers, [CO, "order_no"], "inner")
         .join(arts, [CO, "item"], "inner")
         .join(vat, [CO, "vat_code"], "inner")
         .join(latest, [CO, "order_no", "item", "direction"], "inner")
         .join(terms, [CO, "item", "creditor"], "inner")
-        .join(linked_line(order_lines), ["linked_guid"], "left")
+        .join(linked, link, "left")
         .withColumn("factor", unit_factor("ll_unit_factor", "pack_size"))
     )
 

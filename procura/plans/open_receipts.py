@@ -29,6 +29,7 @@ from procura.functions import filters
 from procura.functions.exprs import (
     GOODS_RECEIVED_ACCOUNT,
     day_text,
+    nonzero,
     nonzero_or_one,
     round3,
     safe_div,
@@ -64,7 +65,10 @@ def terms_per_pair(supplier_items: DataFrame, vat_codes: DataFrame) -> DataFrame
         F.coalesce(F.max("_known"), F.lit(False)).alias("known_vat"),
         F.max(F.when(F.col("_known"), F.col("supplier_item"))).alias("supplier_item"),
         F.max("pack_size").alias("pack_size"),
+        F.min(nonzero_or_one(F.coalesce("pack_size", F.lit(0.0)))).alias("least_pack"),
+        F.max(nonzero_or_one(F.coalesce("pack_size", F.lit(0.0)))).alias("greatest_pack"),
         F.max(F.when(F.col("_known"), F.col("t_vat_percent"))).alias("t_vat_percent"),
+        F.min(F.when(F.col("_known"), F.col("t_vat_percent"))).alias("least_vat_percent"),
         F.max(F.when(F.col("_known"), F.col("purchase_vat_code"))).alias("purchase_vat_code"),
     )
 
@@ -211,24 +215,10 @@ def _order_side_per_line(approved: DataFrame) -> tuple[DataFrame, DataFrame]:
     return per_line, per_item
 
 
-def open_receipts_by_line(
-    current: DataFrame,
-    masters: Mapping[str, DataFrame],
-    flt: ReceiptFilter = ReceiptFilter(),
-    account: str = GOODS_RECEIVED_ACCOUNT,
-) -> DataFrame:
-    """The line-level open-receipts report with quantities in packs, price, VAT and amounts outstanding.
-
-    Per open receipt line: ordered packs and units of the order item, the
-    line's factor (its order line's units per pack, else the supplier's pack
-    size, else 1), received and invoiced packs, and the amount outstanding
-    = received packs x per-pack amount, where the per-pack amount is taken
-    from the linked order line, else the approved order, else the receipt's
-    own amount.  VAT and the amount including VAT follow the same fallbacks.
-    Order-side values of a receipt are the maxima over its matching approved
-    order rows.  Divisions by zero yield null and fall through to the next
-    source.  Sorted by item.
-    """
+def _lines_with_order_side(current: DataFrame, masters: Mapping[str, DataFrame], flt: ReceiptFilter,
+                           account: str) -> DataFrame:
+    """Open receipt lines with the values of their order line (``ll_``), approved order rows (``po_``),
+    supplier terms, order totals and payment terms."""
     approved = blocks.approved_order_lines(
         current, masters["order_lines"], masters["vat_codes"], masters["supplier_items"], account,
         creditor=flt.creditor,
@@ -262,8 +252,28 @@ def open_receipts_by_line(
     derived = {c: F.when(F.col("linked_guid").isNull(), F.col("i_" + c)).otherwise(F.col("l_" + c))
                for c in po_cols}
     derived["factor"] = unit_factor("ll_unit_factor", "pack_size")
-    r = r.withColumns(derived)
+    return r.withColumns(derived)
 
+
+def open_receipts_by_line(
+    current: DataFrame,
+    masters: Mapping[str, DataFrame],
+    flt: ReceiptFilter = ReceiptFilter(),
+    account: str = GOODS_RECEIVED_ACCOUNT,
+) -> DataFrame:
+    """The line-level open-receipts report with quantities in packs, price, VAT and amounts outstanding.
+
+    Per open receipt line: ordered packs and units of the order item, the
+    line's factor (its order line's units per pack, else the supplier's pack
+    size, else 1), received and invoiced packs, and the amount outstanding
+    = received packs x per-pack amount, where the per-pack amount is taken
+    from the linked order line, else the approved order, else the receipt's
+    own amount.  VAT and the amount including VAT follow the same fallbacks.
+    Order-side values of a receipt are the maxima over its matching approved
+    order rows.  Divisions by zero yield null and fall through to the next
+    source.  Sorted by item.
+    """
+    r = _lines_with_order_side(current, masters, flt, account)
     packs = -F.col("units") / F.col("factor")
     vat_pct = F.coalesce(F.col("po_vat_percent"), F.col("t_vat_percent"))
     rate = F.col("h_rate")
@@ -551,3 +561,153 @@ def open_receipts_by_item(
         F.when(F.col("direction") == "A", "Receipt").otherwise("Return").alias("direction"),
         "account",
     )
+
+
+def open_receipts_by_line_rows(
+    current: DataFrame,
+    masters: Mapping[str, DataFrame],
+    flt: ReceiptFilter = ReceiptFilter(),
+    account: str = GOODS_RECEIVED_ACCOUNT,
+) -> DataFrame:
+    """The line-level report for accounting: every value is the greatest that the receipt's matches allow.
+
+    A receipt matches its supplier's terms for the item and its approved order
+    rows.  Where terms differ in pack size or VAT, the values follow from the
+    least and the greatest of them, so matches are never paired up.  Per-pack
+    amounts come from the linked order line, else the approved order, else
+    the receipt's own amount.
+    """
+    r = _lines_with_order_side(current, masters, flt, account)
+    factors = [unit_factor("ll_unit_factor", c) for c in ("least_pack", "greatest_pack")]
+    packs = [-F.col("units") / f for f in factors]
+    own = [F.try_divide(F.try_divide(-F.col("amount"), F.col("h_rate")), nonzero(p)) for p in packs]
+    shares = [F.coalesce("po_vat_percent", c) / 100 for c in ("least_vat_percent", "t_vat_percent")]
+    r = r.withColumns({
+        "received_packs": F.greatest(*packs),
+        "_net": F.coalesce(safe_div("ll_net", "ll_packs"), "po_net_pp", F.greatest(*own)),
+        "_vat": F.coalesce(safe_div(F.col("ll_gross") - F.col("ll_net"), "ll_packs"), "po_vat_pp",
+                           F.greatest(*(b * v for b in own for v in shares))),
+        "_gross": F.coalesce(safe_div("ll_gross", "ll_packs"), "po_gross_pp",
+                             F.greatest(*(b * (1 + v) for b in own for v in shares))),
+    })
+    return r.select(
+        CO, "receipt_id", "blocked", "doc_date", "due_date", "order_no",
+        F.coalesce("text", F.lit("")).alias("text"),
+        "ordered_packs", "ordered_units",
+        F.greatest(*factors).alias("factor"),
+        "received_packs",
+        F.greatest(*(F.col("invoiced_units") / f for f in factors)).alias("invoiced_packs"),
+        "received_units", "invoice_no", "doc_no", "entry_no", "item",
+        F.col("item_description").alias("description"),
+        "supplier_item", "serial", "project",
+        F.coalesce("po_currency", "h_currency").alias("currency"),
+        F.coalesce("po_rate", "h_rate").alias("rate"),
+        F.coalesce("ll_price", "po_price", F.greatest(*own)).alias("item_price"),
+        (F.col("received_packs") * F.col("_net")).alias("outstanding"),
+        (F.col("received_packs") * F.col("_vat")).alias("vat"),
+        F.coalesce("ll_vat_code", "po_vat_code", "purchase_vat_code").alias("vat_code"),
+        (F.col("received_packs") * F.col("_gross")).alias("outstanding_incl_vat"),
+        "account",
+    )
+
+
+def _group_values(current: DataFrame, masters: Mapping[str, DataFrame], flt: ReceiptFilter,
+                  account: str) -> DataFrame:
+    rows = blocks.receipt_group_rows(
+        current, masters["order_lines"], masters["order_headers"], masters["articles"],
+        masters["supplier_items"], masters["vat_codes"], account,
+        creditor=flt.creditor, date_from=flt.date_from, date_to=flt.date_to, own_company_links=True,
+    )
+    units = -F.col("units")
+    packs = units / unit_factor(F.coalesce("ll_unit_factor", "lt_unit_factor"), "pack_size")
+    net = F.coalesce(safe_div("ll_net", "ll_packs"), safe_div("lt_net", "lt_packs"))
+    vat = F.coalesce(safe_div(F.col("ll_gross") - F.col("ll_net"), "ll_packs"),
+                     safe_div(F.col("lt_gross") - F.col("lt_net"), "lt_packs"))
+    return (
+        rows.groupBy(CO, "order_no", "direction", "item")
+        .agg(
+            F.max("factor").alias("factor"),
+            F.sum(units / F.col("factor")).alias("received_packs"),
+            F.sum(units).alias("received_units"),
+            F.sum(-F.col("amount")).alias("amount"),
+            F.sum(-F.col("vat_amount")).alias("vat_amount"),
+            safe_div(F.sum(F.coalesce("ll_price", "lt_price") * units), F.sum(units)).alias("item_price"),
+            safe_div(F.sum(net * packs), F.sum(packs)).alias("net_per_pack"),
+            safe_div(F.sum(vat * packs), F.sum(packs)).alias("vat_per_pack"),
+            F.max(F.coalesce("ll_vat_code", "lt_vat_code")).alias("vat_code"),
+            F.max("h_currency").alias("currency"),
+            F.max("h_rate").alias("rate"),
+            day_text(F.max("doc_date")).alias("doc_date"),
+            day_text(F.max("due_date")).alias("due_date"),
+            F.max("doc_no").alias("doc_no"),
+            F.max("text").alias("text"),
+            F.max(F.coalesce("ll_line_text", "item_description")).alias("description"),
+            F.max("supplier_item").alias("supplier_item"),
+            F.max("project").alias("project"),
+            F.max("account").alias("account"),
+        )
+        .where(F.col("received_units") != 0)
+    )
+
+
+def receipt_group_values(
+    current: DataFrame,
+    masters: Mapping[str, DataFrame],
+    flt: ReceiptFilter = ReceiptFilter(),
+    account: str = GOODS_RECEIVED_ACCOUNT,
+) -> DataFrame:
+    """Received goods per order, direction and item at order-line prices: booked amounts, net value and VAT per pack."""
+    return _group_values(current, masters, flt, account).drop("received_units")
+
+
+def open_receipts_by_item_rows(
+    current: DataFrame,
+    masters: Mapping[str, DataFrame],
+    flt: ReceiptFilter = ReceiptFilter(),
+    account: str = GOODS_RECEIVED_ACCOUNT,
+) -> DataFrame:
+    """The item-level report for accounting: open packs at order-line prices.
+
+    A group with no packs left open (to 9 decimals) but still listed shows
+    what was ordered, else received, less what was invoiced.
+    """
+    totals, k, invoiced, received = _item_unit_checks(current, masters, flt, account)
+    ordered = totals.groupBy(*ITEM_KEY).agg(
+        *(F.max(c).alias("o_" + c) for c in
+          ("factor", "ordered_packs", "ordered_units", "amount", "vat_amount", "vat_code", "currency", "rate")),
+        F.max(F.col("amount") + F.col("vat_amount")).alias("o_gross"),
+    )
+    g = (
+        _open_groups(_group_values(current, masters, flt, account), k, invoiced, received)
+        .join(ordered, ITEM_KEY, "left")
+        .join(blocks.blocked_terms(masters["payment_terms"], creditor=flt.creditor), [CO, "order_no"], "left")
+    )
+    g = filters.apply(g, filters.eq("order_no", flt.order_no))
+    g = g.withColumn("factor", F.coalesce("o_factor", "factor"))
+    g = g.withColumn("invoiced_packs", F.col("invoiced_units") / F.col("factor"))
+    g = g.withColumn("open_packs", F.col("received_packs") - F.col("invoiced_packs"))
+    rate = F.coalesce(nonzero("rate"), F.lit(1.0))
+    inv_amount, inv_vat = (F.coalesce(c, F.lit(0.0)) for c in ("_inv_amount", "_inv_vat"))
+    net, vat = F.col("net_per_pack"), F.col("vat_per_pack")
+
+    def value(settled, per_pack):
+        return F.when(F.round("open_packs", 9) == 0, settled).otherwise(F.col("open_packs") * per_pack)
+
+    from_receipt = F.col("o_amount").isNull() | ((F.col("o_amount") == 0) & (F.col("amount") != 0))
+    return g.select(
+        CO, "order_no", F.when(F.col("direction") == "A", "Receipt").otherwise("Return").alias("direction"), "item",
+        "blocked", "doc_date", "due_date", "text", "doc_no",
+        F.coalesce("o_ordered_packs", F.lit(0.0)).alias("ordered_packs"),
+        F.coalesce("o_ordered_units", F.lit(0.0)).alias("ordered_units"),
+        "factor", "received_packs", "invoiced_packs", "open_packs", "open_units",
+        "description", "supplier_item", "item_price",
+        F.coalesce("o_currency", "currency").alias("currency"),
+        F.coalesce("o_rate", "rate").alias("rate"),
+        "project",
+        value(F.coalesce("o_amount", F.col("amount") * F.col("rate")) - inv_amount, net).alias("outstanding"),
+        F.when(from_receipt, F.col("vat_code")).otherwise(F.col("o_vat_code")).alias("vat_code"),
+        value(F.coalesce("o_vat_amount", F.col("vat_amount") / rate) - inv_vat, vat).alias("vat"),
+        value(F.coalesce("o_gross", F.col("amount") / rate) - inv_amount - inv_vat, net + vat)
+        .alias("outstanding_incl_vat"),
+        "account",
+    )
