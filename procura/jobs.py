@@ -547,6 +547,22 @@ def open_receipts_json_export(spark: SparkSession, base: str) -> DataFrame:
     return maintenance.read_json_export(spark, path, df.schema)
 
 
+def report_replies_export(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Write every company's four purchasing reports as JSON replies under ``root`` and count their objects.
+
+    A new run under the same ``root`` replaces the replies of the last one.
+    """
+    goods, masters = _goods_ledger(spark, base), _masters(spark, base)
+    reports = {
+        "invoices": invoices.invoice_list_all_companies(*_t(spark, base, "captured_invoices", "employee_companies")),
+        "journals": journal_list(spark, base),
+        "receipts_by_line": open_receipts.open_receipts_by_line_rows(goods, masters),
+        "receipts_by_item": open_receipts.open_receipts_by_item_rows(goods, masters),
+    }
+    return maintenance.export_replies(
+        reports, load_table(spark, base, "companies"), root or run_dir(spark, "report_replies"))
+
+
 def load_companies(spark: SparkSession, base: str, codes=None) -> DataFrame:
     """The current ledger of the requested companies (all registered ones by default)."""
     ledger, companies = _t(spark, base, "ledger", "companies")

@@ -8,7 +8,7 @@ scans only their folders.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,3 +118,26 @@ def read_json_export(spark: SparkSession, path: str, schema: StructType) -> Data
         .json(path)
         .select(*schema.fieldNames())
     )
+
+
+def export_replies(reports: Mapping[str, DataFrame], companies: DataFrame, root: str) -> DataFrame:
+    """Write each company's rows of each report as JSON and count the objects of every reply.
+
+    The replies of one run form a new version under ``root``, in folders
+    ``reply=NAME/company=CODE``; it replaces the earlier one once all of it is
+    written, so a run that dies leaves the last replies in force.  Companies
+    without rows in a report get no folder and count 0; rows of companies
+    that are not registered are left out.
+    """
+    spark = companies.sparkSession
+    before = versioned.latest_version(spark, root)
+    version = 0 if before is None else before + 1
+    folder = versioned.new_attempt_path(root, version)
+    for name, report in reports.items():
+        export_json(report.join(companies.select(CO), CO, "left_semi"), f"{folder}/reply={name}")
+    versioned.commit(spark, root, version, folder, "replies")
+    written = spark.read.schema(f"{CO} string, reply string, company string").json(folder)
+    objects = written.groupBy(CO, "reply").agg(F.count("*").alias("objects"))
+    expected = companies.select(CO, F.explode(F.array(*map(F.lit, reports))).alias("reply"))
+    return expected.join(objects, [CO, "reply"], "left").select(
+        CO, "reply", F.coalesce("objects", F.lit(0)).alias("objects"))

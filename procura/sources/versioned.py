@@ -37,7 +37,7 @@ def _commits_path(root: str) -> str:
     return os.path.join(root, "_commits")
 
 
-def _new_attempt_path(root: str, version: int) -> str:
+def new_attempt_path(root: str, version: int) -> str:
     return os.path.join(root, f"v={version}-{uuid.uuid4().hex}")
 
 
@@ -61,7 +61,9 @@ def version_path(spark: SparkSession, root: str, version: int) -> str:
 def commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.schema(COMMIT_SCHEMA).json(_commits_path(root))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -98,13 +100,17 @@ def read_latest(spark: SparkSession, root: str, schema: StructType, before: int
 def write_version(df: DataFrame, root: str, version: int, note: str | None = None,
                   partition_by: list[str] | None = None) -> None:
     """Write ``df`` as a new attempt of version ``version`` and commit it."""
-    folder = _new_attempt_path(root, version)
+    folder = new_attempt_path(root, version)
     writer = df.write.mode("errorifexists")
     if partition_by:
         df = df.sortWithinPartitions(*partition_by)
         writer = df.write.mode("errorifexists").partitionBy(*partition_by)
     writer.parquet(folder)
-    spark = df.sparkSession
+    commit(df.sparkSession, root, version, folder, note)
+
+
+def commit(spark: SparkSession, root: str, version: int, folder: str, note: str | None = None) -> None:
+    """Record ``folder``, completely written, as version ``version`` of ``root``."""
     entry = spark.createDataFrame(
         [(int(version), folder, note, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
     )

@@ -1,6 +1,7 @@
 """Hand-made cases: each rule of the reports on a few made-up rows."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from procura.functions.filters import InvoiceFilter, ReceiptFilter, from_request
 from procura.operators import blocks
 from procura.operators.ledger import current_ledger
 from procura.plans import analytics, controls, history, invoices, journals, maintenance, open_receipts
-from procura.sources import schemas
+from procura.sources import schemas, versioned
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2024, 3, 1, 12, 0, tzinfo=UTC)
@@ -443,3 +444,18 @@ def test_archive_keeps_orders_with_recent_lines_whole(spark, tmp_path):
     got = controls.archive_finished_orders(
         frame(spark, schemas.LEDGER, rows), frame(spark, schemas.PAYMENT_TERMS, []), str(tmp_path / "ledger"))
     assert sorted(map(tuple, got.collect())) == [("100", 2020, 2, 4), ("100", 2025, 0, 1)]
+
+
+def test_replies_are_replaced_and_read_back_unchanged(spark, tmp_path):
+    companies = frame(spark, schemas.COMPANIES, [dict(company_code="010"), dict(company_code="200")])
+    root = str(tmp_path / "replies")
+    schema = "company_code string, note string, at timestamp, units double"
+    for rows in ([("010", " Ünit ", T0, 1.5), ("010", None, None, None), ("999", "not registered", T0, 1.0)],
+                 [("010", " Ünit ", None, 2.5)]):
+        counts = maintenance.export_replies({"lines": spark.createDataFrame(rows, schema)}, companies, root)
+        kept = [r for r in rows if r[0] == "010"]
+        assert sorted(map(tuple, counts.collect())) == [("010", "lines", len(kept)), ("200", "lines", 0)]
+        folder = versioned.version_path(spark, root, versioned.latest_version(spark, root)) + "/reply=lines/company=010"
+        texts = [json.loads(r.value) for r in spark.read.text(folder).collect()]
+        assert all(set(t) == {"company_code", "note", "at", "units"} for t in texts)
+        assert sorted((t["note"] or "", t["units"] or 0) for t in texts) == sorted((r[1] or "", r[3] or 0) for r in kept)
