@@ -48,6 +48,10 @@ LABELLED = [
     (6, 0.0, 12, 0.0, 80, 0.0, INSIDE, 1), (9, 0.0, 1, 1.0, 55, 0.0, INSIDE, 1), (60, 0.0, 9, 0.0, 4, 0.0, INSIDE, 1),
     (1, 0.0, 70, 0.0, 90, 0.0, INSIDE, 1), (2, 0.0, 1, 0.0, 1, 0.0, INSIDE, 1), (45, 0.3, 30, 0.0, 8, 0.0, INSIDE, 1),
     (5, 1.0, 60, 0.0, 50, 0.0, INSIDE, 1), (150, 0.05, 0, 0.0, 0, 0.0, INSIDE, 1), (3, 0.0, 88, 0.0, 14, 0.1, INSIDE, 1),
+    # Articles that links follow, precede or interrupt.
+    (300, 0.0, 80, 0.0, 6, 1.0, INSIDE, 1), (70, 0.0, 4, 1.0, 3, 1.0, INSIDE, 1), (12, 0.0, 70, 0.0, 2, 1.0, INSIDE, 1),
+    (4, 0.0, 5, 1.0, 5, 1.0, INSIDE, 1), (3, 0.0, 0, 0.0, 8, 1.0, INSIDE, 1), (6, 1.0, 40, 0.0, 5, 1.0, INSIDE, 1),
+    (200, 0.0, 4, 1.0, 0, 0.0, INSIDE, 1), (30, 0.0, 12, 1.0, 0, 0.0, INSIDE, 1), (4, 0.0, 3, 1.0, 0, 0.0, INSIDE, 1),
     (4, 0.0, 1, 1.0, 9, 0.0, OUTSIDE, 0), (25, 0.0, 60, 0.0, 12, 0.0, OUTSIDE, 0), (3, 1.0, 0, 0.0, 2, 1.0, OUTSIDE, 0),
     (80, 0.0, 40, 0.0, 0, 0.0, OUTSIDE, 0), (11, 0.4, 33, 0.0, 6, 1.0, OUTSIDE, 0),
     # Pages without one.
@@ -56,6 +60,10 @@ LABELLED = [
     (8, 0.0, 3, 1.0, 70, 0.0, UNKNOWN, 1), (60, 0.0, 8, 0.0, 45, 0.1, UNKNOWN, 1), (45, 0.1, 60, 0.0, 2, 0.0, UNKNOWN, 1),
     (2, 0.0, 45, 0.1, 30, 0.0, UNKNOWN, 1), (1, 0.0, 30, 0.0, 25, 0.0, UNKNOWN, 1), (25, 0.2, 1, 0.0, 5, 0.8, UNKNOWN, 1),
     (7, 0.0, 0, 0.0, 6, 0.0, UNKNOWN, 1), (6, 0.0, 7, 0.0, 0, 0.0, UNKNOWN, 1), (90, 0.0, 0, 0.0, 0, 0.0, UNKNOWN, 1),
+    (300, 0.0, 80, 0.0, 6, 1.0, UNKNOWN, 1), (70, 0.0, 4, 1.0, 3, 1.0, UNKNOWN, 1), (25, 0.1, 3, 1.0, 2, 1.0, UNKNOWN, 1),
+    (12, 0.0, 70, 0.0, 2, 1.0, UNKNOWN, 1), (5, 0.0, 40, 0.0, 3, 1.0, UNKNOWN, 1), (14, 0.0, 6, 0.0, 4, 1.0, UNKNOWN, 1),
+    (2, 0.0, 3, 1.0, 60, 0.0, UNKNOWN, 1), (4, 0.0, 12, 1.0, 9, 0.0, UNKNOWN, 1), (6, 0.0, 2, 1.0, 30, 0.1, UNKNOWN, 1),
+    (200, 0.0, 4, 1.0, 0, 0.0, UNKNOWN, 1), (30, 0.0, 12, 1.0, 0, 0.0, UNKNOWN, 1), (9, 0.0, 3, 1.0, 0, 0.0, UNKNOWN, 1),
     (4, 0.0, 2, 1.0, 1, 1.0, UNKNOWN, 0), (3, 0.0, 3, 1.0, 4, 1.0, UNKNOWN, 0), (6, 0.0, 12, 0.7, 5, 0.8, UNKNOWN, 0),
 ]
 
