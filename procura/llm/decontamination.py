@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procura.llm.stored import store
+from procura.llm.textscan import row_key
 
 SHINGLE_WORDS = 5
 
@@ -69,8 +70,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
                                            F.max("containment").alias("containment")))
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents that hold no test item, with their own columns."""
-    bad = store(contaminated(docs, benchmark, id_col=id_col, **options).select(F.col(id_col).alias("_bad")).distinct(),
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         **options) -> DataFrame:
+    """The documents that hold no test item, with their own columns; each row is judged by its own text."""
+    keyed = docs.withColumn("_key", row_key(id_col, text_col))
+    bad = store(contaminated(keyed, benchmark, id_col="_key", text_col=text_col, **options).select("_key").distinct(),
                 "contaminated")
-    return docs.join(bad, F.col(id_col).eqNullSafe(F.col("_bad")), "left_anti")
+    return keyed.join(bad, "_key", "left_anti").drop("_key")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from procura.llm.components import connected_components
 from procura.llm.stored import store
-from procura.llm.textscan import Texts, scan_texts
+from procura.llm.textscan import Texts, row_key, scan_texts
 
 PARTS = 4
 PART_BITS = 64 // PARTS
@@ -168,11 +168,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, se
 def first_of_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents with one row of each near-duplicate group: that of the smallest id.
 
-    Of rows that share that id, one stays.
+    Missing ids come last, and texts that share an id are told apart.
     """
-    groups = near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
-    # As a field of a struct, a null id equals another.
-    heads = store(groups.where(F.col(id_col).eqNullSafe(F.col("component_id")))
-                  .select(F.struct(F.col(id_col).alias("id")).alias("_id")).distinct(), "group_heads")
-    return (docs.withColumn("_id", F.struct(F.col(id_col).alias("id"))).join(heads, "_id", "left_semi")
-            .dropDuplicates(["_id"]).drop("_id"))
+    keyed = docs.withColumn("_key", row_key(id_col, text_col))
+    groups = near_duplicates(keyed, id_col="_key", text_col=text_col, **options)
+    heads = store(groups.where(F.col("_key").eqNullSafe(F.col("component_id"))).select("_key").distinct(), "group_heads")
+    return keyed.join(heads, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")

@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -144,6 +144,13 @@ def text_slices(column: pa.Array | pa.ChunkedArray, target: int = SLICE_BYTES) -
         first += n
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """Tells documents apart by id and text, where ids are missing or shared; missing ids sort last."""
+    text = F.col(text_col).cast("string")
+    return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"),
+                    F.xxhash64(text).alias("text_hash"), F.octet_length(text).alias("text_bytes"))
+
+
 def scan_texts(docs: DataFrame, keep: list[str], text: str, columns: dict[str, str],
                scan: Callable[[Texts], dict[str, np.ndarray]]) -> DataFrame:
     """``keep`` columns of each row with new columns that ``scan`` finds in its text.
