@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from procura.llm.stored import store
 
+BLOCK = 4096  # documents summed together
+
 
 def text_key(text: str) -> Column:
     return F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit("")))
@@ -81,3 +83,41 @@ def with_shards(docs: DataFrame, n_shards: int = 8, id_col: str = "doc_id", text
         passed.append(F.when(own >= first, F.lit(row.shard - before.shard)).otherwise(0))
     start = F.lit(firsts[0].shard if firsts else 0)
     return docs.withColumn("shard", reduce(lambda a, b: a + b, passed, start).cast("int"))
+
+
+def shards_in_stored_order(docs: DataFrame, n_shards: int = 8, text_col: str = "text") -> DataFrame:
+    """The documents of Parquet files that Spark wrote, cut into shards of near-equal bytes in the order written.
+
+    Adds ``shard`` and ``slot`` (columns of these names are replaced): sorted
+    by both, the documents are in their stored order again.  The texts
+    themselves are never shuffled.
+    """
+    name, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    # A write numbers its files by partition, and those of one partition again.
+    numbers = [F.regexp_extract("file", pattern, 1).try_cast("long") for pattern in (r"^part-(\d+)", r"-c(\d+)\.")]
+    size = (F.octet_length(F.coalesce(F.col(text_col).cast("string"), F.lit(""))) + 1).cast("long")
+    rows = store(docs.select(name.alias("file"), row.alias("row"), F.floor(row / BLOCK).alias("block"), size.alias("size")),
+                 "stored_sizes")
+
+    # One row per block of documents, so this window stays small.
+    earlier = Window.orderBy(*numbers, "file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = store(
+        rows.groupBy("file", "block").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
+        .select("file", "block", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("bytes_before"),
+                F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("rows_before"),
+                F.sum("bytes").over(Window.partitionBy()).alias("total")), "stored_blocks")
+    running = Window.partitionBy("file", "block").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
+    firsts = (rows.withColumn("end", F.sum("size").over(running)).join(F.broadcast(blocks), ["file", "block"])
+              .select((F.col("rows_before") + F.col("row") % BLOCK).alias("place"),
+                      F.expr(f"int((bytes_before + end - size) * {n_shards} div total)").alias("shard"))
+              .groupBy("shard").agg(F.min("place").alias("first")).orderBy("shard").collect())
+
+    files = blocks.groupBy(F.col("file").alias("_file")).agg(F.min("rows_before").alias("_before"))
+    place = F.col("_before") + F.col("_row")
+    shard, first = F.lit(0), F.lit(0)
+    for found in firsts:
+        shard = F.when(place >= found[1], found.shard).otherwise(shard)
+        first = F.when(place >= found[1], found[1]).otherwise(first)
+    return (docs.withColumns({"_file": name, "_row": row}).join(F.broadcast(files), "_file")
+            .withColumns({"shard": shard.cast("int"), "slot": (place - first).cast("long")})
+            .drop("_file", "_row", "_before"))
