@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from procura.llm import (
     decontamination,
+    licenses,
     line_quality,
     main_text,
     mixture,
@@ -98,6 +99,11 @@ def line_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return judged(line_quality.line_quality(docs, chain), 0.3)
 
 
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every document names, by phrase or by the wording of a notice."""
+    return licenses.license_notices(table(spark, folder, "documents"))
+
+
 def judged(scores: DataFrame, limit: float) -> DataFrame:
     return scores.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= limit).cast("int").alias("predicted"))
