@@ -7,6 +7,7 @@ needs with their declared schemas and runs one report over all of them.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,9 +80,15 @@ def employee_company(spark: SparkSession, base: str) -> DataFrame:
 
 def invoice_list(spark: SparkSession, base: str, company: str = DEFAULT_COMPANY,
                  flt: InvoiceFilter = InvoiceFilter()) -> DataFrame:
-    """One company's captured invoices (company 110 unless given), under optional filters."""
+    """One company's captured invoices (company 110 unless given), under optional filters.
+
+    The reply is written as JSON objects, nulls included, and read back.
+    """
     ci, ec = _t(spark, base, "captured_invoices", "employee_companies")
-    return invoices.invoice_list(ci, ec, company, flt)
+    df = invoices.invoice_list(ci, ec, company, flt)
+    path = run_dir(spark, "invoice_list")
+    maintenance.export_json(df, path, by=None)
+    return maintenance.read_json_export(spark, path, df.schema)
 
 
 def invoice_list_all_companies(spark: SparkSession, base: str) -> DataFrame:
@@ -198,7 +205,8 @@ def latest_order_line(spark: SparkSession, base: str) -> DataFrame:
 def receipt_groups(spark: SparkSession, base: str) -> DataFrame:
     """Received packs, units and unit-weighted order price per order, direction and item."""
     ol, oh, ar, si, vc = _t(spark, base, "order_lines", "order_headers", "articles", "supplier_items", "vat_codes")
-    return blocks.receipt_groups(blocks.receipt_group_rows(_current(spark, base), ol, oh, ar, si, vc))
+    return blocks.receipt_groups(blocks.receipt_group_rows(
+        _current(spark, base), ol, oh, ar, si, vc, other_company_links=True))
 
 
 # --- open receipts -------------------------------------------------------------
@@ -277,11 +285,18 @@ def open_receipts_by_item(spark: SparkSession, base: str, flt: ReceiptFilter = R
     return open_receipts.open_receipts_by_item(*_for_companies(spark, base, companies), flt)
 
 
-def open_receipts_by_item_filtered(spark: SparkSession, base: str) -> DataFrame:
+def open_receipts_by_item_creditor(spark: SparkSession, base: str) -> DataFrame:
     """The item-level report for one creditor's receipts of 2021 to 2025."""
     return open_receipts_by_item(spark, base, FILTERED_ITEMS)
 
 
+def open_receipts_by_item_filtered(spark: SparkSession, base: str, order_no: str | None = None) -> DataFrame:
+    """The same report for one of the creditor's orders: the given one, else the greatest number with open receipts."""
+    if order_no is None:
+        order_no = open_receipt_groups_filtered(spark, base, FILTERED_ITEMS).agg(F.max("order_no")).first()[0]
+    return open_receipts_by_item(spark, base, dataclasses.replace(FILTERED_ITEMS, order_no=order_no))
+
+
 def open_receipts_by_line_rows(spark: SparkSession, base: str) -> DataFrame:
     """The line-level report for accounting, with the greatest values that a receipt's matches allow."""
     return open_receipts.open_receipts_by_line_rows(_goods_ledger(spark, base), _masters(spark, base))

@@ -106,15 +106,15 @@ def order_totals(approved: DataFrame) -> DataFrame:
 
 
 def linked_line(order_lines: DataFrame, prefix: str = "ll_") -> DataFrame:
-    """Order lines keyed by line GUID for the receipt -> order line link.
+    """Order lines keyed by company and line GUID for the receipt -> order line link.
 
-    A line GUID is unique across all companies, so the link is by GUID alone
-    and never multiplies rows; whether the linked line belongs to the same
-    order is a data-quality question (see the orphan-link check).
+    A line GUID is unique, so the link never multiplies rows; whether the
+    linked line belongs to the same order is a data-quality question (see the
+    orphan-link check).
     """
     cols = ["unit_factor", "packs", "price", "net", "gross", "vat_code", "line_text", "delivery_date",
-            "order_no", "item", "id", CO]
-    return order_lines.select(F.col("line_guid").alias("linked_guid"), *[F.col(c).alias(prefix + c) for c in cols])
+            "order_no", "item", "id"]
+    return order_lines.select(CO, F.col("line_guid").alias("linked_guid"), *[F.col(c).alias(prefix + c) for c in cols])
 
 
 def receipt_details(
@@ -134,7 +134,7 @@ def receipt_details(
     joined = (
         receipts.join(headers, [CO, "order_no"], "inner")
         .join(terms, [CO, "item", "creditor"], "inner")
-        .join(linked_line(order_lines), ["linked_guid"], "left")
+        .join(linked_line(order_lines), [CO, "linked_guid"], "left")
     )
     factor = unit_factor("ll_unit_factor", "pack_size")
     packs = -F.col("units") / factor
@@ -283,7 +283,7 @@ def receipt_group_rows(
     creditor: str | None = None,
     date_from=None,
     date_to=None,
-    own_company_links: bool = False,
+    other_company_links: bool = False,
 ) -> DataFrame:
     """Receipts of the item-level report with header, article, VAT code,
     latest and linked order line attached, one row per receipt key and
@@ -296,7 +296,7 @@ def receipt_group_rows(
     the joins then run over one row per key instead of one per receipt.
     ``units``, ``amount`` and ``vat_amount`` are the key's sums; dates,
     references and texts its maxima; ``lines`` counts its receipts.
-    ``own_company_links`` ignores links to another company's order line.
+    ``other_company_links`` follows links to another company's order line too.
     """
     receipts = filters.apply(
         current.where(is_receipt(account) & (F.col("units") != 0)),
@@ -327,9 +327,9 @@ def receipt_group_rows(
                            *[F.col(c).alias("lt_" + c) for c in LATEST_LINE_FIELDS])
     terms = supplier_items.select(CO, "item", "creditor", "supplier_item", "pack_size",
                                   "purchase_vat_code")
-    linked, link = linked_line(order_lines), ["linked_guid"]
-    if own_company_links:
-        linked, link = linked.withColumnRenamed("ll_" + CO, CO), [CO, "linked_guid"]
+    linked, link = linked_line(order_lines), [CO, "linked_guid"]
+    if other_company_links:
+        linked, link = linked.drop(CO), ["linked_guid"]
     return (
         keyed.join(headers, [CO, "order_no"], "inner")
         .join(arts, [CO, "item"], "inner")

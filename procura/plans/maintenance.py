@@ -28,11 +28,10 @@ CLASSIFIED_COLUMNS = ["id", CO, "row_class", "direction", "order_no", "item", "c
 def write_partitioned(df: DataFrame, path: str, by: str = CO) -> None:
     """Overwrite ``path`` with ``df`` as parquet, one folder per value of ``by``.
 
-    Rows are only sorted within their task by ``by`` (no extra shuffle, so a
-    large company is still spread over all tasks); each task then writes
-    its companies one after the other with a single open file at a time.
+    Rows are first rebalanced by ``by``: small companies get one file each, and
+    a large one is spread over as many tasks as its size needs.
     """
-    df.sortWithinPartitions(by).write.mode("errorifexists").partitionBy(by).parquet(path)
+    df.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -92,17 +91,16 @@ def load_company_ledger(
     return current_ledger(rows)
 
 
-def export_json(df: DataFrame, path: str, by: str = CO) -> None:
-    """Write rows as JSON objects (one per line), one folder per ``by`` value.
+def export_json(df: DataFrame, path: str, by: str | None = CO) -> None:
+    """Write rows as JSON objects (one per line), one folder per ``by`` value if given.
 
     Every column is written, nulls as explicit nulls, timestamps as ISO-8601
     text in UTC.  The folder column is a copy, so each object keeps its own
     ``by`` key.
     """
+    writer = df.withColumn("company", F.col(by)).write.partitionBy("company") if by else df.write
     (
-        df.withColumn("company", F.col(by))
-        .write.mode("errorifexists")
-        .partitionBy("company")
+        writer.mode("errorifexists")
         .option("ignoreNullFields", "false")
         .option("timeZone", "UTC")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")

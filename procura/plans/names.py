@@ -59,13 +59,14 @@ def links(names: DataFrame) -> DataFrame:
     return one_way.unionByName(one_way.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(v, label) with label = smallest vertex of v's component.
 
     ``vertices`` has column ``v``; ``edges`` has undirected ``a``, ``b``.
     """
     labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    edges = edges.checkpoint()
+    while True:
         # Smallest label among the vertex and its neighbours ...
         via_edges = edges.join(labels.select(F.col("v").alias("b"), F.col("label").alias("nl")), "b").groupBy(
             F.col("a").alias("v")
@@ -83,8 +84,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         ).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def creditor_name_clusters(captured_invoices: DataFrame) -> DataFrame:

@@ -242,7 +242,7 @@ def _lines_with_order_side(current: DataFrame, masters: Mapping[str, DataFrame],
     )
     lines = open_receipt_line_rows(current, masters, flt, account, keys=keys)
     r = (
-        lines.join(blocks.linked_line(masters["order_lines"]), ["linked_guid"], "left")
+        lines.join(blocks.linked_line(masters["order_lines"]), [CO, "linked_guid"], "left")
         .join(per_line.select(*key, "linked_guid", *[F.col(c).alias("l_" + c) for c in po_cols]),
               key + ["linked_guid"], "left")
     )
@@ -389,6 +389,7 @@ def open_receipt_groups(
         current, masters["order_lines"], masters["order_headers"], masters["articles"],
         masters["supplier_items"], masters["vat_codes"], account,
         creditor=flt.creditor, date_from=flt.date_from, date_to=flt.date_to,
+        other_company_links=True,
     )
     groups = blocks.receipt_groups(rows)
     _, k, inv, rec_all = _item_unit_checks(current, masters, flt, account)
@@ -501,7 +502,7 @@ def open_receipts_by_item(
     inv_amount = F.coalesce(F.col("_inv_amount"), F.lit(0.0))
     inv_vat = F.coalesce(F.col("_inv_vat"), F.lit(0.0))
     inv_gross = F.coalesce(F.col("_inv_amount") + F.col("_inv_vat"), F.lit(0.0))
-    closed = open_packs == 0
+    closed = F.round(open_packs, 9) == 0
     amount = F.when(
         closed, F.coalesce(F.col("o_amount"), F.col("r_amount") * F.col("h_rate")) - inv_amount
     ).otherwise(open_packs * F.coalesce(
@@ -616,7 +617,7 @@ def _group_values(current: DataFrame, masters: Mapping[str, DataFrame], flt: Rec
     rows = blocks.receipt_group_rows(
         current, masters["order_lines"], masters["order_headers"], masters["articles"],
         masters["supplier_items"], masters["vat_codes"], account,
-        creditor=flt.creditor, date_from=flt.date_from, date_to=flt.date_to, own_company_links=True,
+        creditor=flt.creditor, date_from=flt.date_from, date_to=flt.date_to,
     )
     units = -F.col("units")
     packs = units / unit_factor(F.coalesce("ll_unit_factor", "lt_unit_factor"), "pack_size")

@@ -10,5 +10,5 @@ SELECT r.id, r.company_code, r.order_no, r.item, s.supplier_item,
 FROM cur r
 JOIN order_headers h ON h.company_code = r.company_code AND h.order_no = r.order_no
 JOIN supplier_items s ON s.company_code = r.company_code AND s.item = r.item AND s.creditor = r.creditor
-LEFT JOIN order_lines l ON l.line_guid = r.linked_guid
+LEFT JOIN order_lines l ON l.line_guid = r.linked_guid AND l.company_code = r.company_code
 WHERE r.kind IN ('N', 'X') AND r.subtype IN ('A', 'J') AND r.account = '   300002'

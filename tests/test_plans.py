@@ -2,10 +2,10 @@
 
 import pytest
 
-from helpers import data_dir
+from helpers import data_dir, rows_equal
 from procura import jobs
 from procura.operators.ledger import current_ledger
-from procura.plans import open_receipts
+from procura.plans import invoices, open_receipts
 from procura.sources.tables import load_companies, load_tables
 
 REPORTS = ["invoice_list", "journal_list", "open_receipts_by_line", "open_receipts_by_item",
@@ -27,7 +27,9 @@ def test_no_pairs_and_no_python_in_reports(spark, name):
 def test_invoice_list_is_an_inner_join_with_pushed_filters(spark):
     from procura.functions.filters import InvoiceFilter
 
-    df = jobs.invoice_list(spark, data_dir("sf0.001"), flt=InvoiceFilter(amount_from=100, amount_to=200))
+    tables = load_tables(spark, data_dir("sf0.001"))
+    df = invoices.invoice_list(tables["captured_invoices"], tables["employee_companies"], "110",
+                               InvoiceFilter(amount_from=100, amount_to=200))
     plan = _plan(df)
     assert "LeftOuter" not in plan
     assert "PushedFilters: [IsNotNull(amount), GreaterThanOrEqual(amount,100), LessThanOrEqual(amount,200)" in plan
@@ -52,11 +54,22 @@ def test_company_restricted_report_equals_its_share_of_the_full_one(spark):
     from procura.sources.tables import UnknownCompanyError
 
     folder = data_dir("sf0.001")
-    full = jobs.open_receipts_by_line(spark, folder).where(F.col("company_code") == "110")
+    for report in (jobs.open_receipts_by_line, jobs.open_receipts_by_item):
+        full = report(spark, folder).where(F.col("company_code") == "110")
+        one = report(spark, folder, companies=["110"])
+        ok, message = rows_equal(one.collect(), full.collect())
+        assert ok, message
     one = jobs.open_receipts_by_line(spark, folder, companies=["110"])
-    assert sorted(r.receipt_id for r in one.select("receipt_id").collect()) == sorted(
-        r.receipt_id for r in full.select("receipt_id").collect())
     plan = one._sc._jvm.PythonSQLUtils.explainString(one._jdf.queryExecution(), "formatted")
     assert plan.count("EqualTo(company_code,110)") >= 10
     with pytest.raises(UnknownCompanyError):
         jobs.open_receipts_by_item(spark, folder, companies=["999"])
+
+
+def test_report_of_one_order_equals_its_share_of_the_full_one(spark):
+    folder = data_dir("sf0.01")
+    whole = jobs.open_receipts_by_item_creditor(spark, folder).collect()
+    one = jobs.open_receipts_by_item_filtered(spark, folder).collect()
+    order = max(r.order_no for r in whole)
+    ok, message = rows_equal(one, [r for r in whole if r.order_no == order])
+    assert one and ok, message
