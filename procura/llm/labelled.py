@@ -19,9 +19,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
               .groupBy(F.col(id_col).alias("_labelled")).agg(F.max(F.col(label).cast("int")).alias("label"))
               .orderBy(F.xxhash64("_labelled"), "_labelled").limit(max_rows))
     # max_rows bounds the broadcast side.
-    return store(docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_labelled"))
-                 .select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"),
-                         "label", F.pmod(F.xxhash64(F.lit("half"), id_col), F.lit(2)).cast("int").alias("half")), "labelled")
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"))
+    return store(texts.join(F.broadcast(chosen), F.col("id") == F.col("_labelled"))
+                 .select("id", "text", "label", F.pmod(F.xxhash64(F.lit("half"), "id"), F.lit(2)).cast("int").alias("half")), "labelled")
 
 
 def fit_logistic(rows: np.ndarray, labels: np.ndarray, ridge: float = 1e-2, steps: int = 50) -> np.ndarray:

@@ -41,7 +41,7 @@ NOTICES = {
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A blank line ends a block; so does any line end beside a line too long to be wrapped text.
-BLOCK_END = r"\n[ \t\r]*\n|(?<=[^\n]{100})\n|\n(?=[^\n]{100})"
+BLOCK_END = r"\n[ \t\r]*\n|\n(?<=[^\n]{100}\n)|\n(?=[^\n]{100})"
 
 
 def words_of(text: Column) -> Column:

@@ -9,6 +9,7 @@ whether it belongs to the article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -20,22 +21,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Elements whose content is never text of the page.
-RAW = {"script", "style", "noscript", "template", "svg", "iframe", "object", "head", "select", "textarea", "math", "canvas"}
+RAW = set("script style noscript template svg iframe object head select textarea annotation canvas".split())
 # Elements that run inside a line of text.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q ruby rb rt rp s samp small "
-             "span strike strong sub sup time tt u var wbr label img".split())
+             "span strike strong sub sup time tt u var wbr label img "
+             "math semantics mi mn mo ms mrow mtext mfrac msqrt msub msup".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements, and words in class and id names, of parts around the article.
-ASIDE_TAGS = set("nav footer aside form menu dialog button fieldset".split())
+ASIDE_TAGS = set("nav footer aside menu dialog button fieldset".split())
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu "
     "breadcrumb breadcrumbs sidebar aside footer header masthead topbar cookie cookies consent gdpr notice notices alert "
     "popup modal overlay newsletter subscribe subscription signup login share sharing social related recommended "
-    "comment comments commentlist reply replies respond disqus pagination pager toolbar widget copyright legal".split())
-ARTICLE_TAGS = {"article", "main"}
-COMMENT_WORDS = {"comment", "comments", "reply"}
+    "disqus pagination pager toolbar widget copyright legal complementary contentinfo search".split())
+COMMENT_WORDS = set("comment comments commentlist reply replies respond".split())
+# Names such as no-sidebar, content-sidebar-wrap and entry-header speak of such parts without being one.
+WITHOUT_WORDS = set("no not without with has open closed off".split())
+LAYOUT_WORDS = set("content main page layout wrap wrapper container inner outer body article story post entry news".split())
 
-# Where a block stands.
+# Where a block stands: in a marked part around the article, outside the page's article,
+# in a page without article element, or in the article.
 AROUND, OUTSIDE, UNKNOWN, INSIDE = range(4)
 
 # Labelled blocks: words, link density, the same of the block before and after (0 words: none),
@@ -68,9 +73,19 @@ LABELLED = [
 ]
 
 
+@dataclass(frozen=True)
+class Place:
+    """Where an element stands in the outline."""
+
+    article: int = 0      # number of the article or main element around it, 0 without
+    aside: bool = False   # in a part that its name marks as no article text
+    closed: bool = False  # in a part that holds no article either
+
+
 @dataclass
 class Block:
-    place: int
+    at: Place
+    place: int = UNKNOWN
     text: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
     words: int = 0
@@ -109,18 +124,40 @@ def decide(node, features: tuple) -> bool:
     return node
 
 
-def place_of(tag: str, attributes: str, around: int) -> int:
-    """The place that an element's content stands in, given the place of the element."""
-    if around == AROUND or tag in ASIDE_TAGS:
-        return AROUND
-    named = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if attributes else ""
-    words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", unescape(named)).lower()))
-    if tag in ARTICLE_TAGS:
-        return AROUND if words & COMMENT_WORDS else INSIDE
-    if tag in ("html", "body"):
+def names_aside(name: str) -> bool:
+    """Whether a class or id names a part around the article."""
+    words = [w for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()) if w]
+    own = set(words)
+    if not words or own & WITHOUT_WORDS:
+        return False
+    if words[-1] == "header" or words[-1] not in ASIDE_WORDS:
+        return bool(own & ASIDE_WORDS) and not own & LAYOUT_WORDS
+    return True
+
+
+def names_comments(name: str) -> bool:
+    own = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+    return bool(own & COMMENT_WORDS) and not own & WITHOUT_WORDS
+
+
+def place_of(tag: str, attributes: str, around: Place, depth: int, number: int) -> Place:
+    """The place of an element's content, given that of the element; ``number`` is free for a new article.
+
+    An article element outweighs the names of what contains it, but not
+    elements such as ``nav`` and ``footer``, nor comments.
+    """
+    if around.closed or tag in ("html", "body"):
         return around
-    if tag == "header" and around != INSIDE or words & ASIDE_WORDS:
-        return AROUND
+    names = [n for a, b, c in NAMES.findall(attributes) for n in unescape(a or b or c).split()] if attributes else []
+    if tag in ASIDE_TAGS or any(map(names_comments, names)):
+        return Place(around.article, True, True)
+    if tag == "article" or tag == "main" and not around.article:
+        return Place(number)
+    # A form around the whole page is no form to fill in.
+    if tag == "header" and not around.article:
+        names = ["-".join([*names, "header"])]
+    if tag == "form" and depth > 2 or any(map(names_aside, names)):
+        return Place(around.article, True)
     return around
 
 
@@ -128,12 +165,34 @@ NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([
 TAG = re.compile(r"/?[a-zA-Z][^\s/>]*")
 
 
+QUOTE = re.compile(r"""=\s*(["'])""")
+
+
+def tag_end(page: str, at: int, unpaired: set[str]) -> int:
+    """Where the tag that goes on at ``at`` ends: the next bracket outside quoted values; -1 if none.
+
+    Quotes that are never closed hold nothing; ``unpaired`` remembers them.
+    """
+    while True:
+        end = page.find(">", at)
+        quote = QUOTE.search(page, at, end) if end >= 0 else None
+        if not quote or quote[1] in unpaired:
+            return end
+        at = page.find(quote[1], quote.end()) + 1
+        if not at:
+            unpaired.add(quote[1])
+            return end
+
+
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, read in one pass however broken its markup is."""
-    found = [Block(UNKNOWN)]
-    open_tags: list[tuple[str, int]] = []
-    place, linked, at, quotes = UNKNOWN, False, 0, True
+    place, linked, at, articles = Place(), False, 0, 0
+    found = [Block(place)]
+    open_tags: list[tuple[str, Place]] = []
+    n_open: Counter[str] = Counter()
+    unpaired: set[str] = set()
     lowered = page.lower()
+    unclosed: set[str] = set()
 
     def add(text: str) -> None:
         text = unescape(text)
@@ -142,11 +201,11 @@ def blocks(page: str) -> list[Block]:
             found[-1].linked.append(text)
 
     def close(tag: str) -> None:
-        for i in range(len(open_tags) - 1, -1, -1):
-            if open_tags[i][0] == tag:
-                nonlocal place
-                place = open_tags[i][1]
-                del open_tags[i:]
+        nonlocal place
+        while n_open[tag]:
+            name, place = open_tags.pop()
+            n_open[name] -= 1
+            if name == tag:
                 return
 
     while at < len(page):
@@ -165,14 +224,9 @@ def blocks(page: str) -> list[Block]:
             add("<")
             at = start + 1
             continue
-        end = page.find(">", start)
+        end = tag_end(page, name.end() if name else start, unpaired)
         if end < 0:
             break  # an unfinished tag
-        if quotes and page.count('"', start, end) % 2:  # a quoted value holds this bracket
-            quote = page.find('"', end)
-            quotes = quote >= 0
-            later = page.find(">", quote) if quotes else -1
-            end = later if later >= 0 else end
         at = end + 1
         if not name:
             continue
@@ -180,10 +234,14 @@ def blocks(page: str) -> list[Block]:
         closing = tag[0] == "/"
         tag = tag.lstrip("/")
         if tag in RAW and not closing:
-            if page[end - 1] != "/":
+            if page[end - 1] != "/" and tag not in unclosed:
                 stop = lowered.find(f"</{tag}", at)
-                at = page.find(">", stop) + 1 if stop >= 0 else len(page) if tag != "head" else at
-                at = at or len(page)
+                if stop >= 0:
+                    at = page.find(">", stop) + 1 or len(page)
+                elif tag == "head":
+                    unclosed.add(tag)
+                else:
+                    at = len(page)
             continue
         if tag == "a":
             linked = not closing
@@ -197,7 +255,9 @@ def blocks(page: str) -> list[Block]:
             elif open_tags and open_tags[-1][0] == "p":
                 close("p")
             open_tags.append((tag, place))
-            place = place_of(tag, page[name.end() : end], place)
+            n_open[tag] += 1
+            articles += 1
+            place = place_of(tag, page[name.end() : end], place, len(open_tags), articles)
         found.append(Block(place))
     return found
 
@@ -211,11 +271,18 @@ def main_text(page: str) -> str:
             block.text, block.words = words, len(words)
             block.density = min(1.0, len("".join(block.linked).split()) / len(words))
             kept.append(block)
-    if any(block.place == INSIDE for block in kept):
-        for block in kept:
-            if block.place == UNKNOWN:
-                block.place = OUTSIDE
-    none = Block(UNKNOWN)
+    # The page's article is the one with the most text; others are teasers or comments.
+    size: Counter[int] = Counter()
+    for block in kept:
+        if block.at.article and not block.at.aside:
+            size[block.at.article] += round(block.words * (1 - block.density))
+    article = max(size, key=lambda a: (size[a], -a), default=0)
+    for block in kept:
+        if block.at.aside:
+            block.place = AROUND
+        elif article:
+            block.place = INSIDE if block.at.article == article else OUTSIDE
+    none = Block(Place())
     around = [none, *kept, none]
     return " ".join(
         " ".join(now.text) for before, now, after in zip(around, kept, around[2:])

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from procura.llm.stored import store
 
-BLOCK = 4096  # documents summed together
-
 
 def text_key(text: str) -> Column:
     return F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit("")))
@@ -28,9 +26,10 @@ def shard_documents(docs: DataFrame, n_shards: int = 8, id_col: str = "doc_id",
 
     The size is the text's UTF-8 bytes plus one; a null text has size 1.
     Slots count from 0 within a shard.  Equal texts stay in one shard unless
-    together they exceed ``whole_groups`` of a shard's size; larger groups are
-    cut like any other documents.  Repeated rows get a slot each, and null ids
-    are ordered first.
+    they outweigh both ``whole_groups`` of a shard and two of the largest
+    documents, which no cut can balance better; such groups are cut like any
+    other documents.  Repeated rows get a slot each, and null ids are ordered
+    first.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col), (F.octet_length(text) + 1).cast("long").alias("size"),
@@ -40,8 +39,10 @@ def shard_documents(docs: DataFrame, n_shards: int = 8, id_col: str = "doc_id",
     # One row per partition, so these windows and this broadcast stay small.
     by_part = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy()
-    totals = ranged.groupBy("part").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).select(
-        "part", F.coalesce(F.sum("bytes").over(by_part), F.lit(0)).alias("bytes_before"),
+    totals = ranged.groupBy("part").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"),
+                                          F.max("size").alias("longest")).select(
+        "part", F.max("longest").over(whole).alias("longest"),
+        F.coalesce(F.sum("bytes").over(by_part), F.lit(0)).alias("bytes_before"),
         F.coalesce(F.sum("n").over(by_part), F.lit(0)).alias("rows_before"), F.sum("bytes").over(whole).alias("total"))
 
     order = Window.partitionBy("part").orderBy("text_key", id_col, "size")
@@ -49,7 +50,7 @@ def shard_documents(docs: DataFrame, n_shards: int = 8, id_col: str = "doc_id",
     placed = store(
         ranged.withColumns({"end": F.sum("size").over(running), "row": F.row_number().over(order)})
         .join(F.broadcast(totals), "part")
-        .select(id_col, "size", "text_crc32", "text_key", "total",
+        .select(id_col, "size", "text_crc32", "text_key", "total", "longest",
                 (F.col("rows_before") + F.col("row")).alias("row"),
                 F.expr(f"int((bytes_before + end - size) * {n_shards} div total)").alias("shard")),
         "shard_places")
@@ -57,8 +58,9 @@ def shard_documents(docs: DataFrame, n_shards: int = 8, id_col: str = "doc_id",
     # A cut splits one group at most: fewer rows than shards.
     split = (placed.groupBy("text_key")
              .agg(F.min("shard").alias("home"), F.max("shard").alias("last"), F.sum("size").alias("bytes"),
-                  F.first("total").alias("total"))
-             .where((F.col("home") < F.col("last")) & (F.col("bytes") * n_shards <= F.col("total") * whole_groups))
+                  F.first("total").alias("total"), F.first("longest").alias("longest"))
+             .where((F.col("home") < F.col("last"))
+                    & (F.col("bytes") <= F.greatest(F.col("total") * whole_groups / n_shards, 2 * F.col("longest"))))
              .select("text_key", "home"))
     homed = placed.join(F.broadcast(split), "text_key", "left").withColumn("shard", F.coalesce("home", "shard"))
     firsts = homed.groupBy("shard").agg(F.min("row").alias("first"))
@@ -92,32 +94,31 @@ def shards_in_stored_order(docs: DataFrame, n_shards: int = 8, text_col: str = "
     by both, the documents are in their stored order again.  The texts
     themselves are never shuffled.
     """
-    name, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")]
+    docs = docs.select(F.struct(*kept).alias("row"), F.col(text_col).alias("text"), F.col("_metadata.file_name").alias("file"),
+                       F.col("_metadata.row_index").alias("at"))
     # A write numbers its files by partition, and those of one partition again.
     numbers = [F.regexp_extract("file", pattern, 1).try_cast("long") for pattern in (r"^part-(\d+)", r"-c(\d+)\.")]
-    size = (F.octet_length(F.coalesce(F.col(text_col).cast("string"), F.lit(""))) + 1).cast("long")
-    rows = store(docs.select(name.alias("file"), row.alias("row"), F.floor(row / BLOCK).alias("block"), size.alias("size")),
-                 "stored_sizes")
-
-    # One row per block of documents, so this window stays small.
-    earlier = Window.orderBy(*numbers, "file", "block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = store(
-        rows.groupBy("file", "block").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
-        .select("file", "block", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("bytes_before"),
+    size = (F.octet_length(F.coalesce(F.col("text").cast("string"), F.lit(""))) + 1).cast("long")
+    rows = store(docs.select("file", "at", size.alias("size")), "stored_sizes")
+
+    # One row per file, so this window stays small.
+    earlier = Window.orderBy(*numbers, "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = store(
+        rows.groupBy("file").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
+        .select("file", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("bytes_before"),
                 F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("rows_before"),
-                F.sum("bytes").over(Window.partitionBy()).alias("total")), "stored_blocks")
-    running = Window.partitionBy("file", "block").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
-    firsts = (rows.withColumn("end", F.sum("size").over(running)).join(F.broadcast(blocks), ["file", "block"])
-              .select((F.col("rows_before") + F.col("row") % BLOCK).alias("place"),
+                F.sum("bytes").over(Window.partitionBy()).alias("total")), "stored_files")
+    running = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    firsts = (rows.withColumn("end", F.sum("size").over(running)).join(files, "file")
+              .select((F.col("rows_before") + F.col("at")).alias("place"),
                       F.expr(f"int((bytes_before + end - size) * {n_shards} div total)").alias("shard"))
               .groupBy("shard").agg(F.min("place").alias("first")).orderBy("shard").collect())
 
-    files = blocks.groupBy(F.col("file").alias("_file")).agg(F.min("rows_before").alias("_before"))
-    place = F.col("_before") + F.col("_row")
+    place = F.col("rows_before") + F.col("at")
     shard, first = F.lit(0), F.lit(0)
     for found in firsts:
         shard = F.when(place >= found[1], found.shard).otherwise(shard)
         first = F.when(place >= found[1], found[1]).otherwise(first)
-    return (docs.withColumns({"_file": name, "_row": row}).join(F.broadcast(files), "_file")
-            .withColumns({"shard": shard.cast("int"), "slot": (place - first).cast("long")})
-            .drop("_file", "_row", "_before"))
+    return docs.join(files.select("file", "rows_before"), "file").select(
+        "row.*", shard.cast("int").alias("shard"), (place - first).cast("long").alias("slot"))

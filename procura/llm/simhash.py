@@ -170,7 +170,7 @@ def first_of_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Missing ids come last, and texts that share an id are told apart.
     """
-    keyed = docs.withColumn("_key", row_key(id_col, text_col))
-    groups = near_duplicates(keyed, id_col="_key", text_col=text_col, **options)
-    heads = store(groups.where(F.col("_key").eqNullSafe(F.col("component_id"))).select("_key").distinct(), "group_heads")
-    return keyed.join(heads, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    keyed = docs.select(F.struct("*").alias("row"), row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    groups = near_duplicates(keyed, id_col="key", text_col="text", **options)
+    heads = store(groups.where(F.col("key").eqNullSafe(F.col("component_id"))).select("key").distinct(), "group_heads")
+    return keyed.drop("text").join(heads, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
