@@ -24,6 +24,7 @@ from procura.plans import (
     history,
     invoices,
     journals,
+    lookup_store,
     maintenance,
     models,
     names,
@@ -513,6 +514,13 @@ def order_header_line_gaps(spark: SparkSession, base: str) -> DataFrame:
     return quality.order_header_line_gaps(*_t(spark, base, "order_headers", "order_lines"))
 
 
+def reference_link_audit(spark: SparkSession, base: str) -> DataFrame:
+    """How many links between the tables hold exactly, only loosely, or not at all."""
+    names = {name for target, sources in quality.REFERENCES.items() for name in (target[0], *sources)}
+    return quality.reference_link_audit({
+        name: _current(spark, base) if name == "ledger" else load_table(spark, base, name) for name in sorted(names)})
+
+
 def ledger_version_report(spark: SparkSession, base: str) -> DataFrame:
     """Per company: ledger rows delivered, repeated, superseded and current."""
     return quality.ledger_version_report(load_table(spark, base, "ledger"))
@@ -533,6 +541,13 @@ def ledger_current(spark: SparkSession, base: str) -> DataFrame:
     return maintenance.read_partitioned(spark, path, LEDGER)
 
 
+def ledger_lookup_store(spark: SparkSession, base: str) -> DataFrame:
+    """Store the current ledger for searches; what each search by creditor, month or delivery note has to read."""
+    path = run_dir(spark, "ledger_lookup_store")
+    lookup_store.write_lookup_store(_current(spark, base), path)
+    return lookup_store.search_costs(spark.read.schema(LEDGER).parquet(path))
+
+
 def ledger_classified(spark: SparkSession, base: str) -> DataFrame:
     """Write the classified current ledger partitioned by company and read it back."""
     df = maintenance.ledger_classified(_current(spark, base))

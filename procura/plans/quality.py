@@ -6,6 +6,9 @@ none of them collects anything to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -168,3 +171,41 @@ def receipt_drop_reasons(
         .where(F.size("reasons") > 0)
         .select("id", CO, "order_no", "item", "creditor", "reasons")
     )
+
+
+# Which columns refer to which table's key.
+REFERENCES = {
+    ("order_headers", "order_no"): {"ledger": "order_no", "order_lines": "order_no", "payment_terms": "order_no"},
+    ("articles", "item"): {"ledger": "item", "order_lines": "item", "supplier_items": "item"},
+    ("vat_codes", "code"): {"ledger": "vat_code", "order_lines": "vat_code", "supplier_items": "purchase_vat_code"},
+    ("order_lines", "line_guid"): {"ledger": "linked_guid"},
+    ("journals", "journal"): {"journal_entries": "journal"},
+    ("employee_companies", "employee"): {"captured_invoices": "employee"},
+}
+
+
+def reference_link_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per reference and company: values used, found exactly, found only loosely, and missing.
+
+    Loosely, case and trailing blanks don't count.  ``tables`` holds the
+    current ledger.  References stay within the company, except for employees,
+    who have none.  Sources and targets are only counted by value, never joined.
+    """
+    found = []
+    for name, table in tables.items():
+        company = F.lit(None).cast("string") if name in ("captured_invoices", "employee_companies") else F.col(CO)
+        values = [(f"{name}.{by[name]}", by[name], 1, False) for by in REFERENCES.values() if name in by]
+        values += [(f"{source}.{column}", key, 0, True) for (target, key), by in REFERENCES.items() if target == name
+                   for source, column in by.items()]
+        found.append(table.select(company.alias(CO), F.inline(F.array(*(
+            F.struct(F.lit(link).alias("link"), F.col(c).alias("value"), F.lit(n).alias("n"), F.lit(exists).alias("exists"))
+            for link, c, n, exists in values)))).where("value IS NOT NULL"))
+    by_text = reduce(DataFrame.unionByName, found).groupBy("link", CO, "value").agg(
+        F.sum("n").alias("used"), F.max("exists").alias("exists"))
+    loosely = by_text.groupBy("link", CO, F.lower(F.rtrim("value")).alias("text")).agg(
+        F.sum("used").alias("used"), F.sum(F.when(F.col("exists"), F.col("used")).otherwise(0)).alias("exact"),
+        F.max("exists").alias("exists"))
+    return loosely.groupBy("link", CO).agg(
+        F.sum("used").alias("used"), F.sum("exact").alias("exact"),
+        F.sum(F.when(F.col("exists"), F.col("used") - F.col("exact")).otherwise(0)).alias("loose"),
+        F.sum(F.when(F.col("exists"), 0).otherwise(F.col("used"))).alias("missing")).where("used > 0")
