@@ -29,6 +29,7 @@ from procura.plans import (
     models,
     names,
     open_receipts,
+    payments,
     quality,
     sequence,
 )
@@ -436,6 +437,22 @@ def payment_release_check(spark: SparkSession, base: str) -> DataFrame:
     return controls.payment_release_check(load_table(spark, base, "payment_terms"), _current(spark, base))
 
 
+def payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """What was paid on every payment term, and where its recorded status says otherwise."""
+    return payments.reconcile_payments(*_t(spark, base, "payment_terms", "payments"), run_dir(spark, "payment_reconciliation"))
+
+
+def month_end_accruals(spark: SparkSession, base: str) -> DataFrame:
+    """Month-end postings for goods received but not yet invoiced, and their reversals."""
+    return payments.post_accruals(
+        payments.month_end_accruals(load_table(spark, base, "ledger")), run_dir(spark, "month_end_accruals"))
+
+
+def sourcing_savings(spark: SparkSession, base: str) -> DataFrame:
+    """What buying each item from its cheapest creditor of the year would have saved."""
+    return analytics.sourcing_savings(_current(spark, base))
+
+
 def order_process_variants(spark: SparkSession, base: str) -> DataFrame:
     """Sequences of ordering, receiving, returning and invoicing, how often and how long."""
     return controls.order_process_variants(_current(spark, base))

@@ -329,3 +329,21 @@ def audit_sample_open_receipts(open_lines: DataFrame, n: int = 25, seed: int = 1
         .where(F.col("_rn") <= n)
         .select(CO, "receipt_id", "order_no", "item", "received_units")
     )
+
+
+def sourcing_savings(current: DataFrame, account: str = GOODS_RECEIVED_ACCOUNT) -> DataFrame:
+    """Per company, item and year with several creditors: what buying all from the cheapest would have saved."""
+    item = [CO, "item", "year"]
+    prices = (
+        current.where(is_invoice(account) & F.col("creditor").isNotNull() & F.col("item").isNotNull())
+        .groupBy(CO, "item", utc_year("doc_date").alias("year"), "creditor")
+        .agg(F.sum("units").alias("units"), F.sum("amount").alias("spend"))
+        .where((F.round("units", 3) > 0) & (F.round("spend", 2) > 0))
+        .withColumn("price", F.col("spend") / F.col("units")))
+    best = F.min(F.struct(F.round("price", 6).alias("rounded"), "creditor", "price"))
+    return (
+        prices.groupBy(*item)
+        .agg(F.count("*").alias("creditors"), F.sum("units").alias("units"), F.sum("spend").alias("spend"), best.alias("best"))
+        .where("creditors > 1")
+        .select(*item, "creditors", "units", "spend", F.col("best.creditor").alias("best_creditor"),
+                F.col("best.price").alias("best_price"), (F.col("spend") - F.col("best.price") * F.col("units")).alias("saving")))

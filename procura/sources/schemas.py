@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve purchasing tables.
+"""Declared schemas of the thirteen purchasing tables.
 
 Tables are always read with these schemas, never with an inferred one, so a
 malformed extract fails at read time instead of silently changing a type.
@@ -61,6 +61,10 @@ PAYMENT_TERMS = _schema(
     ("blocked", I), ("amount", D), ("due_date", T),
 )
 
+PAYMENTS = _schema(
+    ("id", L), ("company_code", S), ("creditor", S), ("term_id", L), ("amount", D), ("paid_at", T),
+)
+
 JOURNALS = _schema(
     ("company_code", S), ("journal", S), ("abbreviation", S), ("name", S), ("type", S),
 )
@@ -90,6 +94,7 @@ SCHEMAS: dict[str, StructType] = {
     "articles": ARTICLES,
     "vat_codes": VAT_CODES,
     "payment_terms": PAYMENT_TERMS,
+    "payments": PAYMENTS,
     "journals": JOURNALS,
     "journal_entries": JOURNAL_ENTRIES,
     "captured_invoices": CAPTURED_INVOICES,

@@ -19,7 +19,7 @@ from procura.sources.schemas import SCHEMAS
 from procura.sources.tables import PER_COMPANY, check_company_codes
 
 CO = "company_code"
-STORE_TABLES = tuple(sorted(PER_COMPANY - {"companies"}))
+STORE_TABLES = tuple(sorted(PER_COMPANY - {"companies", "payments"}))
 
 
 class MissingStoreError(FileNotFoundError):

@@ -34,7 +34,7 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def load_tables(
     spark: SparkSession, base_dir: str, names: Iterable[str] | None = None
 ) -> dict[str, DataFrame]:
-    """Read several tables (all twelve by default) into a name -> DataFrame mapping."""
+    """Read several tables (all by default) into a name -> DataFrame mapping."""
     return {n: load_table(spark, base_dir, n) for n in (names or SCHEMAS)}
 
 
@@ -42,7 +42,7 @@ def load_tables(
 # restricting it would change which company an employee resolves to.
 PER_COMPANY = frozenset({
     "ledger", "order_lines", "order_headers", "supplier_items", "articles", "vat_codes",
-    "payment_terms", "journals", "journal_entries", "companies",
+    "payment_terms", "payments", "journals", "journal_entries", "companies",
 })
 
 
