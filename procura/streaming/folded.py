@@ -67,7 +67,9 @@ LOG = StructType([StructField("version", LongType()), StructField("delivery", St
 
 
 def _note(spark: SparkSession, totals: Totals, version: int, delivery: str, folded: bool) -> None:
-    spark.createDataFrame([(version, delivery, folded)], LOG).coalesce(1).write.mode("append").parquet(f"{totals.root}/log")
+    values = (version, delivery, folded)
+    (spark.range(1, numPartitions=1).select(*(F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, LOG)))
+     .write.mode("append").parquet(f"{totals.root}/log"))
 
 
 def _stored(spark: SparkSession, totals: Totals) -> DataFrame:
