@@ -21,6 +21,7 @@ from procura.plans import (
     analytics,
     approx,
     controls,
+    forecast,
     history,
     invoices,
     journals,
@@ -30,6 +31,7 @@ from procura.plans import (
     names,
     open_receipts,
     payments,
+    proposals,
     quality,
     sequence,
 )
@@ -304,6 +306,12 @@ def open_receipts_by_line_rows(spark: SparkSession, base: str) -> DataFrame:
     return open_receipts.open_receipts_by_line_rows(_goods_ledger(spark, base), _masters(spark, base))
 
 
+def captured_invoice_proposals(spark: SparkSession, base: str) -> DataFrame:
+    """The open order or delivery that each captured supplier invoice probably settles."""
+    return proposals.invoice_proposals(
+        *_t(spark, base, "captured_invoices", "employee_companies"), open_receipts_by_line_rows(spark, base))
+
+
 def receipt_group_values(spark: SparkSession, base: str) -> DataFrame:
     """Received goods per order, direction and item, valued at order-line prices."""
     return open_receipts.receipt_group_values(_current(spark, base), _masters(spark, base))
@@ -437,6 +445,11 @@ def payment_release_check(spark: SparkSession, base: str) -> DataFrame:
     return controls.payment_release_check(load_table(spark, base, "payment_terms"), _current(spark, base))
 
 
+def payment_date_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """When each payment term unpaid at the start of 2025 will be paid, learned from the payments before."""
+    return forecast.forecast_payments(*_t(spark, base, "payment_terms", "payments"), run_dir(spark, "payment_date_forecast"))
+
+
 def payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """What was paid on every payment term, and where its recorded status says otherwise."""
     return payments.reconcile_payments(*_t(spark, base, "payment_terms", "payments"), run_dir(spark, "payment_reconciliation"))

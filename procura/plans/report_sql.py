@@ -3,11 +3,13 @@
 Each ``sql/NAME.sql`` states report NAME's result in plain SQL over the raw
 tables (registered as views under their table names), written without
 regard to the DataFrame code.  The test suite runs them on DuckDB and
-compares the rows with the Spark result.
+compares the rows with the Spark result.  ``{OTHER}`` stands for the
+statement of report OTHER.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
@@ -18,7 +20,7 @@ def available() -> list[str]:
 
 
 def statement(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    return re.sub(r"\{([a-z_]+)\}", lambda other: statement(other[1]), (SQL_DIR / f"{name}.sql").read_text())
 
 
 def all_statements() -> dict[str, str]:
