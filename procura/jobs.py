@@ -65,13 +65,23 @@ def _current(spark: SparkSession, base: str, companies=None) -> DataFrame:
 
 
 def _goods_ledger(spark: SparkSession, base: str, companies=None) -> DataFrame:
-    """The current lines of the goods-received account, written once for one run of a report.
+    """The current lines of the goods-received account.
 
-    The open-receipts reports read these lines up to six times; each run
-    takes them from the extract afresh.
+    A newer version may have moved a line to another account, so all lines
+    are compared; those of other accounts bring only their id and time along.
     """
+    ledger = load_table(spark, base, "ledger")
+    if companies is not None:
+        ledger = ledger.where(F.col(CO).isin(companies))
+    own = F.col("account") == GOODS_RECEIVED_ACCOUNT
+    kept = ("id", "modified_at", "account")
+    return current_ledger(ledger.select(*(c if c in kept else F.when(own, F.col(c)).alias(c) for c in LEDGER.names))).where(own)
+
+
+def _stored_goods_ledger(spark: SparkSession, base: str, companies=None) -> DataFrame:
+    """The same lines, written once for one run of a report that reads many columns of them many times."""
     path = run_dir(spark, "goods_ledger")
-    _current(spark, base, companies).where(F.col("account") == GOODS_RECEIVED_ACCOUNT).write.parquet(path)
+    _goods_ledger(spark, base, companies).write.parquet(path)
     return spark.read.schema(LEDGER).parquet(path)
 
 
@@ -235,17 +245,17 @@ def _masters(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return {n: load_table(spark, base, n) for n in MASTER_TABLES}
 
 
-def _for_companies(spark: SparkSession, base: str, companies) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Current ledger and master tables, restricted to ``companies`` when given.
+def _for_companies(spark: SparkSession, base: str, companies, ledger=_goods_ledger) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Current ledger (as ``ledger`` reads it) and master tables, restricted to ``companies`` when given.
 
     The restriction is applied to every input (an ``IN`` filter that reaches
     each scan), after checking the codes against the company registry.
     """
     masters = _masters(spark, base)
     if companies is None:
-        return _goods_ledger(spark, base), masters
+        return ledger(spark, base), masters
     wanted = check_company_codes(load_table(spark, base, "companies"), companies)
-    return _goods_ledger(spark, base, wanted), {n: df.where(F.col(CO).isin(wanted)) for n, df in masters.items()}
+    return ledger(spark, base, wanted), {n: df.where(F.col(CO).isin(wanted)) for n, df in masters.items()}
 
 
 def open_receipt_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -274,7 +284,7 @@ def open_receipts_by_line(spark: SparkSession, base: str, flt: ReceiptFilter = R
                           companies=None) -> DataFrame:
     """The line-level open-receipts report: packs, price, VAT and amounts outstanding
     (for the given company codes only, when given)."""
-    return open_receipts.open_receipts_by_line(*_for_companies(spark, base, companies), flt)
+    return open_receipts.open_receipts_by_line(*_for_companies(spark, base, companies, _stored_goods_ledger), flt)
 
 
 def open_receipt_groups(spark: SparkSession, base: str) -> DataFrame:
@@ -303,7 +313,7 @@ def open_receipts_by_item_filtered(spark: SparkSession, base: str, order_no: str
 
 def open_receipts_by_line_rows(spark: SparkSession, base: str) -> DataFrame:
     """The line-level report for accounting, with the greatest values that a receipt's matches allow."""
-    return open_receipts.open_receipts_by_line_rows(_goods_ledger(spark, base), _masters(spark, base))
+    return open_receipts.open_receipts_by_line_rows(_stored_goods_ledger(spark, base), _masters(spark, base))
 
 
 def captured_invoice_proposals(spark: SparkSession, base: str) -> DataFrame:
@@ -612,7 +622,7 @@ def report_replies_export(spark: SparkSession, base: str, root: str | None = Non
 
     A new run under the same ``root`` replaces the replies of the last one.
     """
-    goods, masters = _goods_ledger(spark, base), _masters(spark, base)
+    goods, masters = _stored_goods_ledger(spark, base), _masters(spark, base)
     reports = {
         "invoices": invoices.invoice_list_all_companies(*_t(spark, base, "captured_invoices", "employee_companies")),
         "journals": journal_list(spark, base),
