@@ -26,6 +26,7 @@ PARTS = 4
 PART_BITS = 64 // PARTS
 TILE = 2048  # fingerprints in a tile, about
 ROWS = 128   # of a tile, compared at once
+LANE = 16    # tiles of one code that meet the others in one place
 
 
 def fingerprint(text: bytes, shingle_words: int, seed: int) -> int:
@@ -124,11 +125,15 @@ def near_links(distinct: DataFrame, radius: int) -> DataFrame:
     valid = F.lit(True)
     for i in range(PARTS):
         valid = valid & (count[i] + F.col(f"shift.s{i}")).between(0, PART_BITS)
+    # A common code has many tiles: they stand in lanes, each of which all near tiles visit.
+    lane = F.floor(F.col("tile") / LANE).alias("lane")
+    lanes = tiles.select("code", lane).distinct()
     visitors = (tiles.withColumn("shift", F.explode(shifts)).where(valid)
                 .select((F.col("code") + F.col("shift.by")).alias("code"), F.col("shift.by").alias("by"),
-                        F.col("tile").alias("other"), F.col("members").alias("others")))
-    meets = (tiles.join(visitors, "code").where((F.col("by") != 0) | (F.col("other") <= F.col("tile")))
-             .select("members", "others"))
+                        F.col("tile").alias("other"), F.col("members").alias("others"))
+                .join(lanes, "code"))
+    meets = (tiles.select("code", lane, "tile", "members").join(visitors, ["code", "lane"])
+             .where((F.col("by") != 0) | (F.col("other") <= F.col("tile"))).select("members", "others"))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
