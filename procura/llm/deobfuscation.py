@@ -1,14 +1,17 @@
 """Restoring disguised words through a noisy channel.
 
-Writers hide words behind look-alike characters, separators and repeated
-letters.  Each disguised token is a lattice of readings; the Viterbi path
-under a character language model of the corpus is the restored text.
+Writers hide words behind look-alike characters, separators, spaces and
+repeated letters.  Disguised text is a lattice of readings of its characters;
+the Viterbi path is the restored text.  A word on the path is as likely as the
+character language model of the corpus makes it or, if it is a usual word, as
+its frequency does.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +28,8 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7":
 # Costs of the channel, as negative logarithms.
 # A look-alike is rarely mere punctuation, and a separator rarely a gap between words.
 LOOKALIKE_COST, LITERAL_COST, GAP_COST, DROP_COST, REPEAT_COST = 1.0, 8.0, 3.0, 0.7, 4.0
+SPACE_COST = 2.0  # of a space inside a word
+BLOCK = 4096      # bytes decoded at once, so that memory stays bounded
 
 # The model's alphabet: 0 a word's border, 1 to 26 the letters, 27 any byte of another letter.
 SIZE = 28
@@ -32,8 +37,10 @@ CODES = np.zeros(256, np.int64)
 CODES[ord("a") : ord("z") + 1] = CODES[ord("A") : ord("Z") + 1] = np.arange(1, 27)
 CODES[128:] = 27
 
-# A token is disguised if a look-alike or separator precedes a letter, or a letter stands three times in a row.
-DISGUISED = re.compile(rb"[0-9@$!|+(&*#._~^=-][^a-z]*[a-z]|([a-z])\1\1")
+LETTERS = [bytes((b,)) for b in range(256)]
+
+# A token is disguised if a look-alike or separator precedes a letter or ends a word, or a letter stands three times in a row.
+DISGUISED = re.compile(rb"[0-9@$!|+(&*#._~^=-][^a-z]*[a-z]|[a-z][013-9@$]{1,2}$|([a-z])\1\1")
 
 
 def letter_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -70,38 +77,104 @@ def readings(byte: int) -> tuple[tuple[int, int, float], ...]:
     char = chr(byte)
     if CODES[byte]:
         return ((byte, int(CODES[byte]), 0.0),)
-    letters = tuple((ord(c), int(CODES[ord(c)]), LOOKALIKE_COST + np.log(len(LOOKALIKES[char]))) for c in LOOKALIKES.get(char, ""))
+    if char == " ":
+        return ((32, 0, 0.0), (0, -1, SPACE_COST))
+    letters = tuple((ord(c), int(CODES[ord(c)]), LOOKALIKE_COST + float(np.log(len(LOOKALIKES[char])))) for c in LOOKALIKES.get(char, ""))
     return (*letters, (32, 0, LITERAL_COST if letters else GAP_COST), (0, -1, LITERAL_COST if letters else DROP_COST))
 
 
-def restore(token: bytes, model: np.ndarray) -> bytes:
-    """The most likely reading of a lower-case token; it may fall into several words."""
-    best = {(0, 0): 0.0}
-    trail = []
+def lattice(text: bytes) -> Iterator[tuple[tuple[int, int, float], ...]]:
+    """The readings of each byte in turn; of a row of equal letters, the third is more likely noise than meant."""
     previous, run = -1, 0
-    for byte in token:
+    for byte in text:
         run = run + 1 if byte == previous else 1
         previous = byte
-        options = readings(byte)
         if run > 1 and CODES[byte]:
-            # The third of a row of equal letters is more likely noise than meant.
-            options = ((byte, int(CODES[byte]), REPEAT_COST if run > 2 else 0.0), (0, -1, 0.0 if run > 2 else REPEAT_COST / 2))
-        new: dict[tuple[int, int], float] = {}
-        back = {}
-        for state, cost in best.items():
-            for written, code, extra in options:
-                if code < 0 or code == 0 == state[1]:
-                    to, total, written = state, cost + extra, 0
-                else:
-                    to, total = (state[1], code), cost + extra + model[state[0], state[1], code]
-                if total < new.get(to, np.inf):
-                    new[to], back[to] = total, (state, written)
-        best = new
-        trail.append(back)
-    state = min(best, key=lambda s: best[s] + model[s[0], s[1], 0])
-    out = bytearray()
-    for back in reversed(trail):
-        state, written = back[state]
-        if written:
+            noise = run > 2
+            yield (byte, int(CODES[byte]), REPEAT_COST if noise else 0.0), (0, -1, 0.0 if noise else REPEAT_COST / 2)
+        else:
+            yield readings(byte)
+
+
+@dataclass
+class Restorer:
+    """Restores lower-case text under a character model and the costs of usual words."""
+
+    letters: np.ndarray
+    usual: dict[bytes, float]
+    beginnings: set[bytes] = field(default_factory=set)
+
+    def __post_init__(self) -> None:
+        self.costs, self.codes = self.letters.tolist(), CODES.tolist()
+        self.beginnings.update(word[:n] for word in self.usual for n in range(1, len(word) + 1))
+
+    def may_join(self, words: list[bytes]) -> bool:
+        """Whether neighbours among the words of a text can be likelier as one word, so that decoding them pays."""
+        for i, (left, right) in enumerate(zip(words, words[1:])):
+            if len(left) == len(right) == 1 or DISGUISED.search(left) or DISGUISED.search(right):
+                return True
+            # As one usual word of two or more pieces ...
+            whole, apart = left, self.usual.get(left, np.inf)
+            for piece in words[i + 1 :]:
+                whole, apart = whole + piece, apart + self.usual.get(piece, np.inf) - SPACE_COST
+                if whole not in self.beginnings:
+                    break
+                if self.usual.get(whole, np.inf) < apart:
+                    return True
+            # ... or as a word spelled by letters, where only those beside the space matter.
+            costs, a, b = self.costs, self.codes[left[-2]] if len(left) > 1 else 0, self.codes[left[-1]]
+            c, d = self.codes[right[0]], self.codes[right[1]] if len(right) > 1 else 0
+            if costs[a][b][c] + costs[b][c][d] + SPACE_COST < costs[a][b][0] + costs[b][0][c] + costs[0][c][d]:
+                return True
+        return False
+
+    def restore(self, text: bytes) -> bytes:
+        """The most likely reading of a text; it may fall into other words than its spaces show.
+
+        Texts beyond ``BLOCK`` bytes are read block by block.
+        """
+        return b" ".join(self._restore(text[lo : lo + BLOCK]) for lo in range(0, len(text), BLOCK))
+
+    def _restore(self, text: bytes) -> bytes:
+        # A state is the last two codes and, inside a word that is read as a usual one, its beginning;
+        # a word that is spelled by letters has None.  Each keeps its cost and the path to it.
+        costs, usual, beginnings = self.costs, self.usual, self.beginnings
+        best: dict[tuple, tuple] = {(0, 0, b""): (0.0, None)}
+        for options in (*lattice(text), ((32, 0, 0.0),)):  # the end closes the last word
+            new: dict[tuple, tuple] = {}
+            for state, (cost, path) in best.items():
+                before, last, stem = state
+                for written, code, extra in options:
+                    total = cost + extra
+                    if code < 0 or code == 0 == last:  # nothing is written
+                        if state not in new or total < new[state][0]:
+                            new[state] = total, path
+                        continue
+                    if not code:
+                        if stem is None:
+                            total += costs[before][last][0]
+                        elif stem in usual:
+                            total += usual[stem]
+                        else:
+                            continue
+                        to = last, 0, b""
+                    else:
+                        if stem is not None:
+                            longer = stem + LETTERS[written]
+                            if longer in beginnings:
+                                to = last, code, longer
+                                if to not in new or total < new[to][0]:
+                                    new[to] = total, (written, path)
+                            if stem:
+                                continue
+                        total += costs[before][last][code]
+                        to = last, code, None
+                    if to not in new or total < new[to][0]:
+                        new[to] = total, (written, path)
+            best = new
+        _, path = min(best.values(), key=lambda found: found[0])
+        out = bytearray()
+        while path:
+            written, path = path
             out.append(written)
-    return bytes(reversed(out))
+        return bytes(reversed(out)).rstrip()
