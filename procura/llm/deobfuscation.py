@@ -108,25 +108,33 @@ class Restorer:
         self.costs, self.codes = self.letters.tolist(), CODES.tolist()
         self.beginnings.update(word[:n] for word in self.usual for n in range(1, len(word) + 1))
 
-    def may_join(self, words: list[bytes]) -> bool:
-        """Whether neighbours among the words of a text can be likelier as one word, so that decoding them pays."""
+    def joinable(self, words: list[bytes]) -> Iterator[list[bytes]]:
+        """Runs of neighbours among the words of a text that can be likelier joined; decoding others can't pay."""
+        costs, codes, usual = self.costs, self.codes, self.usual
+        signs = [DISGUISED.search(word) for word in words]
+        begin, reach = 0, 0  # where the run began, and the last word that it must hold
         for i, (left, right) in enumerate(zip(words, words[1:])):
-            if len(left) == len(right) == 1 or DISGUISED.search(left) or DISGUISED.search(right):
-                return True
-            # As one usual word of two or more pieces ...
-            whole, apart = left, self.usual.get(left, np.inf)
-            for piece in words[i + 1 :]:
-                whole, apart = whole + piece, apart + self.usual.get(piece, np.inf) - SPACE_COST
+            # Two or more pieces may be one usual word ...
+            whole, apart = left, usual.get(left, np.inf)
+            for end in range(i + 1, len(words)):
+                whole, apart = whole + words[end], apart + usual.get(words[end], np.inf) - SPACE_COST
                 if whole not in self.beginnings:
                     break
-                if self.usual.get(whole, np.inf) < apart:
-                    return True
-            # ... or as a word spelled by letters, where only those beside the space matter.
-            costs, a, b = self.costs, self.codes[left[-2]] if len(left) > 1 else 0, self.codes[left[-1]]
-            c, d = self.codes[right[0]], self.codes[right[1]] if len(right) > 1 else 0
-            if costs[a][b][c] + costs[b][c][d] + SPACE_COST < costs[a][b][0] + costs[b][0][c] + costs[0][c][d]:
-                return True
-        return False
+                if usual.get(whole, np.inf) < apart:
+                    reach = max(reach, end)
+            if reach <= i:
+                # ... or a word spelled by letters, where only those beside the space matter.
+                a, b = codes[left[-2]] if len(left) > 1 else 0, codes[left[-1]]
+                c, d = codes[right[0]], codes[right[1]] if len(right) > 1 else 0
+                if (len(left) == len(right) == 1 or signs[i] or signs[i + 1]
+                        or costs[a][b][c] + costs[b][c][d] + SPACE_COST < costs[a][b][0] + costs[b][0][c] + costs[0][c][d]):
+                    reach = i + 1
+            if reach <= i:
+                if begin < i:
+                    yield words[begin : i + 1]
+                begin = i + 1
+        if begin < len(words) - 1:
+            yield words[begin:]
 
     def restore(self, text: bytes) -> bytes:
         """The most likely reading of a text; it may fall into other words than its spaces show.
