@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from procura.plans import (
     models,
     names,
     open_receipts,
+    order_items,
     payments,
     proposals,
     quality,
@@ -588,6 +590,15 @@ def ledger_lookup_store(spark: SparkSession, base: str) -> DataFrame:
     return lookup_store.search_costs(spark.read.schema(LEDGER).parquet(path))
 
 
+def order_item_store(spark: SparkSession, base: str) -> DataFrame:
+    """Store order lines and goods bookings by order item; what each item has ordered, received and invoiced."""
+    path = run_dir(spark, "order_item_store")
+    buckets = order_items.bucket_count(load_table(spark, base, "ledger").count())
+    store = order_items.write_store(load_table(spark, base, "order_lines"), _goods_ledger(spark, base), path,
+                                    f"order_items_{os.path.basename(path)}", buckets)
+    return order_items.positions(spark, store)
+
+
 def ledger_classified(spark: SparkSession, base: str) -> DataFrame:
     """Write the classified current ledger partitioned by company and read it back."""
     df = maintenance.ledger_classified(_current(spark, base))
