@@ -1,19 +1,5 @@
 """Intermediate tables written to the session's shared folder."""
 
-from __future__ import annotations
+from procura.sources.storage import store
 
-from pyspark.sql import DataFrame
-
-from procura.sources.storage import run_dir
-
-
-def store(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once and read it back.
-
-    Later steps neither repeat its work nor depend on the executors that did
-    it, and Spark plans joins with its real size.
-    """
-    spark = df.sparkSession
-    path = run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["store"]

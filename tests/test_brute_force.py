@@ -69,6 +69,19 @@ def test_name_clusters_follow_long_chains(spark):
     assert got["unrelated"] == ("unrelated", 1)
 
 
+def test_name_clusters_are_planned_with_real_sizes(spark, capsys):
+    # Made-up names in a chain that takes several rounds; estimated sizes must not multiply from round to round.
+    from pyspark.sql import functions as F
+
+    from procura.plans.names import creditor_name_clusters
+
+    found = creditor_name_clusters(spark.range(40).select(F.expr("repeat('x', cast(id as int) + 1)").alias("creditor_name")))
+    assert [tuple(r) for r in found.select("cluster", "size").distinct().collect()] == [("x", 40)]
+    found.explain(mode="cost")
+    plan = capsys.readouterr().out
+    assert "sizeInBytes=" in plan and "E+" not in plan
+
+
 def _exact_distinct_items(folder):
     import duckdb
 
