@@ -1,9 +1,8 @@
-"""Approximate statistics: quantiles and distinct counts from sketches, in one pass.
+"""Statistics that may be approximate: quantiles, distinct counts and heavy items.
 
-``percentile_approx`` (a Greenwald-Khanna style summary) and
-``approx_count_distinct`` (HyperLogLog++) merge partial sketches map side,
-so a company or creditor with a third of all rows adds one sketch per map
-task to the shuffle, never its rows.
+``percentile_approx`` (a Greenwald-Khanna style summary) merges partial
+sketches map side, so a company or creditor with a third of all rows adds one
+sketch per map task to the shuffle, never its rows.
 """
 
 from __future__ import annotations
@@ -40,14 +39,16 @@ def lead_time_quantiles(
     )
 
 
-def distinct_items_per_creditor(
-    current: DataFrame, account: str = GOODS_RECEIVED_ACCOUNT, rsd: float = 0.01
-) -> DataFrame:
-    """Approximate number of distinct items each creditor delivered, per company."""
+def distinct_items_per_creditor(current: DataFrame, account: str = GOODS_RECEIVED_ACCOUNT) -> DataFrame:
+    """Number of distinct items each creditor delivered, per company.
+
+    A sketch within a hundredth takes 13 KB for every creditor in every task,
+    more than the few items of most creditors.  So items are made distinct
+    first, in rows that spill, and then counted: the number is exact.
+    """
     receipts = current.where(is_receipt(account) & F.col("item").isNotNull())
-    return receipts.groupBy(CO, "creditor").agg(
-        F.approx_count_distinct("item", rsd).cast("double").alias("items")
-    )
+    return (receipts.select(CO, "creditor", "item").distinct()
+            .groupBy(CO, "creditor").agg(F.count("item").cast("double").alias("items")))
 
 
 def heavy_items(current: DataFrame, account: str = GOODS_RECEIVED_ACCOUNT, min_share: float = 0.01) -> DataFrame:

@@ -106,6 +106,19 @@ def test_distinct_items_within_five_percent(spark, dataset):
         assert abs(got[k] - n) <= 0.05 * n
 
 
+def test_distinct_items_keep_no_sketch_per_creditor(spark, capsys):
+    from procura.plans.approx import distinct_items_per_creditor
+
+    # Made-up receipts: creditor c delivered the items 0 to c, each of them twice.
+    rows = [("100", f"C{c}", f"P{i}") for c in range(60) for i in range(c + 1)] * 2 + [("100", None, "P1"), ("100", "C0", None)]
+    receipts = spark.createDataFrame(rows, "company_code string, creditor string, item string").selectExpr(
+        "*", "'N' AS kind", "'A' AS subtype", "'   300002' AS account")
+    found = distinct_items_per_creditor(receipts)
+    assert {r.creditor: r.items for r in found.collect()} == {None: 1.0} | {f"C{c}": c + 1.0 for c in range(60)}
+    found.explain()
+    assert "approx_count_distinct" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_lead_time_quantiles_rank_bounds(spark, dataset):
     import duckdb
