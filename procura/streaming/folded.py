@@ -60,7 +60,7 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
 
 LOG = StructType([StructField("version", LongType()), StructField("delivery", StringType()), StructField("folded", BooleanType())])
