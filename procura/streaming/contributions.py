@@ -10,6 +10,10 @@ changes into the stored totals.  The work per micro-batch grows with the
 batch, not with the ledger: the state lives in the checkpoint (use the
 RocksDB state store provider for large ledgers), the totals table has one
 row per group.
+
+Python runs once per changed line.  That suits a trickle of lines whose changes
+other streams follow; totals over large deliveries are kept by
+:mod:`procura.streaming.live_tables` with built-in functions alone.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ date micro-batch by micro-batch.
 Each micro-batch is merged into stored state with ``foreachBatch``:
 
 * the current ledger: per id the row with the greatest modified_at;
-* running totals (see :mod:`procura.streaming.contributions`): for every
+* running totals (see :mod:`procura.streaming.live_tables`): for every
   line whose current version changes, its old contribution is subtracted
   and its new one added, so a later version replaces the earlier one and a
   repeated delivery counts once.

@@ -1,4 +1,4 @@
-"""Two tables that follow the ledger: the board of purchase orders and the spend cube."""
+"""Tables that follow the ledger: the board of purchase orders, the spend cube, daily activity and units per order item."""
 
 from __future__ import annotations
 
@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from procura.functions.exprs import GOODS_RECEIVED_ACCOUNT, month_text
 from procura.operators.ledger import is_approved_order, is_invoice, is_order, is_receipt
 from procura.streaming.folded import Totals, apply_delivery, read_totals
+from procura.streaming.ledger_stream import (
+    ACTIVITY_KEYS,
+    ORDER_ITEM_KEYS,
+    daily_activity_contribution,
+    order_item_contribution,
+)
 
 CO = "company_code"
 EXACT = "decimal(38,10)"  # sums that leave nothing behind when a share is taken back
@@ -68,6 +74,31 @@ def read_spend_cube(spark: SparkSession, cube: Totals) -> DataFrame:
                                            F.col("amount").cast("double").alias("amount"))
 
 
+def _in_buckets(root: str, keys: list[str], share: Callable[[DataFrame], DataFrame], buckets: int = 4) -> Totals:
+    """Totals by ``keys`` in parts of about the same size."""
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    return Totals(root, ("bucket",), ("bucket", *keys), lambda rows: share(rows).withColumn("bucket", bucket))
+
+
+def daily_activity(root: str) -> Totals:
+    """Lines and units booked per company, day and line class."""
+    return _in_buckets(root, ACTIVITY_KEYS, daily_activity_contribution)
+
+
+def read_daily_activity(spark: SparkSession, activity: Totals) -> DataFrame:
+    return read_totals(spark, activity).select(*ACTIVITY_KEYS, F.col("n").alias("lines"), F.col("units").cast("double").alias("units"))
+
+
+def order_item_units(root: str) -> Totals:
+    """Ordered, received and invoiced units per order item."""
+    return _in_buckets(root, ORDER_ITEM_KEYS, order_item_contribution)
+
+
+def read_order_item_units(spark: SparkSession, units: Totals) -> DataFrame:
+    return read_totals(spark, units).select(
+        *ORDER_ITEM_KEYS, *(F.col(c).cast("double").alias(c) for c in ("ordered_units", "received_units", "invoiced_units")))
+
+
 def folding_step(totals: Totals) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that brings ``totals`` up to date; running a batch again changes nothing."""
     return lambda batch, _: apply_delivery(totals, batch)

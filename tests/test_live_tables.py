@@ -76,3 +76,15 @@ def test_a_delivery_that_died_half_way_is_finished_by_the_next(spark, tmp_path,
     monkeypatch.setattr(folded, "_note", note)
     folded.apply_delivery(cube, spark.createDataFrame([line(2), line(4)], LEDGER))
     assert sorted((r.company_code, r.lines) for r in live_tables.read_spend_cube(spark, cube).collect()) == [("100", 3), ("200", 1)]
+
+
+@pytest.mark.parametrize("table, read, expected", [
+    (live_tables.daily_activity, live_tables.read_daily_activity,
+     {("100", DAY.date(), "invoice", 1, 1.0), ("100", DAY.date(), "receipt", 1, -4.0)}),
+    (live_tables.order_item_units, live_tables.read_order_item_units, {("100", "PO1", "P1", 0.0, 0.0, 1.0), ("100", "PO2", "P1", 0.0, 4.0, 0.0)})])
+def test_running_totals_take_back_older_versions(spark, tmp_path, table, read, expected):
+    totals = table(str(tmp_path))
+    receipt = line(2, 1, subtype="A", units=-4.0, order_no="PO2")
+    for delivery in ([line(1), line(1), line(2, subtype="A", units=-3.0)], [receipt], [receipt, line(2, subtype="A", units=-9.0)]):
+        folded.apply_delivery(totals, spark.createDataFrame(delivery, LEDGER))
+    assert {tuple(r) for r in read(spark, totals).collect()} == expected
