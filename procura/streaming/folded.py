@@ -19,14 +19,14 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from procura.operators.joins import null_safe_join
-from procura.operators.ledger import latest_per_key
 from procura.sources.schemas import LEDGER
 
+MOST_TASKS = 64  # that write small parts side by side
+
 
 @dataclass(frozen=True)
 class Totals:
@@ -34,13 +34,15 @@ class Totals:
 
     ``share`` maps ledger rows to id, modified_at, the ``keys`` of the row they
     add to, and measures.  It keeps every row; the measure ``n`` is 1 where a
-    row counts, else 0.  ``parts`` are the keys that name the folders.
+    row counts, else 0.  ``parts`` are the keys that name the folders.  Where
+    these are many and ``small``, each is written by one task, side by side.
     """
 
     root: str
     parts: tuple[str, ...]
     keys: tuple[str, ...]
     share: Callable[[DataFrame], DataFrame]
+    small: bool = False
 
 
 @lru_cache(maxsize=64)
@@ -84,45 +86,71 @@ def read_totals(spark: SparkSession, totals: Totals) -> DataFrame:
     return _stored(spark, totals).where("n <> 0").drop("version")
 
 
-def _fold(spark: SparkSession, totals: Totals, version: int, delivery: str, again: bool) -> None:
-    """Add what a delivery's lines changed to the stored parts; ``again`` skips those that have it already."""
+def _fold(spark: SparkSession, totals: Totals, delivery: str, again: bool) -> None:
+    """Add what noted lines changed to the stored parts, version by version; ``again`` skips parts that have it already."""
     schema, measures = _schema(spark, totals), _measures(spark, totals)
-    lines = spark.read.schema(StructType([*schema.fields, StructField("old", schema)])).parquet(
-        f"{totals.root}/lines/delivery={delivery}")
+    # Folders name the versions: constants would have Spark compile the same steps anew for each of them.
+    lines = (spark.read.schema(StructType([*schema.fields, StructField("old", schema), StructField("version", LongType())]))
+             .parquet(f"{totals.root}/lines/delivery={delivery}"))
     sums = [F.sum(m).cast(schema[m].dataType).alias(m) for m in measures]
-    withdrawn = lines.where("old IS NOT NULL").select("old.*").withColumns({m: -F.col(m) for m in measures})
-    changes = (lines.drop("old").unionByName(withdrawn).groupBy(*totals.keys).agg(*sums)
-               .where(" OR ".join(f"{m} <> 0" for m in measures)))
-    stored = _stored(spark, totals)
-    if again:
-        changes = null_safe_join(changes, stored.where(F.col("version") >= version).select(*totals.parts).distinct(),
-                                 totals.parts, "left_anti")
-    touched = changes.select(*totals.parts).distinct()
-    after = (null_safe_join(stored.drop("version"), touched, totals.parts, "left_semi").unionByName(changes)
-             .groupBy(*totals.keys).agg(*sums).withColumn("version", F.lit(version).cast("long")))
-    # Rebalanced by part, a part is one file unless it is large.
-    (after.hint("rebalance", *totals.parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*totals.parts).parquet(f"{totals.root}/totals"))
-    _note(spark, totals, version, delivery, True)
+    changed = " OR ".join(f"{m} <> 0" for m in measures)
+    withdrawn = lines.where("old IS NOT NULL").select("old.*", "version").withColumns({m: -F.col(m) for m in measures})
+    shares = lines.drop("old").unionByName(withdrawn).where(changed).select(*totals.keys, *measures, "version")
+
+    # Parts travel as hashes, never more of them than there are folders to write.
+    part = F.xxhash64(*totals.parts)
+    touched: dict[int, list[int]] = {}
+    for row in (shares.groupBy("version", *totals.keys).agg(*sums).where(changed)
+                .select("version", part.alias("part")).distinct().collect()):
+        touched.setdefault(row.version, []).append(row.part)
+    done = dict(_stored(spark, totals).groupBy(part).agg(F.max("version")).collect()) if again else {}
+    for version in sorted(touched):
+        parts = [p for p in touched[version] if done.get(p, 0) < version]
+        if not parts:
+            continue
+        rows = _stored(spark, totals).unionByName(shares.where(F.col("version") == version)).where(part.isin(*parts))
+        if totals.small:
+            rows = rows.repartition(min(len(parts), MOST_TASKS), *totals.parts)
+        after = rows.groupBy(*totals.keys).agg(*sums, F.max("version").alias("version"))
+        if not totals.small:
+            after = after.hint("rebalance", *totals.parts)  # a part is one file unless it is large
+        (after.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*totals.parts).parquet(f"{totals.root}/totals"))
 
 
 def apply_delivery(totals: Totals, delivery: DataFrame) -> None:
     """Bring the stored totals up to date with a delivery of ledger rows."""
-    spark = delivery.sparkSession
+    apply_deliveries(totals, delivery, F.lit(1), 1)
+
+
+def apply_deliveries(totals: Totals, rows: DataFrame, number: Column, count: int) -> None:
+    """Apply deliveries that wait, one after the other: ``number`` (1 to ``count``) is the delivery of each of the ``rows``.
+
+    All lines are compared with their earlier versions at once; the totals are
+    stored after each delivery.
+    """
+    spark = rows.sparkSession
     schema = _schema(spark, totals)
-    log = _read(spark, f"{totals.root}/log", LOG)
-    last = log.orderBy(F.desc("version"), F.desc("folded")).first()
-    if last and not last.folded:
-        _fold(spark, totals, last.version, last.delivery, again=True)
-
-    # The version of each delivered line that counts so far.
-    newest = totals.share(latest_per_key(delivery, ["id"]))
-    lines = _read(spark, f"{totals.root}/lines", StructType([*schema.fields, StructField("delivery", StringType())]))
-    lines = lines.join(log.select("delivery"), "delivery", "left_semi").drop("delivery")
-    known = (lines.join(newest.select("id"), "id", "left_semi").groupBy("id")
-             .agg(F.max_by(F.struct(*schema.names), "modified_at").alias("old")))
-    own, version = uuid.uuid4().hex, last.version + 1 if last else 1
-    (newest.join(known, "id", "left").where("old IS NULL OR modified_at > old.modified_at")
-     .write.parquet(f"{totals.root}/lines/delivery={own}"))
-    _note(spark, totals, version, own, False)
-    _fold(spark, totals, version, own, again=False)
+    log = sorted(_read(spark, f"{totals.root}/log", LOG).collect())
+    last = log[-1].version if log else 0
+    if log and not log[-1].folded:
+        _fold(spark, totals, log[-1].delivery, again=True)
+        _note(spark, totals, last, log[-1].delivery, True)
+
+    lines = _read(spark, f"{totals.root}/lines",
+                  StructType([*schema.fields, StructField("delivery", StringType()), StructField("version", LongType())]))
+    known = (lines.where(F.col("delivery").isin(*{entry.delivery for entry in log})).drop("delivery")
+             .join(rows.select("id"), "id", "left_semi"))
+    # A share keeps its line's id as it is, so the version travels in it.
+    new = (totals.share(rows.withColumn("id", F.struct("id", (number + last).cast("long").alias("version"))))
+           .withColumns({"version": F.col("id.version"), "id": F.col("id.id")}))
+    # What counted before each line: the newest of the earlier deliveries, or of its own.
+    before = Window.partitionBy("id").orderBy("version", F.desc("modified_at")).rowsBetween(Window.unboundedPreceding, -1)
+    line = F.struct("modified_at", F.struct(*schema.names).alias("line"))
+    newest = new.unionByName(known).withColumn("old", F.max(line).over(before)["line"])
+    own = uuid.uuid4().hex
+    (newest.where(F.col("version") > last).where("old IS NULL OR modified_at > old.modified_at").hint("rebalance", "version")
+     .write.partitionBy("version").parquet(f"{totals.root}/lines/delivery={own}"))
+    _note(spark, totals, last + count, own, False)
+    _fold(spark, totals, own, again=False)
+    _note(spark, totals, last + count, own, True)

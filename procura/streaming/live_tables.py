@@ -65,7 +65,7 @@ def spend_cube(root: str, account: str = GOODS_RECEIVED_ACCOUNT) -> Totals:
             "id", "modified_at", CO, month_text("doc_date").alias("month"), "creditor", "item", counts.cast("long").alias("n"),
             *(F.when(counts, F.col(c)).otherwise(0).cast(EXACT).alias(c) for c in ("units", "amount")))
 
-    return Totals(root, (CO, "month"), (CO, "month", "creditor", "item"), share)
+    return Totals(root, (CO, "month"), (CO, "month", "creditor", "item"), share, small=True)
 
 
 def read_spend_cube(spark: SparkSession, cube: Totals) -> DataFrame:

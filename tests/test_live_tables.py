@@ -4,6 +4,8 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from procura.functions.exprs import GOODS_RECEIVED_ACCOUNT
 from procura.sources.schemas import LEDGER
@@ -88,3 +90,20 @@ def test_running_totals_take_back_older_versions(spark, tmp_path, table, read, e
     for delivery in ([line(1), line(1), line(2, subtype="A", units=-3.0)], [receipt], [receipt, line(2, subtype="A", units=-9.0)]):
         folded.apply_delivery(totals, spark.createDataFrame(delivery, LEDGER))
     assert {tuple(r) for r in read(spark, totals).collect()} == expected
+
+
+def test_waiting_deliveries_are_applied_one_after_the_other(spark, tmp_path):
+    deliveries = [[line(1, 1), line(2), line(2)], [line(1), line(3, company_code="200")], [line(2, 1, company_code="200"), line(1, 2, amount=5.0)],
+                  [line(2), line(3, 1, company_code="200", subtype="A")]]
+    single, waiting = live_tables.spend_cube(str(tmp_path / "single")), live_tables.spend_cube(str(tmp_path / "waiting"))
+    for delivery in deliveries:
+        folded.apply_delivery(single, spark.createDataFrame(delivery, LEDGER))
+    rows = spark.createDataFrame([(*row, number) for number, delivery in enumerate(deliveries, 1) for row in delivery],
+                                 StructType([*LEDGER, StructField("number", LongType())]))
+    folded.apply_deliveries(waiting, rows, F.col("number"), len(deliveries))
+    before = files(tmp_path)
+    folded.apply_deliveries(waiting, rows, F.col("number"), len(deliveries))
+    assert files(tmp_path) == before
+    expected = [("100", 1, 1.0, 5.0), ("200", 1, 1.0, 10.0)]
+    for cube in (single, waiting):
+        assert sorted(tuple(r)[:1] + tuple(r)[4:] for r in live_tables.read_spend_cube(spark, cube).collect()) == expected
