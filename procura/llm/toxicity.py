@@ -89,9 +89,9 @@ class WordReader:
         return Texts(0, np.frombuffer(b"".join(flat), np.uint8), offsets), which, np.repeat(owner, count[same])
 
 
-def usual_words(sample: DataFrame) -> dict[bytes, float]:
-    """-log of the share of each of the most frequent words of a bounded sample."""
-    words = (sample.select(F.explode(F.split(F.lower(F.col("text").cast("string")), r"[^\p{L}']+")).alias("word"))
+def usual_words(docs: DataFrame, text_col: str = "text") -> dict[bytes, float]:
+    """-log of the share of each of the most frequent words of all texts."""
+    words = (docs.select(F.explode(F.split(F.lower(F.col(text_col).cast("string")), r"[^\p{L}']+")).alias("word"))
              .where("word != ''").groupBy("word").agg(F.count("*").alias("n")))
     rows = words.where("n > 2").orderBy(F.desc("n"), "word").limit(MAX_USUAL).collect()
     total = sum(row.n for row in rows)
@@ -170,7 +170,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000,
     """
     letters = letter_model(docs, text_col)
     sample = labelled_sample(docs, labels, label, max_labelled, id_col, text_col)
-    usual = usual_words(sample)
+    usual = usual_words(docs, text_col)
     learn = sample.where("half = 0")
     sizes = {row.label: row.n for row in learn.groupBy("label").agg(F.count("*").alias("n")).collect()}
     odds = (F.log((F.col("toxic") + 0.5) / (sizes.get(1, 0) + 1)) - F.log((F.col("other") + 0.5) / (sizes.get(0, 0) + 1))

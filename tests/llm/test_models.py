@@ -57,6 +57,12 @@ def test_words_with_spaces_inside_are_scored(spark, docs):
     assert [score[i] > 0.5 for i in range(len(tests))] == [True] * 7 + [False] * 3
 
 
+def test_usual_words_come_from_all_texts(spark, docs):
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id bigint, toxic int")
+    model = toxicity.fit_toxicity(docs(["some words", "other words", *["a yellow garden"] * 5]), labels)
+    assert set(model.usual) == {b"a", b"yellow", b"garden"}
+
+
 def disguise_model():
     """A character model of a few words, and what two of them cost as usual words."""
     words = b"grob zulp asset the letter big robe " * 50
