@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procura.llm.deobfuscation import DISGUISED, Restorer, letter_model
-from procura.llm.labelled import fit_logistic, labelled_sample, probability
+from procura.llm.labelled import fit_logistic, labelled_documents, probability
+from procura.llm.stored import store
 from procura.llm.textscan import Texts, byte_hash, find_words, scan_texts, text_slices
 
 PREFIXES = (3, 4, 5, 6, 7, 8)  # bytes of a word's beginning that are features; the whole word is one too
@@ -161,30 +162,27 @@ def count_features(sample: DataFrame, letters: np.ndarray, usual: dict[bytes, fl
             .groupBy("mark").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000, label: str = "toxic",
-                 id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
-    """Learn from at most ``max_labelled`` labelled documents; the character model reads all of ``docs``.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
+    """Learn from all labelled documents; the character model and the usual words come from all of ``docs``.
 
-    One half of the sample shows the marks, the other half how much to trust
-    them.  Without labelled documents every text gets the score 0.5.
+    One half of the labelled documents shows the marks, the other half how much
+    to trust them.  Without labelled documents every text gets the score 0.5.
     """
-    letters = letter_model(docs, text_col)
-    sample = labelled_sample(docs, labels, label, max_labelled, id_col, text_col)
-    usual = usual_words(docs, text_col)
-    learn = sample.where("half = 0")
+    letters, usual = letter_model(docs, text_col), usual_words(docs, text_col)
+    known = labelled_documents(docs, labels, label, id_col, text_col)
+    learn = known.where("half = 0")
     sizes = {row.label: row.n for row in learn.groupBy("label").agg(F.count("*").alias("n")).collect()}
     odds = (F.log((F.col("toxic") + 0.5) / (sizes.get(1, 0) + 1)) - F.log((F.col("other") + 0.5) / (sizes.get(0, 0) + 1))
             - 1.5 * F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("other") + 0.5)))
-    # As many rows as the bounded sample has marks, at most.
+    # Marks grow with the vocabulary of toxic texts, not with their number.
     found = count_features(learn, letters, usual).where("toxic > 2").select("mark", odds.alias("weight")).where("weight > 0.5").collect()
     marks = np.array([row.mark for row in found], np.int64).view(np.uint64)
     order = np.argsort(marks)
     draft = ToxicityModel(letters, usual, marks[order], np.array([row.weight for row in found], float)[order], np.zeros(4))
-    trust = scored(sample.where("half = 1"), draft, "id", "text", ("top", "total", "length"), keep=["label"]).collect()
-    rows = np.array([(r.top, r.total, r.length) for r in trust], float).reshape(-1, 3)
-    labels_seen = np.array([r.label for r in trust], float)
-    return ToxicityModel(letters, usual, draft.marks, draft.weights, fit_logistic(rows, labels_seen),
-                         informed=len(draft.marks) > 0 and len(np.unique(labels_seen)) == 2)
+    evidence = ("top", "total", "length")
+    trust = store(scored(known.where("half = 1"), draft, "id", "text", evidence, keep=["label"]), "toxic_evidence")
+    return ToxicityModel(letters, usual, draft.marks, draft.weights, fit_logistic(trust, evidence),
+                         informed=len(draft.marks) > 0 and trust.select("label").distinct().count() == 2)
 
 
 def scored(docs: DataFrame, model: ToxicityModel, id_col: str, text_col: str, columns: tuple[str, ...],

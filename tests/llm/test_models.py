@@ -57,6 +57,16 @@ def test_words_with_spaces_inside_are_scored(spark, docs):
     assert [score[i] > 0.5 for i in range(len(tests))] == [True] * 7 + [False] * 3
 
 
+def test_every_labelled_document_teaches_toxicity(spark, docs):
+    # A made-up insult stands only in the forty documents that an ordering by hash puts last.
+    last = {row.id for row in spark.range(10_100).orderBy(F.xxhash64("id").desc()).limit(40).collect()}
+    table = docs(["a little river" + " you grobnik" * (i in last) for i in range(10_100)])
+    labels = spark.createDataFrame([(i, int(i in last)) for i in range(10_100)], "doc_id bigint, toxic int")
+    model = toxicity.fit_toxicity(table, labels)
+    assert model.informed
+    assert [row.score > 0.5 for row in toxicity.toxicity_scores(docs(["you grobnik", "a river"]), model).sort("doc_id").collect()] == [True, False]
+
+
 def test_usual_words_come_from_all_texts(spark, docs):
     labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id bigint, toxic int")
     model = toxicity.fit_toxicity(docs(["some words", "other words", *["a yellow garden"] * 5]), labels)
