@@ -43,6 +43,11 @@ LETTERS = [bytes((b,)) for b in range(256)]
 DISGUISED = re.compile(rb"[0-9@$!|+(&*#._~^=-][^a-z]*[a-z]|[a-z][013-9@$]{1,2}$|([a-z])\1\1")
 
 
+@lru_cache(maxsize=1 << 16)
+def disguised(word: bytes) -> bool:
+    return DISGUISED.search(word) is not None
+
+
 def letter_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """-log P(third | first two) over the model's alphabet, from all texts of ``docs``.
 
@@ -110,24 +115,26 @@ class Restorer:
 
     def joinable(self, words: list[bytes]) -> Iterator[list[bytes]]:
         """Runs of neighbours among the words of a text that can be likelier joined; decoding others can't pay."""
-        costs, codes, usual = self.costs, self.codes, self.usual
-        signs = [DISGUISED.search(word) for word in words]
+        costs, codes, usual, beginnings = self.costs, self.codes, self.usual, self.beginnings
         begin, reach = 0, 0  # where the run began, and the last word that it must hold
         for i, (left, right) in enumerate(zip(words, words[1:])):
             # Two or more pieces may be one usual word ...
-            whole, apart = left, usual.get(left, np.inf)
-            for end in range(i + 1, len(words)):
-                whole, apart = whole + words[end], apart + usual.get(words[end], np.inf) - SPACE_COST
-                if whole not in self.beginnings:
-                    break
-                if usual.get(whole, np.inf) < apart:
-                    reach = max(reach, end)
+            if left + right in beginnings:
+                whole, apart = left, usual.get(left, np.inf)
+                for end in range(i + 1, len(words)):
+                    whole += words[end]
+                    if whole not in beginnings:
+                        break
+                    apart += usual.get(words[end], np.inf) - SPACE_COST
+                    if usual.get(whole, np.inf) < apart:
+                        reach = max(reach, end)
             if reach <= i:
                 # ... or a word spelled by letters, where only those beside the space matter.
                 a, b = codes[left[-2]] if len(left) > 1 else 0, codes[left[-1]]
                 c, d = codes[right[0]], codes[right[1]] if len(right) > 1 else 0
-                if (len(left) == len(right) == 1 or signs[i] or signs[i + 1]
-                        or costs[a][b][c] + costs[b][c][d] + SPACE_COST < costs[a][b][0] + costs[b][0][c] + costs[0][c][d]):
+                if (len(left) == len(right) == 1
+                        or costs[a][b][c] + costs[b][c][d] + SPACE_COST < costs[a][b][0] + costs[b][0][c] + costs[0][c][d]
+                        or disguised(left) or disguised(right)):
                     reach = i + 1
             if reach <= i:
                 if begin < i:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procura.llm.deobfuscation import DISGUISED, Restorer, letter_model
+from procura.llm.deobfuscation import CODES, DISGUISED, Restorer, letter_model
 from procura.llm.labelled import fit_logistic, labelled_documents, probability
 from procura.llm.stored import store
 from procura.llm.textscan import Texts, byte_hash, find_words, scan_texts, text_slices
@@ -29,6 +29,13 @@ MAX_USUAL = 50_000
 MAX_REMEMBERED = 200_000
 
 
+def plain(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which words of a lower-case text hold only letters, none of them three times in a row: they are read as they stand."""
+    signs = np.concatenate(([0], np.cumsum(CODES[data] == 0)))
+    rows = np.concatenate(([0], np.cumsum((data[:-2] == data[1:-1]) & (data[1:-1] == data[2:])), [0, 0]))
+    return (signs[end] == signs[start]) & ((end - start < 3) | (rows[end - 2] == rows[start]))
+
+
 class WordReader:
     """Turns the words of some texts into restored words, each with its text."""
 
@@ -60,33 +67,46 @@ class WordReader:
     def words(self, texts: Texts) -> tuple[Texts, np.ndarray, np.ndarray]:
         """Distinct restored words (as texts), and pairs of such a word and the text it stands in."""
         words = find_words(texts)
-        raw = texts.data.tobytes()
+        raw = texts.data.tobytes().lower()
         _, first, same = np.unique(byte_hash(texts)(words.start, words.end), return_index=True, return_inverse=True)
-        read = [self.read(raw[a:b]) for a, b in zip(words.start[first].tolist(), words.end[first].tolist())]
+        start, end = words.start[first], words.end[first]
+        read = [raw[a:b] for a, b in zip(start.tolist(), end.tolist())]
+        signed = np.flatnonzero(~plain(np.frombuffer(raw, np.uint8), start, end)).tolist()
+        for i in signed:
+            read[i] = self.read(read[i])
         owner = words.text
         # Short tokens with a rare one among them, and the token on each side, may be pieces of words.
         short = words.end - words.start <= PIECE
-        rare = short & np.array([self.usual.get(r, np.inf) > RARE and bool(r) for r in read], bool)[same]
+        rare = np.zeros(len(read), bool)
+        for i in np.flatnonzero(end - start <= PIECE).tolist():
+            rare[i] = self.usual.get(read[i], np.inf) > RARE and read[i] != b""
+        rare = rare[same]
         edge = np.flatnonzero(np.diff(np.concatenate(([0], np.where(short, owner + 1, 0), [0]))))
         rares = np.concatenate(([0], np.cumsum(rare)))
+        a, b = edge[:-1], edge[1:]
+        pieces = short[a] & (rares[b] > rares[a])
+        a, b = a[pieces], b[pieces]
+        a, b = np.maximum(a - 1, words.offsets[owner[a]]), np.minimum(b + 1, words.offsets[owner[a] + 1])
         runs = []
-        for a, b in zip(edge.tolist(), edge[1:].tolist()):
-            if short[a] and rares[b] > rares[a]:
-                a, b = max(a - 1, int(words.offsets[owner[a]])), min(b + 1, int(words.offsets[owner[a] + 1]))
-                word = self.join(raw[words.start[a] : words.end[b - 1]].lower().split())
-                if word:
-                    runs.append((a, word))
+        for at, lo, hi in zip(a.tolist(), words.start[a].tolist(), words.end[b - 1].tolist()):
+            word = self.join(raw[lo:hi].split())
+            if word:
+                runs.append((at, word))
         same = np.concatenate((same, len(read) + np.arange(len(runs)))).astype(np.int64)
         owner = np.concatenate((owner, owner[[a for a, _ in runs]] if runs else owner[:0]))
         read += [word for _, word in runs]
         # A restored token of several words stands for each of them.
-        parts = [r.split() or [b""] for r in read]
-        count = np.array([len(p) for p in parts], np.int64)
+        count, flat, done = np.ones(len(read), np.int64), [], 0
+        for i in (*signed, *range(len(read) - len(runs), len(read))):
+            if b" " in read[i]:
+                parts = read[i].split()
+                flat += read[done:i] + parts
+                count[i], done = len(parts), i + 1
+        flat += read[done:]
         begin = np.cumsum(count) - count
-        flat = [p for part in parts for p in part]
         step = np.arange(count[same].sum()) - np.repeat(np.cumsum(count[same]) - count[same], count[same])
         which = np.repeat(begin[same], count[same]) + step
-        offsets = np.concatenate(([0], np.cumsum([len(f) for f in flat]))).astype(np.int64)
+        offsets = np.concatenate(([0], np.cumsum(np.fromiter(map(len, flat), np.int64, len(flat))))).astype(np.int64)
         return Texts(0, np.frombuffer(b"".join(flat), np.uint8), offsets), which, np.repeat(owner, count[same])
 
 

@@ -5,12 +5,14 @@ import time
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from helpers import data_dir
 from procura.llm import deobfuscation, jobs, line_quality, main_text, toxicity
+from procura.llm.textscan import text_slices
 
 
 def ranking(labels, scores):
@@ -231,3 +233,18 @@ def test_pipeline_stages(spark):
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == [*docs.columns, "shard", "slot"]
     assert {r.shard for r in result.select("shard").distinct().collect()} == set(range(8))
+
+
+def test_every_word_is_read_as_it_is_alone():
+    """Words of letters alone skip the reader; the result must be what it gives for each word."""
+    usual = {word: 2.0 for word in (b"garden", b"river", b"stone", b"yes")}
+    reader = toxicity.WordReader(np.full((28, 28, 28), 3.0), usual)
+    texts = ["Garden riiiver st0ne. yes", "", "ÉTÉ (river) garden... yesss --", "aaa aa a"]  # made up for the test
+    (found,) = text_slices(pa.array([text.encode() for text in texts]))
+    words, which, owner = reader.words(found)
+    data, at = words.data.tobytes(), words.offsets
+    alone = sorted((i, word) for i, text in enumerate(texts) for token in text.encode().split()
+                   for word in reader.read(token).split() or [b""])
+    joined = sorted((int(t), data[at[w] : at[w + 1]]) for w, t in zip(which, owner))
+    assert [pair for pair in alone if pair not in joined] == []
+    assert {word for _, word in joined} >= {b"garden", b"river", b"stone", b"yes"}
