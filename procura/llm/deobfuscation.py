@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procura.llm.textscan import text_slices
+from procura.llm.textscan import Texts, byte_hash, text_slices
 
 # Letters that a character may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -43,6 +43,13 @@ LETTERS = [bytes((b,)) for b in range(256)]
 DISGUISED = re.compile(rb"[0-9@$!|+(&*#._~^=-][^a-z]*[a-z]|[a-z][013-9@$]{1,2}$|([a-z])\1\1")
 
 
+def plain(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which words of a lower-case text hold only letters, none of them three times in a row: they are read as they stand."""
+    signs = np.concatenate(([0], np.cumsum(CODES[data] == 0)))
+    rows = np.concatenate(([0], np.cumsum((data[:-2] == data[1:-1]) & (data[1:-1] == data[2:])), [0, 0]))
+    return (signs[end] == signs[start]) & ((end - start < 3) | (rows[end - 2] == rows[start]))
+
+
 @lru_cache(maxsize=1 << 16)
 def disguised(word: bytes) -> bool:
     return DISGUISED.search(word) is not None
@@ -112,6 +119,27 @@ class Restorer:
     def __post_init__(self) -> None:
         self.costs, self.codes = self.letters.tolist(), CODES.tolist()
         self.beginnings.update(word[:n] for word in self.usual for n in range(1, len(word) + 1))
+        stems = Texts(0, np.frombuffer(b"".join(self.beginnings), np.uint8),
+                      np.concatenate(([0], np.cumsum([len(stem) for stem in self.beginnings]))).astype(np.int64))
+        self.stems = np.sort(byte_hash(stems)(stems.offsets[:-1], stems.offsets[1:]))
+
+    def may_join(self, texts: Texts, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Whether each word of lower-case texts may be joined with the next one.
+
+        No pair that :meth:`joinable` joins is missed, so it need not look at runs without such a pair.
+        """
+        data, hashes = texts.data, byte_hash(texts)
+        (a0, a1), (b0, b1) = (start[:-1], end[:-1]), (start[1:], end[1:])
+        joined = np.zeros(len(a0), bool)
+        if len(self.stems):
+            joint = hashes.joint(a0, a1, b0, b1)
+            joined = self.stems[np.minimum(np.searchsorted(self.stems, joint), len(self.stems) - 1)] == joint
+        one, other = a1 - a0 == 1, b1 - b0 == 1
+        a, b = np.where(one, 0, CODES[data[a1 - 2]]), CODES[data[a1 - 1]]
+        c, d = CODES[data[b0]], np.where(other, 0, CODES[data[np.minimum(b0 + 1, len(data) - 1)]])
+        costs, asis = self.letters, plain(data, start, end)
+        return (joined | (one & other) | ~asis[:-1] | ~asis[1:]
+                | (costs[a, b, c] + costs[b, c, d] + SPACE_COST < costs[a, b, 0] + costs[b, 0, c] + costs[0, c, d]))
 
     def joinable(self, words: list[bytes]) -> Iterator[list[bytes]]:
         """Runs of neighbours among the words of a text that can be likelier joined; decoding others can't pay."""

@@ -60,6 +60,13 @@ class RangeHash:
         raw = (self.sums[end] - self.sums[start]) * self.down[start]
         return mix(raw + (end - start).astype(np.uint64))
 
+    def joint(self, start: np.ndarray, end: np.ndarray, start2: np.ndarray, end2: np.ndarray) -> np.ndarray:
+        """The hash that each range and a second one have when written one after the other."""
+        size = end - start
+        raw = ((self.sums[end] - self.sums[start]) * self.down[start]
+               + (self.sums[end2] - self.sums[start2]) * self.down[start2] * self.up[size])
+        return mix(raw + (size + end2 - start2).astype(np.uint64))
+
 
 @dataclass
 class Texts:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procura.llm.deobfuscation import CODES, DISGUISED, Restorer, letter_model
+from procura.llm.deobfuscation import DISGUISED, Restorer, letter_model, plain
 from procura.llm.labelled import fit_logistic, labelled_documents, probability
 from procura.llm.stored import store
 from procura.llm.textscan import Texts, byte_hash, find_words, scan_texts, text_slices
@@ -23,17 +23,17 @@ from procura.llm.textscan import Texts, byte_hash, find_words, scan_texts, text_
 PREFIXES = (3, 4, 5, 6, 7, 8)  # bytes of a word's beginning that are features; the whole word is one too
 PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 ENDING = PUNCTUATION.translate(None, b"@$")  # punctuation after a word; the others stand for its last letters
+ENDS = np.isin(np.arange(256), list(ENDING))
 PIECE = 4          # bytes of a token that may be a piece of a word, at most
 RARE = 8.0         # negative logarithm of a word's frequency, above which a short token may be a piece
 MAX_USUAL = 50_000
 MAX_REMEMBERED = 200_000
 
 
-def plain(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Which words of a lower-case text hold only letters, none of them three times in a row: they are read as they stand."""
-    signs = np.concatenate(([0], np.cumsum(CODES[data] == 0)))
-    rows = np.concatenate(([0], np.cumsum((data[:-2] == data[1:-1]) & (data[1:-1] == data[2:])), [0, 0]))
-    return (signs[end] == signs[start]) & ((end - start < 3) | (rows[end - 2] == rows[start]))
+def bare_ends(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Where words end without the punctuation after them; words of punctuation alone keep it."""
+    last = np.maximum.accumulate(np.where(ENDS[data], -1, np.arange(len(data))))[end - 1]
+    return np.where(last >= start, last + 1, end)
 
 
 class WordReader:
@@ -87,6 +87,11 @@ class WordReader:
         pieces = short[a] & (rares[b] > rares[a])
         a, b = a[pieces], b[pieces]
         a, b = np.maximum(a - 1, words.offsets[owner[a]]), np.minimum(b + 1, words.offsets[owner[a] + 1])
+        # Most runs hold no two words that could be one.
+        lower = Texts(0, np.frombuffer(raw, np.uint8), texts.offsets)
+        joins = np.concatenate(([0], np.cumsum(self.restorer.may_join(lower, words.start, bare_ends(lower.data, words.start, words.end)))))
+        near = joins[b - 1] > joins[a]
+        a, b = a[near], b[near]
         runs = []
         for at, lo, hi in zip(a.tolist(), words.start[a].tolist(), words.end[b - 1].tolist()):
             word = self.join(raw[lo:hi].split())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from helpers import data_dir
 from procura.llm import deobfuscation, jobs, line_quality, main_text, toxicity
-from procura.llm.textscan import text_slices
+from procura.llm.textscan import find_words, text_slices
 
 
 def ranking(labels, scores):
@@ -248,3 +248,23 @@ def test_every_word_is_read_as_it_is_alone():
     joined = sorted((int(t), data[at[w] : at[w + 1]]) for w, t in zip(which, owner))
     assert [pair for pair in alone if pair not in joined] == []
     assert {word for _, word in joined} >= {b"garden", b"river", b"stone", b"yes"}
+
+
+def test_no_words_that_join_are_passed_over():
+    r = random.Random(5)
+    letters = np.random.default_rng(5).uniform(1, 6, (28, 28, 28))
+    restorer = deobfuscation.Restorer(letters, {b"garden": 2.0, b"river": 3.0, b"a": 1.0, b"is": 1.5, b"stone": 9.0})
+    pieces = ["gar", "den", "ri", "ver", "a", "is", "s", "to", "ne", "st0", "rr", "aaa", "on", "the", "ét", "(b", "...", "ab,", "x!"]
+    seen = set()
+    for _ in range(3000):
+        text = " ".join(r.choices(pieces, k=r.randint(2, 4))).encode()
+        texts = next(text_slices(pa.array([text])))
+        words = find_words(texts)
+        ends = toxicity.bare_ends(texts.data, words.start, words.end)
+        bare = [token.rstrip(toxicity.ENDING) or token for token in text.split()]
+        assert [text[a:b] for a, b in zip(words.start, ends)] == bare
+        may = restorer.may_join(texts, words.start, ends).any()
+        joins = any(True for _ in restorer.joinable(bare))
+        assert may or not joins
+        seen.add((bool(may), joins))
+    assert {(True, True), (False, False)} <= seen
