late_arrivals_watermark_stream: batches keep fewer columns and store only new ids

Symptom: Each micro-batch shuffled and kept all columns of the ledger, and read the ids of all earlier batches twice to write them again.
Evidence: Over 765,000 ledger lines, the event log shows 155 of 204 MB shuffled before the first version of each line is picked, and 3.7 million ids written again.
Fix: A batch is cut to the five columns the watermark needs before its lines are shuffled and kept; a version of the seen ids holds only those its batch brought, and readers take all versions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1756 -> 1582 s, shuffle 2.11 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 17.52 -> 10.29 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 130 -> 130 MB; at 6 GB of input CPU 4476 -> 4250 s, shuffle 11.93 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 104.83 -> 61.60 GB, longest task 9 -> 24 s, peak JVM execution memory of a task 319 -> 84 MB; with hot keys, at 1 GB of input CPU 1896 -> 1606 s, shuffle 2.10 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 17.44 -> 10.26 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 130 -> 130 MB.

@@ -97,6 +97,19 @@ def read_latest(spark: SparkSession, root: str, schema: StructType, before: int
     return read_version(spark, root, v, schema)
 
 
+def read_all(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The rows of all committed versions (below ``before`` when given), where each holds only what it adds."""
+    log = commits(spark, root)
+    if log is None:
+        return spark.createDataFrame([], schema)
+    if before is not None:
+        log = log.where(F.col("version") < before)
+    latest = log.groupBy("version").agg(F.max_by("folder", "committed_at").alias("folder")).collect()
+    if not latest:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(row.folder for row in latest))
+
+
 def write_version(df: DataFrame, root: str, version: int, note: str | None = None,
                   partition_by: list[str] | None = None) -> None:
     """Write ``df`` as a new attempt of version ``version`` and commit it."""

@@ -7,7 +7,8 @@ the greatest doc_date seen in earlier batches.  Lines of ids already seen in
 an earlier batch are ignored (an id counts once, as its first version).
 State - seen ids, the greatest doc_date and the counts - is kept in
 versioned tables numbered by the batch id, so a re-run batch recomputes the
-same version and a restart continues after the last committed one.
+same version and a restart continues after the last committed one.  A version
+of the seen ids holds only those that its batch brought.
 """
 
 from __future__ import annotations
@@ -46,11 +47,13 @@ def watermark_step(root: str, delay: dt.timedelta = dt.timedelta(days=7)) -> Cal
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = batch_id + 1
-        seen = versioned.read_latest(spark, seen_root, SEEN, before=version)
+        seen = versioned.read_all(spark, seen_root, SEEN, before=version)
         high = versioned.read_latest(spark, high_root, HIGH, before=version)
         counts = versioned.read_latest(spark, counts_root, COUNTS, before=version)
 
-        rows = first_versions(batch).join(seen, "id", "left_anti").persist()
+        # Kept rows hold all columns they come with, so the others are dropped first.
+        lines = batch.select("id", CO, "doc_date", "created_at", "modified_at")
+        rows = first_versions(lines).join(seen, "id", "left_anti").persist()
         earlier_max = high.select(F.max("max_doc_date")).scalar()
         tagged = tag_late(rows, delay, earlier_max)
         new_counts = (
@@ -67,7 +70,7 @@ def watermark_step(root: str, delay: dt.timedelta = dt.timedelta(days=7)) -> Cal
         )
         versioned.write_version(merged, counts_root, version, note=f"batch {batch_id}")
         versioned.write_version(new_high, high_root, version, note=f"batch {batch_id}")
-        versioned.write_version(seen.unionByName(rows.select("id")), seen_root, version, note=f"batch {batch_id}")
+        versioned.write_version(rows.select("id"), seen_root, version, note=f"batch {batch_id}")
         rows.unpersist()
 
     return step
