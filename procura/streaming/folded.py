@@ -25,8 +25,6 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from procura.sources.schemas import LEDGER
 
-MOST_TASKS = 64  # that write small parts side by side
-
 
 @dataclass(frozen=True)
 class Totals:
@@ -35,7 +33,8 @@ class Totals:
     ``share`` maps ledger rows to id, modified_at, the ``keys`` of the row they
     add to, and measures.  It keeps every row; the measure ``n`` is 1 where a
     row counts, else 0.  ``parts`` are the keys that name the folders.  Where
-    these are many and ``small``, each is written by one task, side by side.
+    these are many and ``small``, a task writes as many of them as make up its
+    usual size, and each is one file.
     """
 
     root: str
@@ -110,7 +109,7 @@ def _fold(spark: SparkSession, totals: Totals, delivery: str, again: bool) -> No
             continue
         rows = _stored(spark, totals).unionByName(shares.where(F.col("version") == version)).where(part.isin(*parts))
         if totals.small:
-            rows = rows.repartition(min(len(parts), MOST_TASKS), *totals.parts)
+            rows = rows.repartition(*totals.parts)  # without a number, Spark fits the tasks to the size of the rows
         after = rows.groupBy(*totals.keys).agg(*sums, F.max("version").alias("version"))
         if not totals.small:
             after = after.hint("rebalance", *totals.parts)  # a part is one file unless it is large

@@ -62,6 +62,15 @@ def test_only_touched_parts_of_the_spend_cube_are_replaced(spark, tmp_path):
         ("100", "2024-01", 2), ("200", "2024-02", 1)]
 
 
+def test_small_parts_of_a_delivery_share_a_task(spark, tmp_path):
+    cube = live_tables.spend_cube(str(tmp_path))
+    months = [line(n, doc_date=DAY + dt.timedelta(days=31 * n)) for n in range(8)]
+    folded.apply_delivery(cube, spark.createDataFrame(months, LEDGER))
+    written = files(tmp_path)
+    tasks = {path.name.split("-")[1] for path in written}  # part-TASK-...
+    assert len(written) == 8 and len(tasks) == 1
+
+
 def test_a_delivery_that_died_half_way_is_finished_by_the_next(spark, tmp_path, monkeypatch):
     cube = live_tables.spend_cube(str(tmp_path))
     folded.apply_delivery(cube, spark.createDataFrame([line(1)], LEDGER))
