@@ -41,12 +41,14 @@ def new_attempt_path(root: str, version: int) -> str:
     return os.path.join(root, f"v={version}-{uuid.uuid4().hex}")
 
 
-def _latest_commit(spark: SparkSession, root: str, version: int | None = None):
+def _latest_commit(spark: SparkSession, root: str, version: int | None = None, before: int | None = None):
     log = commits(spark, root)
     if log is None:
         return None
     if version is not None:
         log = log.where(F.col("version") == version)
+    if before is not None:
+        log = log.where(F.col("version") < before)
     return log.orderBy(F.col("version").desc(), F.col("committed_at").desc()).first()
 
 
@@ -91,10 +93,10 @@ def read_version(spark: SparkSession, root: str, version: int, schema: StructTyp
 
 def read_latest(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
     """The highest committed version, or an empty table of ``schema``."""
-    v = latest_version(spark, root, before)
-    if v is None:
+    latest = _latest_commit(spark, root, before=before)
+    if latest is None:
         return spark.createDataFrame([], schema)
-    return read_version(spark, root, v, schema)
+    return spark.read.schema(schema).parquet(latest.folder)
 
 
 def read_all(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
